@@ -39,10 +39,11 @@ def fill_missing_list(df: DataFrame, name: str, mode: str) -> DataFrame:
     assert isinstance(dtype, ArrayType), name
     if mode == "null":
         return df
+    target = ArrayType(dtype.elementType, True)
     if mode == "empty":
-        filler = F.array().cast(dtype)
+        filler = F.array().cast(target)
     elif mode == "null_element":
-        filler = F.array(null_like(dtype.elementType)).cast(dtype)
+        filler = F.array(null_like(dtype.elementType)).cast(target)
     else:
         raise ValueError(mode)
     return df.withColumn(name, F.coalesce(F.col(name), filler))

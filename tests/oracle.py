@@ -28,7 +28,7 @@ def norm(v):
     if isinstance(v, Row):
         return {k: norm(x) for k, x in v.asDict(recursive=False).items()}
     if isinstance(v, dict):
-        return {str(k): norm(x) for k, x in v.items()}
+        return {str(k): norm(x) for k, x in sorted(v.items(), key=lambda kv: str(kv[0]))}
     if isinstance(v, (list, tuple)):
         return [norm(x) for x in v]
     if isinstance(v, dt.datetime):
