@@ -26,7 +26,7 @@ def duck(root: str, sql: str) -> list[dict]:
 
 def norm(v):
     if isinstance(v, Row):
-        return {k: norm(x) for k, x in v.asDict(recursive=False).items()}
+        return norm(v.asDict(recursive=False))
     if isinstance(v, dict):
         return {str(k): norm(x) for k, x in sorted(v.items(), key=lambda kv: str(kv[0]))}
     if isinstance(v, (list, tuple)):
