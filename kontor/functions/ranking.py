@@ -79,3 +79,31 @@ def newest_first(created: str = "created_at", key: str = "id") -> list[Column]:
 def oldest_first(created: str = "created_at", key: str = "id") -> list[Column]:
     """Order oldest first, NULL times last, then key ascending."""
     return [F.col(created).asc_nulls_last(), F.col(key).asc_nulls_last()]
+
+
+def with_running_sum(df: DataFrame, value: str, order: Sequence[Column],
+                     by: Sequence[str] = (), name: str = "running_sum") -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the rows of the ``by`` group up to
+    and including this row, in ``order`` (which must end in a unique key).
+
+    Same plan as ``with_position``: a range-partitioned sort spreads a hot
+    group over many partitions; sums run inside each (group, partition)
+    slice, and per-slice totals become offsets for the later slices.
+    """
+    cols = df.columns
+    tagged = ranked_partitions(df, order, by)
+    inner = (Window.partitionBy(*by, "_pid").orderBy("_mid")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = tagged.withColumn("_local", F.sum(value).over(inner))
+    stats = tagged.groupBy(*by, "_pid").agg(F.sum(value).alias("_tot"))
+    w = (Window.partitionBy(*by).orderBy("_pid")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    stats = stats.select(*by, "_pid", F.sum("_tot").over(w).alias("_off"))
+    t, s = summed.alias("t"), stats.alias("s")
+    cond = F.col("t._pid") == F.col("s._pid")
+    for b in by:
+        cond = cond & F.col(f"t.{b}").eqNullSafe(F.col(f"s.{b}"))
+    zero = F.lit(0).cast(df.schema[value].dataType)
+    return (t.join(s, cond)
+            .select(*[F.col(f"t.{c}") for c in cols],
+                    (F.coalesce(F.col("s._off"), zero) + F.col("t._local")).alias(name)))
