@@ -320,7 +320,7 @@ def surrogate_key_assignment(spark: SparkSession, source) -> DataFrame:
 SURROGATE_KEY_ASSIGNMENT_SQL = f"""
 WITH r AS (SELECT request_id, min(received_at) AS received_at FROM write_requests
            WHERE method = 'POST' AND path = '/customer/createCustomer'
-             AND json_valid(body) AND json_type(body) = 'OBJECT'
+             AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END
            GROUP BY request_id)
 SELECT request_id,
        coalesce((SELECT max(id) FROM customers), {FIRST_ID - 1})

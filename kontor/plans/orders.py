@@ -229,3 +229,41 @@ def order_delete_batch(spark: SparkSession, source, out: str | None = None) -> D
                        ("product_in_order", t.product_in_order, lines_w),
                        ("order_in_invoices", t.order_in_invoices, links_w),
                        ("invoices", t.invoices, invoices_w)])
+
+
+_FIRST_COPIES_SQL = """
+f AS (SELECT request_id, arg_min(received_at, logged_at) AS received_at,
+             arg_min(method, logged_at) AS method, arg_min(path, logged_at) AS path,
+             arg_min(body, logged_at) AS body
+      FROM write_requests GROUP BY request_id)"""
+
+ORDER_CANCEL_BATCH_SQL = f"""
+WITH {_FIRST_COPIES_SQL},
+r AS (SELECT TRY_CAST(TRY_CAST(CASE WHEN json_valid(body) THEN json_extract_string(body, '$.order_id') END AS DECIMAL(38,10)) AS BIGINT) AS id,
+             CASE WHEN json_valid(body) THEN json_extract_string(body, '$.status') END AS status, received_at, request_id
+      FROM f WHERE path = '/order/cancelOrder' AND method = 'POST'
+        AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END),
+w AS (SELECT id, arg_max_null(status, (received_at, request_id)) AS status
+      FROM r WHERE id IS NOT NULL GROUP BY id)
+SELECT o.id, CASE WHEN w.id IS NULL THEN o.order_status ELSE w.status END AS order_status,
+       w.id IS NOT NULL AS changed
+FROM trade_orders o LEFT JOIN w ON w.id = o.id
+"""
+
+ORDER_DELETE_BATCH_SQL = """
+WITH d AS (SELECT DISTINCT CAST(regexp_extract(path, '/([0-9]+)$', 1) AS BIGINT) AS id
+           FROM write_requests
+           WHERE method = 'DELETE' AND regexp_matches(path, '^/[^/]+/deleteOrder/[0-9]+$')),
+o AS (SELECT * FROM trade_orders WHERE id NOT IN (SELECT id FROM d)),
+l AS (SELECT * FROM product_in_order WHERE order_id IS NULL OR order_id NOT IN (SELECT id FROM d)),
+k AS (SELECT * FROM order_in_invoices WHERE order_id IS NULL OR order_id NOT IN (SELECT id FROM d)),
+i AS (SELECT * FROM invoices
+      WHERE NOT EXISTS (SELECT 1 FROM trade_orders WHERE id IN (SELECT id FROM d))
+         OR id IN (SELECT invoice_id FROM k)
+         OR EXISTS (SELECT 1 FROM k WHERE invoice_id IS NULL))
+SELECT 'trade_orders' AS table_name, (SELECT count(*) FROM trade_orders) AS rows_before,
+       (SELECT count(*) FROM o) AS rows_after
+UNION ALL SELECT 'product_in_order', (SELECT count(*) FROM product_in_order), (SELECT count(*) FROM l)
+UNION ALL SELECT 'order_in_invoices', (SELECT count(*) FROM order_in_invoices), (SELECT count(*) FROM k)
+UNION ALL SELECT 'invoices', (SELECT count(*) FROM invoices), (SELECT count(*) FROM i)
+"""
