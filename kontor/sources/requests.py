@@ -53,6 +53,11 @@ def route_of(method: Column, path: Column) -> Column:
     return F.concat(method, F.lit(" "), base)
 
 
+def route_path(path: Column) -> Column:
+    """The path without the id segment of delete routes."""
+    return F.when(is_delete_path(path), F.regexp_extract(path, _DELETE_PATH, 1)).otherwise(path)
+
+
 def path_id_of(path: Column) -> Column:
     """The trailing id of a delete route as bigint when it is all digits."""
     seg = F.regexp_extract(path, _DELETE_PATH, 2)

@@ -40,6 +40,12 @@ class Tables:
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def with_frames(self, frames: dict[str, DataFrame]) -> "Tables":
+        """A copy in which the named tables are the given DataFrames."""
+        other = Tables(self.spark, self.root)
+        other._cache = {**self._cache, **frames}
+        return other
+
 
 def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:
     """Accept a folder of parquet tables or an already opened ``Tables``."""
