@@ -21,31 +21,42 @@ from ..sources.tables import Tables, as_tables
 AUDIT_COLUMNS = ["table_name", "rule", "column_name", "violations"]
 
 
-def _column_rules(t: Tables, table: str) -> DataFrame:
-    """not_null and too_long counts of one table in one aggregate pass."""
-    checks = []
+def _table_rules(t: Tables, table: str) -> DataFrame:
+    """not_null, too_long and pk_duplicate counts of one table in one pass.
+
+    Rows are first reduced per id (row count and rule counts, combined
+    partially before the shuffle); a global aggregate adds them up and
+    counts the rows of repeated ids. The one-row result is unpivoted into
+    one row per (rule, column).
+    """
     key = key_column(table)
+    checks = {}
     for c in ((key,) if key else ()) + NOT_NULL[table]:
-        checks.append(("not_null", c, F.count_if(F.col(c).isNull())))
+        checks[f"not_null__{c}"] = F.col(c).isNull()
     for c, n in MAX_LENGTH.get(table, {}).items():
-        checks.append(("too_long", c, F.count_if(F.char_length(c) > n)))
-    if not checks:
-        return None
-    row = t.get(table).agg(*[e.alias(f"v{i}") for i, (_, _, e) in enumerate(checks)])
-    entries = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(r).alias("rule"),
-                                 F.lit(c).alias("column_name"),
-                                 F.col(f"v{i}").cast("bigint").alias("violations"))
-                        for i, (r, c, _) in enumerate(checks)])
-    return row.select(F.explode(entries).alias("e")).select("e.*")
-
-
-def _key_duplicates(t: Tables, table: str) -> DataFrame:
-    """Rows whose id is held by more than one row."""
-    dup = (t.get(table).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-           .where(F.col("n") > 1))
-    return dup.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")) \
-        .select(F.lit(table).alias("table_name"), F.lit("pk_duplicate").alias("rule"),
-                F.lit("id").alias("column_name"), "violations")
+        checks[f"too_long__{c}"] = F.char_length(c) > n
+    df = t.get(table)
+    sums = [F.count_if(cond).alias(name) for name, cond in checks.items()]
+    if key:
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *sums)
+        row = per_key.agg(*[F.sum(name).alias(name) for name in checks],
+                          F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n")))
+                          .alias(f"pk_duplicate__{key}"))
+    else:
+        row = df.agg(*sums)
+    rule = F.split(F.col("k"), "__")
+    return (row.unpivot([], row.columns, "k", "v")
+            .select(F.lit(table).alias("table_name"), rule[0].alias("rule"),
+                    rule[1].alias("column_name"),
+                    F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations")))
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union in a balanced tree, so the plan is analysed O(n log n) times."""
+    while len(parts) > 1:
+        parts = [parts[i].unionByName(parts[i + 1]) if i + 1 < len(parts) else parts[i]
+                 for i in range(0, len(parts), 2)]
+    return parts[0]
 
 
 def _dangling(t: Tables, table: str, column: str, parent: str) -> DataFrame:
@@ -64,14 +75,10 @@ def integrity_audit(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     parts = []
     for table in DUMP_TABLES:
-        rules = _column_rules(t, table)
-        if rules is not None:
-            parts.append(rules)
-        if key_column(table):
-            parts.append(_key_duplicates(t, table))
+        parts.append(_table_rules(t, table))
     for (table, column), parent in FOREIGN_KEYS.items():
         parts.append(_dangling(t, table, column, parent))
-    return reduce(DataFrame.unionByName, parts).where(F.col("violations") > 0)
+    return _union_all(parts).where(F.col("violations") > 0)
 
 
 def receipt_no_collisions(spark: SparkSession, source) -> DataFrame:
