@@ -59,7 +59,7 @@ def _typed_columns(entity: str) -> list[F.Column]:
     cols = []
     for c in ENTITY_COLUMNS[entity]:
         if c in NUMERIC_COLUMNS:
-            cols.append(as_long(F.col(f"b.{c}")).cast(NUMERIC_COLUMNS[c]).alias(c))
+            cols.append(as_long(F.col(f"b.{c}")).try_cast(NUMERIC_COLUMNS[c]).alias(c))
         else:
             cols.append(F.col(f"b.{c}").alias(c))
     return cols
@@ -283,7 +283,7 @@ def company_update_batch(spark: SparkSession, source, out: str | None = None) ->
     reqs = parse_body(requests_for(t.write_requests, path, "PUT"), path)
     reqs = (reqs.withColumn("id", as_long(F.col("b.companyId")))
             .join(t.company_data.select("id"), "id", "left_semi")
-            .withColumn("gst_amount", as_decimal(F.col("b.gst")).cast("decimal(18,3)")))
+            .withColumn("gst_amount", as_decimal(F.col("b.gst")).try_cast("decimal(18,3)")))
     reason = F.when(F.col("gst_amount").isNull(), F.lit("bad_gst"))
     for c in COMPANY_REQUIRED:
         reason = reason.when(F.col(f"b.{c}").isNull(), F.lit(f"missing_{c}"))

@@ -61,7 +61,8 @@ def order_create_batch(spark: SparkSession, source, out: str | None = None) -> D
     party_ok = F.when(is_customer, F.col("_c_ok")).otherwise(F.col("_s_ok"))
     reason = F.when(b["name_id"].isNotNull() & party_ok.isNull(), F.lit("unknown_party"))
     for field, why in numeric:
-        reason = reason.when(as_decimal(b[field]).isNull(), F.lit(why))
+        scale, typ = (0, "bigint") if field == "subTotal" else (3, "decimal(18,3)")
+        reason = reason.when(as_decimal(b[field], scale).try_cast(typ).isNull(), F.lit(why))
     reason = reason.when(b["discountType"].isNull(), F.lit("missing_discount_type"))
     reqs = reqs.withColumn("reason", reason)
     quarantine(reqs.where(F.col("reason").isNotNull()), folder, F.col("reason"))
@@ -74,11 +75,11 @@ def order_create_batch(spark: SparkSession, source, out: str | None = None) -> D
         F.when(is_customer, F.col("_name_id")).alias("customer_id"),
         F.when(~is_customer | b["orderType"].isNull(), F.col("_name_id")).alias("supplier_id"),
         b["orderType"].alias("ordertype"),
-        as_decimal(b["subTotal"], 0).cast("bigint").alias("sub_total"),
-        as_decimal(b["totalAmount"]).cast("decimal(18,3)").alias("total_amount"),
-        as_decimal(b["GST_amount"]).cast("decimal(18,3)").alias("gst_amount"),
+        as_decimal(b["subTotal"], 0).try_cast("bigint").alias("sub_total"),
+        as_decimal(b["totalAmount"]).try_cast("decimal(18,3)").alias("total_amount"),
+        as_decimal(b["GST_amount"]).try_cast("decimal(18,3)").alias("gst_amount"),
         b["discountType"].alias("discount_type"),
-        as_decimal(b["discountPrice"]).cast("decimal(18,3)").alias("discount_amount"),
+        as_decimal(b["discountPrice"]).try_cast("decimal(18,3)").alias("discount_amount"),
         b["clientNote"].alias("client_note"),
         F.lit("success").alias("order_status"),
         F.col("received_at").cast("timestamp_ntz").alias("created_at"))
@@ -138,7 +139,7 @@ def order_reprice_batch(spark: SparkSession, source, out: str | None = None,
     new_lines = _valid_prefix(
         entries.select("order_id", "request_id", "received_at", "pos",
                        as_long(F.col("e.product_id")).alias("product_id"),
-                       as_long(F.col("e.quantity")).cast("int").alias("product_quantity"))
+                       as_long(F.col("e.quantity")).try_cast("int").alias("product_quantity"))
         .join(ids, "product_id", "left")
         .withColumn("ok", F.coalesce("_known", F.lit(False))).drop("_known"), "ok")
     line_counts = new_lines.groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("line_count"))
@@ -146,8 +147,8 @@ def order_reprice_batch(spark: SparkSession, source, out: str | None = None,
                .select(F.col("order_id").alias("id"),
                        as_long(F.col("b.customer_id")).alias("new_customer_id"),
                        as_long(F.col("b.supplier_id")).alias("new_supplier_id"),
-                       gst.cast("decimal(18,3)").alias("new_gst"),
-                       (F.col("base") + gst).cast("decimal(18,3)").alias("new_total"),
+                       gst.try_cast("decimal(18,3)").alias("new_gst"),
+                       (F.col("base") + gst).try_cast("decimal(18,3)").alias("new_total"),
                        F.coalesce("line_count", F.lit(0)).cast("int").alias("line_count"),
                        "request_id", F.col("received_at").alias("new_updated_at")))
     orders = t.trade_orders.join(updates, "id", "left")

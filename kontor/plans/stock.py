@@ -48,4 +48,4 @@ def apply_guarded_moves(moves: DataFrame, stock: DataFrame,
              .otherwise(F.col("q0").cast("bigint") + F.col("total")))
     return per_product.select(F.col("product_id").alias("id"),
                               F.col("q0").alias("quantity_before"),
-                              after.cast("int").alias("quantity_after"), "moves")
+                              after.try_cast("int").alias("quantity_after"), "moves")
