@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,11 +41,18 @@ def ranked_partitions(df: DataFrame, order: Sequence[Column],
     checkpoint_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(b).asc_nulls_first() for b in by] + list(order)
-    tagged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    return tagged.checkpoint(eager=True)
+    # Range partitioning samples its input in a job of its own before the
+    # shuffle reads it again; keeping the input for the two passes saves
+    # computing it twice. It is released once the checkpoint is written.
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = (src.repartitionByRange(n, *keys)
+                  .sortWithinPartitions(*keys)
+                  .withColumn("_pid", F.spark_partition_id())
+                  .withColumn("_mid", F.monotonically_increasing_id()))
+        return tagged.checkpoint(eager=True)
+    finally:
+        src.unpersist()
 
 
 def with_position(df: DataFrame, order: Sequence[Column],

@@ -208,14 +208,19 @@ def statements(spark: SparkSession, source, order_type: str = DEFAULT_ORDER_TYPE
                       F.col("discount_type").alias("order_discount_type"),
                       F.col("discount_amount").alias("order_discount_amount")))
     links = t.order_in_invoices.select("invoice_id", "order_id")
-    rows = invoices.join(links, "invoice_id").join(orders, "order_id")
     entry = F.struct("order_id", "order_type", "order_sub_total", "order_status",
                      "order_total_amount", "order_gst_amount", "order_discount_type",
                      "order_discount_amount")
-    return (rows.groupBy("party_id", "invoice_id", "bill_to_address", "ship_to_address",
-                         "due_date", "invoice_status", "invoice_created_at")
-            .agg(sorted_list(entry).alias("orders"))
-            .withColumn("party_type", F.lit(order_type)))
+    # Group on the narrow key (party, invoice) and attach the invoice head
+    # afterwards, so the wide address texts are not shuffled per order.
+    per_invoice = (links.join(invoices.select("invoice_id"), "invoice_id", "left_semi")
+                   .join(orders, "order_id")
+                   .groupBy("party_id", "invoice_id")
+                   .agg(sorted_list(entry).alias("orders")))
+    return (per_invoice.join(invoices, "invoice_id")
+            .select("party_id", "invoice_id", "bill_to_address", "ship_to_address",
+                    "due_date", "invoice_status", "invoice_created_at", "orders",
+                    F.lit(order_type).alias("party_type")))
 
 
 # --------------------------------------------------------------------------
