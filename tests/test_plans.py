@@ -234,3 +234,53 @@ def test_entity_insert_keys_are_dense_and_new(spark, small):
         top = int(pd.read_parquet(f"{small}/{table}.parquet")["id"].max())
         ids = sorted(r.id for r in rows if r.entity == entity)
         assert ids == list(range(top + 1, top + 1 + len(ids)))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_company_update_equals_sequential_replay(spark, request, which):
+    root = request.getfixturevalue(which)
+    companies = set(pd.read_parquet(f"{root}/company_data.parquet")["id"])
+    required = PE.COMPANY_REQUIRED
+    expected = {}
+    for r in _requests(root, "/users/updateCompanyDetail"):
+        b = r["body"]
+        if r["method"] != "PUT" or _int(b.get("companyId")) not in companies:
+            continue
+        try:
+            gst = Decimal(str(b.get("gst")).strip()).quantize(Decimal("0.001"))
+        except Exception:
+            continue
+        if any(b.get(c) is None for c in required):
+            continue
+        expected[_int(b["companyId"])] = (b.get("company_name"), b.get("company_email"), gst,
+                                          r["request_id"])
+    got = {r.id: (r.company_name, r.company_email, r.gst_amount, r.request_id)
+           for r in PE.company_update_batch(spark, root, tempfile.mkdtemp()).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_entity_update_equals_sequential_replay(spark, request, which):
+    root = request.getfixturevalue(which)
+    expected = {}
+    for entity in ("customer", "supplier", "product"):
+        ids = set(pd.read_parquet(f"{root}/{PE.TABLE_OF[entity]}.parquet")["id"])
+        for r in _requests(root, PE.UPDATE_PATH[entity]):
+            b = r["body"]
+            if r["method"] != "PUT" or _int(b.get("id")) not in ids:
+                continue
+            ok = True
+            for c in PE.ENTITY_COLUMNS[entity]:
+                v = b.get(c)
+                if v is None:
+                    ok = False
+                elif c in PE.NUMERIC_COLUMNS:
+                    n = _int(v)
+                    ok = ok and n is not None and (c != "quantity" or -2 ** 31 <= n < 2 ** 31)
+                elif (entity, c) not in PE.UNLIMITED_TEXT and len(str(v)) > PE.TEXT_LIMIT:
+                    ok = False
+            if ok:
+                expected[(entity, _int(b["id"]))] = (b["name"], r["request_id"])
+    got = {(r.entity, r.id): (r.name, r.request_id)
+           for r in PE.entity_update_batch(spark, root, tempfile.mkdtemp()).collect()}
+    assert got == expected
