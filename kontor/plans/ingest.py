@@ -71,24 +71,27 @@ def _checked(df: DataFrame, table: str) -> DataFrame:
 def snapshot_ingest(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Load every dump table with its declared schema, split rows into kept
     and rejected (a declared NOT NULL column is NULL, or the id repeats),
-    write both, and report rows read, kept and rejected per table."""
+    and report rows read, kept and rejected per table.
+
+    Each table is written once, partitioned by outcome:
+    ``<out>/<table>/outcome=kept`` holds the typed rows to load and
+    ``outcome=rejected`` the rejected rows with the table name and the first
+    broken rule. The report is counted from what was written.
+    """
     t = as_tables(spark, source)
     folder = output_folder(spark, out, "snapshot_ingest")
     parts = []
     for table in DUMP_TABLES:
-        df = t.get(table)
-        checked = _checked(df, table)
-        written = write_table(checked, os.path.join(folder, "checked"), table)
-        written.where(F.col("rule").isNull()).drop("rule").write.mode("overwrite").parquet(
-            os.path.join(folder, "kept", table))
-        (written.where(F.col("rule").isNotNull())
-         .select(F.lit(table).alias("table_name"), "rule",
-                 F.to_json(F.struct(*df.columns)).alias("row"))
-         .write.mode("overwrite").parquet(os.path.join(folder, "rejected", table)))
+        checked = _checked(t.get(table), table)
+        outcome = F.when(F.col("rule").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+        path = os.path.join(folder, table)
+        (checked.withColumn("table_name", F.lit(table)).withColumn("outcome", outcome)
+         .write.mode("overwrite").partitionBy("outcome").parquet(path))
+        written = spark.read.parquet(path)
         parts.append(written.agg(
             F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(F.col("rule").isNull()).alias("rows_kept"),
-            F.count_if(F.col("rule").isNotNull()).alias("rows_rejected"))
+            F.count_if(F.col("outcome") == "kept").alias("rows_kept"),
+            F.count_if(F.col("outcome") == "rejected").alias("rows_rejected"))
             .select(F.lit(table).alias("table_name"), "rows_read", "rows_kept", "rows_rejected"))
     return reduce(DataFrame.unionByName, parts)
 
