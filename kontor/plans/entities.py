@@ -147,7 +147,7 @@ def product_soft_delete_batch(spark: SparkSession, source, out: str | None = Non
     lines and images stay. Returns every product with a changed flag."""
     t = as_tables(spark, source)
     folder = output_folder(spark, out, "product_soft_delete")
-    marked = deleted_ids(t.write_requests, "deleteProducts").withColumn("_hit", F.lit(True))
+    marked = deleted_ids(t.write_requests, "/products/deleteProducts").withColumn("_hit", F.lit(True))
     products = t.products.join(marked, "id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     cols = [F.when(hit, F.lit("trash")).otherwise(F.col("status")).alias("status")
@@ -329,9 +329,9 @@ FROM r
 """
 
 PRODUCT_SOFT_DELETE_BATCH_SQL = """
-WITH d AS (SELECT DISTINCT CAST(regexp_extract(path, '/([0-9]+)$', 1) AS BIGINT) AS id
+WITH d AS (SELECT DISTINCT TRY_CAST(regexp_extract(path, '/([0-9]+)$', 1) AS BIGINT) AS id
            FROM write_requests
-           WHERE method = 'DELETE' AND regexp_matches(path, '^/[^/]+/deleteProducts/[0-9]+$'))
+           WHERE method = 'DELETE' AND regexp_matches(path, '^/products/deleteProducts/[0-9]+$'))
 SELECT p.id, CASE WHEN d.id IS NOT NULL THEN 'trash' ELSE p.status END AS status,
        d.id IS NOT NULL AS changed
 FROM products p LEFT JOIN d ON d.id = p.id

@@ -209,7 +209,7 @@ def order_delete_batch(spark: SparkSession, source, out: str | None = None) -> D
     """
     t = as_tables(spark, source)
     folder = output_folder(spark, out, "order_delete")
-    gone = deleted_ids(t.write_requests, "deleteOrder")
+    gone = deleted_ids(t.write_requests, "/order/deleteOrder")
     orders = t.trade_orders.join(gone, "id", "left_anti")
     gone_orders = gone.withColumnRenamed("id", "order_id")
     lines = t.product_in_order.join(gone_orders, "order_id", "left_anti")
@@ -252,9 +252,9 @@ FROM trade_orders o LEFT JOIN w ON w.id = o.id
 """
 
 ORDER_DELETE_BATCH_SQL = """
-WITH d AS (SELECT DISTINCT CAST(regexp_extract(path, '/([0-9]+)$', 1) AS BIGINT) AS id
+WITH d AS (SELECT DISTINCT TRY_CAST(regexp_extract(path, '/([0-9]+)$', 1) AS BIGINT) AS id
            FROM write_requests
-           WHERE method = 'DELETE' AND regexp_matches(path, '^/[^/]+/deleteOrder/[0-9]+$')),
+           WHERE method = 'DELETE' AND regexp_matches(path, '^/order/deleteOrder/[0-9]+$')),
 o AS (SELECT * FROM trade_orders WHERE id NOT IN (SELECT id FROM d)),
 l AS (SELECT * FROM product_in_order WHERE order_id IS NULL OR order_id NOT IN (SELECT id FROM d)),
 k AS (SELECT * FROM order_in_invoices WHERE order_id IS NULL OR order_id NOT IN (SELECT id FROM d)),

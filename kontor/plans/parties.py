@@ -53,7 +53,7 @@ def _cascade_delete(spark: SparkSession, source, out, route: str, party: str,
 def customer_cascade_delete(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Apply deleteCustomer requests with the full cascade; writes the five
     tables and the orders of other parties that lost a link."""
-    result = _cascade_delete(spark, source, out, "deleteCustomer", "customer_id",
+    result = _cascade_delete(spark, source, out, "/customer/deleteCustomer", "customer_id",
                              "customers", "customer_cascade")
     folder = output_folder(spark, out, "customer_cascade_impact")
     write_table(cascade_impact_report(spark, source), folder, "lost_links")
@@ -62,7 +62,7 @@ def customer_cascade_delete(spark: SparkSession, source, out: str | None = None)
 
 def supplier_cascade_delete(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Apply deleteSupplier requests with the full cascade; writes the five tables."""
-    return _cascade_delete(spark, source, out, "deleteSupplier", "supplier_id",
+    return _cascade_delete(spark, source, out, "/supplier/deleteSupplier", "supplier_id",
                            "suppliers", "supplier_cascade")
 
 
@@ -71,7 +71,7 @@ def cascade_impact_report(spark: SparkSession, source) -> DataFrame:
     the cascade removes, per (order, invoice), and whether the order keeps a
     link to some invoice outside the removed set."""
     t = as_tables(spark, source)
-    _, orders, invoices = cascade_keys(t, "deleteCustomer", "customer_id")
+    _, orders, invoices = cascade_keys(t, "/customer/deleteCustomer", "customer_id")
     links = t.order_in_invoices.where(F.col("order_id").isNotNull()).select("order_id", "invoice_id")
     hit = (links.join(invoices, "invoice_id", "left_semi")
            .join(orders, "order_id", "left_anti").distinct())
@@ -86,9 +86,9 @@ def cascade_impact_report(spark: SparkSession, source) -> DataFrame:
 
 
 _DELETED_SQL = """
-d AS (SELECT DISTINCT CAST(regexp_extract(path, '/([0-9]+)$', 1) AS BIGINT) AS id
+d AS (SELECT DISTINCT TRY_CAST(regexp_extract(path, '/([0-9]+)$', 1) AS BIGINT) AS id
       FROM write_requests
-      WHERE method = 'DELETE' AND regexp_matches(path, '^/[^/]+/{route}/[0-9]+$')),
+      WHERE method = 'DELETE' AND regexp_matches(path, '^{route}/[0-9]+$')),
 o AS (SELECT DISTINCT id FROM trade_orders WHERE {party} IN (SELECT id FROM d)),
 i AS (SELECT DISTINCT invoice_id FROM order_in_invoices
       WHERE invoice_id IS NOT NULL AND order_id IN (SELECT id FROM o))"""
@@ -113,11 +113,11 @@ UNION ALL SELECT 'invoices', (SELECT count(*) FROM invoices),
 """
 
 
-CUSTOMER_CASCADE_DELETE_SQL = _cascade_sql("deleteCustomer", "customer_id", "customers")
-SUPPLIER_CASCADE_DELETE_SQL = _cascade_sql("deleteSupplier", "supplier_id", "suppliers")
+CUSTOMER_CASCADE_DELETE_SQL = _cascade_sql("/customer/deleteCustomer", "customer_id", "customers")
+SUPPLIER_CASCADE_DELETE_SQL = _cascade_sql("/supplier/deleteSupplier", "supplier_id", "suppliers")
 
 CASCADE_IMPACT_REPORT_SQL = f"""
-WITH {_DELETED_SQL.format(route="deleteCustomer", party="customer_id")},
+WITH {_DELETED_SQL.format(route="/customer/deleteCustomer", party="customer_id")},
 h AS (SELECT DISTINCT order_id, invoice_id FROM order_in_invoices
       WHERE order_id IS NOT NULL AND invoice_id IN (SELECT invoice_id FROM i)
         AND order_id NOT IN (SELECT id FROM o))

@@ -17,6 +17,8 @@ change jobs cast them with ``try_cast`` and decide what is malformed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -94,9 +96,9 @@ def requests_for(log: DataFrame, path: str, method: str | None = None) -> DataFr
 
 
 def deleted_ids(log: DataFrame, route: str) -> DataFrame:
-    """Distinct ids named by valid DELETE requests of ``route`` (e.g. 'deleteOrder')
-    under ``prefix``; column ``id``."""
-    pat = rf"^/[^/]+/{route}/[0-9]+$"
+    """Distinct ids named by valid DELETE requests of ``route`` (e.g.
+    '/order/deleteOrder', matched exactly); column ``id``."""
+    pat = "^" + re.escape(route) + r"/[0-9]+$"
     return (log.where((F.col("method") == "DELETE") & F.col("path").rlike(pat))
             .select(path_id_of(F.col("path")).alias("id"))
             .where(F.col("id").isNotNull())
