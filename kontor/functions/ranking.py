@@ -39,14 +39,16 @@ def ranked_partitions(df: DataFrame, order: Sequence[Column],
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(b).asc_nulls_first() for b in by] + list(order)
     # Range partitioning samples its input in a job of its own before the
     # shuffle reads it again; keeping the input for the two passes saves
     # computing it twice. It is released once the checkpoint is written.
     src = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tagged = (src.repartitionByRange(n, *keys)
+        # Without an explicit count, adaptive execution may merge small
+        # neighbouring ranges (order is kept); the checkpoint freezes the
+        # partition tags, so both later passes see the same partitions.
+        tagged = (src.repartitionByRange(*keys)
                   .sortWithinPartitions(*keys)
                   .withColumn("_pid", F.spark_partition_id())
                   .withColumn("_mid", F.monotonically_increasing_id()))

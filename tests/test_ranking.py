@@ -14,6 +14,17 @@ from kontor.functions.ranking import with_position, with_running_sum
 from kontor.plans.stock import apply_guarded_moves
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Keep every range partition, so hot groups span several of them even
+    on these small inputs."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
 def _rows(seed: int, n: int, hot_share: float):
     rnd = random.Random(seed)
     out = []
