@@ -276,3 +276,67 @@ SELECT i.id, i.status, i.created_at, c.order_count,
 FROM invoices i JOIN c ON c.invoice_id = i.id
 WHERE CAST(i.id AS VARCHAR) ILIKE '%{DEFAULT_INVOICE_TEXT}%'
 """
+
+STATEMENTS_SQL = f"""
+WITH i AS (SELECT * FROM invoices
+           WHERE status = '{DEFAULT_STATEMENT_STATUS}'
+             AND due_date BETWEEN DATE '{DEFAULT_STATEMENT_FROM}' AND DATE '{DEFAULT_STATEMENT_TO}'),
+r AS (SELECT o.customer_id AS party_id, l.invoice_id,
+             list({{'order_id': o.id, 'order_type': o.ordertype, 'order_sub_total': o.sub_total,
+                    'order_status': o.order_status, 'order_total_amount': o.total_amount,
+                    'order_gst_amount': o.gst_amount, 'order_discount_type': o.discount_type,
+                    'order_discount_amount': o.discount_amount}}
+                  ORDER BY o.id, o.ordertype NULLS FIRST, o.sub_total NULLS FIRST,
+                           o.order_status NULLS FIRST, o.total_amount NULLS FIRST,
+                           o.gst_amount NULLS FIRST, o.discount_type NULLS FIRST,
+                           o.discount_amount NULLS FIRST) AS orders
+      FROM order_in_invoices l JOIN trade_orders o ON o.id = l.order_id
+      WHERE l.invoice_id IN (SELECT id FROM i)
+        AND o.ordertype = '{DEFAULT_ORDER_TYPE}' AND o.customer_id IS NOT NULL
+      GROUP BY 1, 2)
+SELECT r.party_id, r.invoice_id, i.bill_to_address, i.ship_to_address, i.due_date,
+       i.status AS invoice_status, i.created_at AS invoice_created_at, r.orders,
+       '{DEFAULT_ORDER_TYPE}' AS party_type
+FROM r JOIN i ON i.id = r.invoice_id
+"""
+
+INVOICE_DOCUMENT_SQL = """
+WITH pl AS (
+  SELECT l.order_id,
+         list({'product_id': p.id, 'product_name': p.name, 'product_code': p.code,
+               'product_cost_price': p.cost_price, 'product_sell_price': p.sell_price,
+               'quantity': l.product_quantity}
+              ORDER BY p.id, p.name NULLS FIRST, p.code NULLS FIRST, p.cost_price NULLS FIRST,
+                       p.sell_price NULLS FIRST, l.product_quantity NULLS FIRST) AS products
+  FROM product_in_order l JOIN products p ON p.id = l.product_id
+  WHERE l.order_id IS NOT NULL GROUP BY l.order_id),
+e AS (
+  SELECT k.invoice_id,
+         {'order_id': o.id, 'customer_id': o.customer_id, 'supplier_id': o.supplier_id,
+          'ordertype': o.ordertype, 'sub_total': o.sub_total, 'order_status': o.order_status,
+          'customer_name': c.name, 'customer_address': c.address, 'customer_phone': c.contact_no,
+          'supplier_name': s.name, 'total_amount': o.total_amount,
+          'discount_type': o.discount_type, 'discount_amount': o.discount_amount,
+          'gst_amount': o.gst_amount, 'order_created_at': o.created_at,
+          'order_updated_at': o.updated_at, 'products': pl.products} AS entry,
+         o.id AS oid, o.customer_id AS cid, o.supplier_id AS sid, o.ordertype AS typ,
+         o.sub_total AS st, o.order_status AS os, c.name AS cn, c.address AS ca,
+         c.contact_no AS cp, s.name AS sn, o.total_amount AS ta, o.discount_type AS dt,
+         o.discount_amount AS da, o.gst_amount AS ga, o.created_at AS ct, o.updated_at AS ut
+  FROM order_in_invoices k
+  LEFT JOIN trade_orders o ON o.id = k.order_id
+  LEFT JOIN customers c ON c.id = o.customer_id
+  LEFT JOIN suppliers s ON s.id = o.supplier_id
+  LEFT JOIN pl ON pl.order_id = o.id
+  WHERE k.invoice_id IS NOT NULL),
+g AS (SELECT invoice_id,
+             list(entry ORDER BY oid NULLS FIRST, cid NULLS FIRST, sid NULLS FIRST,
+                  typ NULLS FIRST, st NULLS FIRST, os NULLS FIRST, cn NULLS FIRST,
+                  ca NULLS FIRST, cp NULLS FIRST, sn NULLS FIRST, ta NULLS FIRST,
+                  dt NULLS FIRST, da NULLS FIRST, ga NULLS FIRST, ct NULLS FIRST,
+                  ut NULLS FIRST) AS orders
+      FROM e GROUP BY invoice_id)
+SELECT i.id AS invoice_id, i.receipt_no, i.bill_to_address, i.ship_to_address, i.due_date,
+       i.status, i.created_at, i.updated_at, g.orders
+FROM invoices i LEFT JOIN g ON g.invoice_id = i.id
+"""

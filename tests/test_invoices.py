@@ -41,3 +41,12 @@ def test_statement_orders_belong_to_party(spark, small):
         assert r.invoice_status == "Paid"
         for o in r.orders:
             assert orders[o.order_id] == r.party_id
+
+
+@pytest.mark.parametrize("fn,sql", [(I.statements, I.STATEMENTS_SQL),
+                                    (I.invoice_document, I.INVOICE_DOCUMENT_SQL)],
+                         ids=["statements", "invoice_document"])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_documents_match_reference_sql(spark, request, which, fn, sql):
+    root = request.getfixturevalue(which)
+    assert_same(fn(spark, root), root, sql)
