@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.fold import fill_missing_list, null_like, sorted_list
+from ..functions.fold import null_like, sorted_list
 from ..functions.ranking import newest_first, with_position
 from ..functions.search import id_text, whole_text_matches
 from ..sources.tables import Tables, as_tables

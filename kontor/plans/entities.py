@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.requests import (as_decimal, as_long, deleted_ids, first_copies,
-                                is_json_object, parse_body, requests_for, text_list)
+from ..sources.requests import (as_decimal, as_long, deleted_ids, is_json_object,
+                                parse_body, requests_for, text_list)
 from ..functions.ranking import with_position
 from ..sources.tables import as_tables
 from .common import (FIRST_ID, arrival_order, last_request_wins, new_keys,

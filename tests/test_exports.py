@@ -11,7 +11,6 @@ import tempfile
 
 import pytest
 
-from kontor.operators import invoices as I
 from kontor.operators import orders as O
 from kontor.plans import exports as X
 from oracle import assert_same

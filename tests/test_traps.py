@@ -9,8 +9,6 @@ import json
 import tempfile
 from decimal import Decimal
 
-import pytest
-
 from kontor.operators import invoices as I
 from kontor.operators import orders as O
 from kontor.operators import parties as P
