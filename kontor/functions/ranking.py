@@ -71,6 +71,9 @@ def with_position(df: DataFrame, order: Sequence[Column],
          .rowsBetween(Window.unboundedPreceding, -1))
     stats = stats.select(*by, "_pid", "_m0",
                          F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    if not by:
+        # One row per partition: bounded by the partition count, not the data.
+        stats = F.broadcast(stats)
     t, s = tagged.alias("t"), stats.alias("s")
     cond = F.col("t._pid") == F.col("s._pid")
     for b in by:
@@ -109,6 +112,8 @@ def with_running_sum(df: DataFrame, value: str, order: Sequence[Column],
     w = (Window.partitionBy(*by).orderBy("_pid")
          .rowsBetween(Window.unboundedPreceding, -1))
     stats = stats.select(*by, "_pid", F.sum("_tot").over(w).alias("_off"))
+    if not by:
+        stats = F.broadcast(stats)
     t, s = summed.alias("t"), stats.alias("s")
     cond = F.col("t._pid") == F.col("s._pid")
     for b in by:
