@@ -22,6 +22,14 @@ def dashboard_counts(spark: SparkSession, source) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def dashboard_counts_map(spark: SparkSession, source) -> DataFrame:
+    """The dashboard figures as one row holding a map name -> count, the
+    shape a dashboard client reads in one object."""
+    counts = dashboard_counts(spark, source)
+    return counts.agg(F.map_from_entries(F.collect_list(F.struct("name", "total")))
+                      .alias("counts"))
+
+
 def company_profile(spark: SparkSession, source) -> DataFrame:
     """The company row with the smallest id, with the smallest logo image of
     that company (NULL when it has none); no row when there is no company."""
@@ -79,6 +87,13 @@ UNION ALL SELECT 'invoices', count(*) FROM invoices
 UNION ALL SELECT 'orders', count(*) FROM trade_orders
 """
 
+DASHBOARD_COUNTS_MAP_SQL = """
+SELECT map_from_entries([('customers', (SELECT count(*) FROM customers)),
+                         ('suppliers', (SELECT count(*) FROM suppliers)),
+                         ('invoices', (SELECT count(*) FROM invoices)),
+                         ('orders', (SELECT count(*) FROM trade_orders))]) AS counts
+"""
+
 COMPANY_PROFILE_SQL = """
 WITH c AS (SELECT id, company_name, gst_amount FROM company_data ORDER BY id LIMIT 1)
 SELECT c.id, c.company_name, c.gst_amount,

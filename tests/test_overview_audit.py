@@ -10,6 +10,7 @@ from oracle import assert_same
 
 CASES = [
     (V.dashboard_counts, V.DASHBOARD_COUNTS_SQL),
+    (V.dashboard_counts_map, V.DASHBOARD_COUNTS_MAP_SQL),
     (V.company_profile, V.COMPANY_PROFILE_SQL),
     (V.company_logo_first, V.COMPANY_LOGO_FIRST_SQL),
     (V.product_code_lookup, V.PRODUCT_CODE_LOOKUP_SQL),
