@@ -9,45 +9,48 @@ one anti join per declared key.
 
 from __future__ import annotations
 
+import os
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import DUMP_TABLES, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, key_column
 from ..sources.requests import first_copies, route_of
+from ..session import work_dir
 from ..sources.tables import Tables, as_tables
 
 AUDIT_COLUMNS = ["table_name", "rule", "column_name", "violations"]
 
 
-def _table_rules(t: Tables, table: str) -> DataFrame:
-    """not_null, too_long and pk_duplicate counts of one table in one pass.
+def _table_violations(t: Tables, table: str) -> DataFrame:
+    """Offending rows of one table for not_null, too_long and pk_duplicate.
 
-    Rows are first reduced per id (row count and rule counts, combined
-    partially before the shuffle); a global aggregate adds them up and
-    counts the rows of repeated ids. The one-row result is unpivoted into
-    one row per (rule, column).
+    One pass: each row gets the list of rules it breaks (repeated ids come
+    from one aggregate per id, joined back); only rows with a broken rule
+    are serialised.
     """
+    df = t.get(table)
     key = key_column(table)
-    checks = {}
+    checks = []
     for c in ((key,) if key else ()) + NOT_NULL[table]:
-        checks[f"not_null__{c}"] = F.col(c).isNull()
+        checks.append(("not_null", c, F.col(c).isNull()))
     for c, n in MAX_LENGTH.get(table, {}).items():
-        checks[f"too_long__{c}"] = F.char_length(c) > n
-    df = t.get(table)
-    sums = [F.count_if(cond).alias(name) for name, cond in checks.items()]
+        checks.append(("too_long", c, F.char_length(c) > n))
+    rows = df
     if key:
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *sums)
-        row = per_key.agg(*[F.sum(name).alias(name) for name in checks],
-                          F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n")))
-                          .alias(f"pk_duplicate__{key}"))
-    else:
-        row = df.agg(*sums)
-    rule = F.split(F.col("k"), "__")
-    return (row.unpivot([], row.columns, "k", "v")
-            .select(F.lit(table).alias("table_name"), rule[0].alias("rule"),
-                    rule[1].alias("column_name"),
-                    F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations")))
+        repeated = (df.where(F.col(key).isNotNull()).groupBy(key)
+                    .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                    .select(key, F.lit(True).alias("_repeated")))
+        rows = df.join(repeated, key, "left")
+        checks.append(("pk_duplicate", key, F.col("_repeated").isNotNull()))
+    broken = F.filter(F.array(*[F.when(cond, F.struct(F.lit(r).alias("rule"),
+                                                      F.lit(c).alias("column_name")))
+                                for r, c, cond in checks]), lambda x: x.isNotNull())
+    return (rows.withColumn("_broken", broken).where(F.size("_broken") > 0)
+            .select(F.explode("_broken").alias("b"),
+                    F.to_json(F.struct(*df.columns)).alias("row"))
+            .select(F.lit(table).alias("table_name"), "b.rule", "b.column_name", "row"))
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -60,24 +63,36 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 
 def _dangling(t: Tables, table: str, column: str, parent: str) -> DataFrame:
     """Rows whose non-NULL ``column`` matches no ``parent`` id."""
-    ids = t.get(parent).select(F.col("id").alias(column)).distinct()
-    rows = (t.get(table).where(F.col(column).isNotNull()).select(column)
-            .join(ids, column, "left_anti"))
-    return rows.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit("fk_orphan").alias("rule"),
-        F.lit(column).alias("column_name"), "violations")
+    df = t.get(table)
+    ids = t.get(parent).select(F.col("id").alias("_ref")).distinct()
+    return (df.where(F.col(column).isNotNull())
+            .join(ids, F.col(column) == F.col("_ref"), "left_anti")
+            .select(F.lit(table).alias("table_name"), F.lit("fk_orphan").alias("rule"),
+                    F.lit(column).alias("column_name"),
+                    F.to_json(F.struct(*df.columns)).alias("row")))
 
 
-def integrity_audit(spark: SparkSession, source) -> DataFrame:
-    """One row per (table, rule, column) with violations > 0; rules are
-    pk_duplicate, not_null, fk_orphan and too_long."""
+def integrity_violations(spark: SparkSession, source) -> DataFrame:
+    """Every offending row of the dump: table_name, rule, column_name and the
+    row as JSON text; rules are pk_duplicate, not_null, fk_orphan, too_long."""
     t = as_tables(spark, source)
-    parts = []
-    for table in DUMP_TABLES:
-        parts.append(_table_rules(t, table))
-    for (table, column), parent in FOREIGN_KEYS.items():
-        parts.append(_dangling(t, table, column, parent))
-    return _union_all(parts).where(F.col("violations") > 0)
+    parts = [_table_violations(t, table) for table in DUMP_TABLES]
+    parts += [_dangling(t, table, column, parent)
+              for (table, column), parent in FOREIGN_KEYS.items()]
+    return _union_all(parts)
+
+
+def integrity_audit(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+    """Write the offending rows (partitioned by table) and report, per
+    (table, rule, column) with violations, the number of rows breaking it,
+    counted from what was written."""
+    folder = out or work_dir(spark, "integrity_audit")
+    path = os.path.join(folder, "violations")
+    (integrity_violations(spark, source)
+     .write.mode("overwrite").partitionBy("table_name").parquet(path))
+    return (spark.read.parquet(path)
+            .groupBy("table_name", "rule", "column_name")
+            .agg(F.count(F.lit(1)).alias("violations")))
 
 
 def receipt_no_collisions(spark: SparkSession, source) -> DataFrame:
