@@ -17,18 +17,36 @@ from pyspark.sql import functions as F
 
 from ..schema import DUMP_TABLES, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, key_column
 from ..sources.requests import first_copies, route_of
-from ..session import work_dir
+from ..session import checkpoint_root, work_dir
 from ..sources.tables import Tables, as_tables
 
 AUDIT_COLUMNS = ["table_name", "rule", "column_name", "violations"]
 
 
-def _table_violations(t: Tables, table: str) -> DataFrame:
+# Repeated ids are broadcast to the rows of their table only up to this
+# many (8 bytes each); above it the table is joined with a shuffle.
+BROADCAST_KEYS = 1_000_000
+
+
+def _repeated_ids(t: Tables) -> DataFrame:
+    """(table_name, id) of every id held by more than one row, for all keyed
+    tables in one job; ids are aggregated per table (8 bytes per row are
+    shuffled, not whole rows) and the small result is checkpointed."""
+    parts = [t.get(table).where(F.col("id").isNotNull()).groupBy("id")
+             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+             .select(F.lit(table).alias("table_name"), "id")
+             for table in DUMP_TABLES if key_column(table)]
+    checkpoint_root(t.spark)
+    return _union_all(parts).checkpoint(eager=True)
+
+
+def _table_violations(t: Tables, table: str, repeated: DataFrame, n_repeated: int) -> DataFrame:
     """Offending rows of one table for not_null, too_long and pk_duplicate.
 
-    One pass: each row gets the list of rules it breaks (repeated ids come
-    from one aggregate per id, joined back); only rows with a broken rule
-    are serialised.
+    NULL and length checks flag rows in one pass and serialise only flagged
+    rows. Rows of repeated ids are found with a semi join that is skipped
+    when there are none, broadcast when their number is bounded, and
+    shuffled only beyond that.
     """
     df = t.get(table)
     key = key_column(table)
@@ -37,20 +55,22 @@ def _table_violations(t: Tables, table: str) -> DataFrame:
         checks.append(("not_null", c, F.col(c).isNull()))
     for c, n in MAX_LENGTH.get(table, {}).items():
         checks.append(("too_long", c, F.char_length(c) > n))
-    rows = df
-    if key:
-        repeated = (df.where(F.col(key).isNotNull()).groupBy(key)
-                    .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                    .select(key, F.lit(True).alias("_repeated")))
-        rows = df.join(repeated, key, "left")
-        checks.append(("pk_duplicate", key, F.col("_repeated").isNotNull()))
+    row_json = F.to_json(F.struct(*df.columns)).alias("row")
     broken = F.filter(F.array(*[F.when(cond, F.struct(F.lit(r).alias("rule"),
                                                       F.lit(c).alias("column_name")))
                                 for r, c, cond in checks]), lambda x: x.isNotNull())
-    return (rows.withColumn("_broken", broken).where(F.size("_broken") > 0)
-            .select(F.explode("_broken").alias("b"),
-                    F.to_json(F.struct(*df.columns)).alias("row"))
-            .select(F.lit(table).alias("table_name"), "b.rule", "b.column_name", "row"))
+    flagged = (df.withColumn("_broken", broken).where(F.size("_broken") > 0)
+               .select(F.explode("_broken").alias("b"), row_json)
+               .select(F.lit(table).alias("table_name"), "b.rule", "b.column_name", "row"))
+    if not key or n_repeated == 0:
+        return flagged
+    ids = repeated.where(F.col("table_name") == table).select(key)
+    if n_repeated <= BROADCAST_KEYS:
+        ids = F.broadcast(ids)
+    duplicates = (df.join(ids, key, "left_semi")
+                  .select(F.lit(table).alias("table_name"), F.lit("pk_duplicate").alias("rule"),
+                          F.lit(key).alias("column_name"), row_json))
+    return flagged.unionByName(duplicates)
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -76,7 +96,10 @@ def integrity_violations(spark: SparkSession, source) -> DataFrame:
     """Every offending row of the dump: table_name, rule, column_name and the
     row as JSON text; rules are pk_duplicate, not_null, fk_orphan, too_long."""
     t = as_tables(spark, source)
-    parts = [_table_violations(t, table) for table in DUMP_TABLES]
+    repeated = _repeated_ids(t)
+    # At most one row per table: a bounded summary for choosing the joins.
+    counts = {r.table_name: r["count"] for r in repeated.groupBy("table_name").count().collect()}
+    parts = [_table_violations(t, table, repeated, counts.get(table, 0)) for table in DUMP_TABLES]
     parts += [_dangling(t, table, column, parent)
               for (table, column), parent in FOREIGN_KEYS.items()]
     return _union_all(parts)

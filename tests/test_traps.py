@@ -217,3 +217,21 @@ def test_reprice_uses_sent_prices_and_gst(spark):
     r = PO.order_reprice_batch(spark, root, tempfile.mkdtemp()).collect()[0]
     assert (r.total_amount, r.gst_amount, r.sub_total, r.line_count) == (
         Decimal("25.625"), Decimal("0.625"), 99, 2)
+
+
+def test_integrity_audit_finds_each_rule(spark):
+    from kontor.operators import audit as A
+    long_name = "n" * 256
+    root = build(spark, customers=[customer(1), customer(1, "again"), customer(2, long_name),
+                                   {**customer(3), "name": None}],
+                 trade_orders=[order(10, customer_id=99)])
+    out = tempfile.mkdtemp()
+    got = {(r.table_name, r.rule, r.column_name): r.violations
+           for r in A.integrity_audit(spark, root, out).collect()}
+    assert got == {("customers", "pk_duplicate", "id"): 2,
+                   ("customers", "too_long", "name"): 1,
+                   ("customers", "too_long", "bill_to_name"): 1,
+                   ("customers", "not_null", "name"): 1,
+                   ("trade_orders", "fk_orphan", "customer_id"): 1}
+    rows = spark.read.parquet(f"{out}/violations").where("rule = 'pk_duplicate'").collect()
+    assert sorted(json.loads(r.row)["name"] for r in rows) == ["C", "again"]
