@@ -24,8 +24,34 @@ def words(text: str | None) -> list[str]:
     return text.split() if text else []
 
 
+def like_fragment(text: str) -> str:
+    """``text`` as a LIKE fragment with backslash escapes Spark accepts.
+
+    A backslash makes the next character literal. Spark only allows it
+    before ``%``, ``_`` or another backslash, so before any other character
+    it is dropped (that character is literal anyway), and a trailing lone
+    backslash becomes an escaped backslash.
+    """
+    out, i = [], 0
+    while i < len(text):
+        ch = text[i]
+        if ch == "\\":
+            nxt = text[i + 1] if i + 1 < len(text) else None
+            if nxt in ("%", "_", "\\"):
+                out.append(ch + nxt)
+                i += 2
+                continue
+            if nxt is None:
+                out.append("\\\\")
+            i += 1
+            continue
+        out.append(ch)
+        i += 1
+    return "".join(out)
+
+
 def _contains(col: Column, fragment: str) -> Column:
-    return col.ilike(f"%{fragment}%")
+    return col.ilike(f"%{like_fragment(fragment)}%")
 
 
 def any_word_matches(cols: Sequence[Column], text: str | None) -> Column:
