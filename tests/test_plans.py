@@ -284,3 +284,59 @@ def test_entity_update_equals_sequential_replay(spark, request, which):
     got = {(r.entity, r.id): (r.name, r.request_id)
            for r in PE.entity_update_batch(spark, root, tempfile.mkdtemp()).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_invoice_relink_equals_sequential_replay(spark, request, which):
+    root = request.getfixturevalue(which)
+    invoices = set(pd.read_parquet(f"{root}/invoices.parquet")["id"])
+    links = pd.read_parquet(f"{root}/order_in_invoices.parquet")
+    state = {}
+    for r in _requests(root, "/invoice/updateInvoices"):
+        b = r["body"]
+        iid = _int(b.get("invoiceId"))
+        if iid not in invoices or any(b.get(k) is None for k in
+                                      ("bill_to_address", "ship_to_address", "due_date")):
+            continue
+        try:
+            due = pd.Timestamp(str(b["due_date"])).date()
+        except Exception:
+            continue
+        ids = b.get("order_id")
+        state[iid] = (due, len(ids) if isinstance(ids, list) else 0, isinstance(ids, list))
+    got = {r.id: (r.due_date, r.link_count, r.relinked)
+           for r in PI.invoice_relink_batch(spark, root, tempfile.mkdtemp()).collect()}
+    assert got == state
+    untouched = links[~links["invoice_id"].isin(list(state))]
+    assert len(untouched) > 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_entity_insert_equals_sequential_replay(spark, request, which):
+    root = request.getfixturevalue(which)
+    expected = {}
+    for entity in ("customer", "supplier", "product"):
+        top = int(pd.read_parquet(f"{root}/{PE.TABLE_OF[entity]}.parquet")["id"].max())
+        for r in _requests(root, PE.CREATE_PATH[entity]):
+            b = r["body"]
+            if r["method"] != "POST":
+                continue
+            ok = True
+            for c in PE.ENTITY_COLUMNS[entity]:
+                v = b.get(c)
+                if v is None:
+                    ok = False
+                elif c in PE.NUMERIC_COLUMNS:
+                    n = _int(v)
+                    ok = ok and n is not None and (c != "quantity" or -2 ** 31 <= n < 2 ** 31)
+                elif (entity, c) not in PE.UNLIMITED_TEXT and len(str(v)) > PE.TEXT_LIMIT:
+                    ok = False
+            if not ok:
+                continue
+            top += 1
+            images = b.get("image") if entity == "product" else None
+            count = 0 if images is None else (len(images) if isinstance(images, list) else 1)
+            expected[r["request_id"]] = (entity, top, b["name"], count)
+    got = {r.request_id: (r.entity, r.id, r.name, r.image_count)
+           for r in PE.entity_insert_batch(spark, root, tempfile.mkdtemp()).collect()}
+    assert got == expected
