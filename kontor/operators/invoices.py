@@ -74,7 +74,8 @@ def invoice_list(spark: SparkSession, source,
     line_type = per_order.schema["lines"].dataType
     all_links = (t.order_in_invoices.where(F.col("invoice_id").isNotNull())
                  .select("invoice_id", "order_id")
-                 .join(typed.select("invoice_id"), "invoice_id", "left_semi"))
+                 .join(typed_links(t, order_type).select("invoice_id"), "invoice_id",
+                       "left_semi"))
     products = (all_links.join(per_order, "order_id", "left")
                 .withColumn("lines", F.coalesce(
                     "lines", F.array(null_like(line_type.elementType))))
