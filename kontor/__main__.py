@@ -103,7 +103,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             result = fn(spark, args.tables)
             report = args.out
-    result.write.mode("overwrite").parquet(report)
+    result.write.mode("errorifexists").parquet(report)
     print(f"{args.job}: wrote {report}")
     return 0
 

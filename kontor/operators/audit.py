@@ -112,7 +112,7 @@ def integrity_audit(spark: SparkSession, source, out: str | None = None) -> Data
     folder = out or work_dir(spark, "integrity_audit")
     path = os.path.join(folder, "violations")
     (integrity_violations(spark, source)
-     .write.mode("overwrite").partitionBy("table_name").parquet(path))
+     .write.mode("errorifexists").partitionBy("table_name").parquet(path))
     return (spark.read.parquet(path)
             .groupBy("table_name", "rule", "column_name")
             .agg(F.count(F.lit(1)).alias("violations")))

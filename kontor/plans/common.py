@@ -31,7 +31,7 @@ def output_folder(spark: SparkSession, out: str | None, job: str) -> str:
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as parquet to ``folder/name`` and return it read back."""
     path = os.path.join(folder, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -74,4 +74,4 @@ def quarantine(rejected: DataFrame, folder: str, reason: Column) -> None:
     """Write rejected requests with their reason to ``folder/quarantine``."""
     (rejected.select("request_id", "received_at", "method", "path", "body",
                      reason.alias("reason"))
-     .write.mode("overwrite").parquet(os.path.join(folder, "quarantine")))
+     .write.mode("errorifexists").parquet(os.path.join(folder, "quarantine")))

@@ -39,13 +39,13 @@ def request_log_ingest(spark: SparkSession, source, out: str | None = None) -> D
     for path, schema in BODY_SCHEMAS.items():
         (valid.where(F.col("path") == path)
          .select("request_id", "received_at", "method", F.from_json("body", schema).alias("body"))
-         .write.mode("overwrite").parquet(os.path.join(folder, "changes", _slug(path))))
+         .write.mode("errorifexists").parquet(os.path.join(folder, "changes", _slug(path))))
     (valid.where(F.col("path_id").isNotNull())
      .select("request_id", "received_at", "route", "path_id")
-     .write.mode("overwrite").partitionBy("route")
+     .write.mode("errorifexists").partitionBy("route")
      .parquet(os.path.join(folder, "changes", "deletes")))
     (requests.where(~F.col("valid"))
-     .write.mode("overwrite").parquet(os.path.join(folder, "quarantine")))
+     .write.mode("errorifexists").parquet(os.path.join(folder, "quarantine")))
     return requests.select("request_id", "received_at", "first_logged_at", "copies", "route",
                            "path_id", "body", "valid", "error")
 
@@ -86,7 +86,7 @@ def snapshot_ingest(spark: SparkSession, source, out: str | None = None) -> Data
         outcome = F.when(F.col("rule").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
         path = os.path.join(folder, table)
         (checked.withColumn("table_name", F.lit(table)).withColumn("outcome", outcome)
-         .write.mode("overwrite").partitionBy("outcome").parquet(path))
+         .write.mode("errorifexists").partitionBy("outcome").parquet(path))
         written = spark.read.parquet(path)
         parts.append(written.agg(
             F.count(F.lit(1)).alias("rows_read"),

@@ -16,6 +16,7 @@ same per streaming micro-batch, skipping requests already applied.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _index(version: str | None) -> int | None:
+    """The window or batch number of a snapshot folder ``v=<n>-<attempt>``."""
+    if version is None:
+        return None
+    return int(os.path.basename(version.rstrip("/"))[2:].split("-")[0])
+
+
 def _route_hit(paths: set[str], keys: tuple[str, ...]) -> bool:
     return any(p == k or p.endswith("/" + k) for p in paths for k in keys)
 
@@ -88,7 +96,7 @@ def apply_requests(spark: SparkSession, t: Tables, log: DataFrame, folder: str,
 
 def _write_snapshot(spark: SparkSession, frames: dict[str, DataFrame], folder: str) -> None:
     for table, df in frames.items():
-        df.write.mode("overwrite").parquet(os.path.join(folder, f"{table}.parquet"))
+        df.write.mode("errorifexists").parquet(os.path.join(folder, f"{table}.parquet"))
     mark_complete(spark, folder)
 
 
@@ -109,14 +117,17 @@ def request_log_replay(spark: SparkSession, source, out: str | None = None,
                    log.select("_w", route_path(F.col("path")).alias("p")).distinct().collect()})
     windows = sorted({w for w, _ in plan})
     current = t0
+    # Snapshots are named v=<window>-<attempt>; the newest complete one
+    # tells where a previous run stopped. Every attempt writes new folders.
     done = latest_version(spark, snapshots, "_COMPLETE")
+    done_index = _index(done)
     for i, w in enumerate(windows):
-        name = f"v={i:06d}"
-        path = os.path.join(snapshots, name)
-        if done is not None and name <= os.path.basename(done):
-            if name == os.path.basename(done):
-                current = Tables(spark, path)
+        if done_index is not None and i <= done_index:
+            if i == done_index:
+                current = Tables(spark, done)
             continue
+        name = f"v={i:06d}-{uuid.uuid4().hex[:8]}"
+        path = os.path.join(snapshots, name)
         rows = log.where(F.col("_w") == F.lit(w)).drop("_w")
         frames = apply_requests(spark, current, rows, os.path.join(out, "steps", name),
                                 {p for ww, p in plan if ww == w})
@@ -134,7 +145,7 @@ def request_stream_apply(spark: SparkSession, log_folder: str, source,
                          out: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Apply the log as a stream: each micro-batch's new requests (first
     copies not applied before) go through ``apply_requests`` onto the latest
-    snapshot, and the result is written as snapshot ``batch=<id>`` with the
+    snapshot, and the result is written as a new snapshot ``v=<batch>-<attempt>`` with the
     applied request ids. A replayed batch finds its snapshot complete and is
     skipped, so a restart never applies a request twice. Returns, per table,
     rows in the dump and in the latest snapshot."""
@@ -143,10 +154,11 @@ def request_stream_apply(spark: SparkSession, log_folder: str, source,
     snapshots = os.path.join(out, "snapshots")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        path = os.path.join(snapshots, f"v={batch_id:012d}")
-        if _exists(spark, os.path.join(path, "_COMPLETE")):
-            return
         prev = latest_version(spark, snapshots, "_COMPLETE")
+        if prev is not None and _index(prev) >= batch_id:
+            return
+        attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        path = os.path.join(snapshots, f"v={attempt}")
         base = Tables(spark, prev) if prev else t0
         applied = (spark.read.parquet(os.path.join(prev, "applied.parquet"))
                    if prev else spark.createDataFrame([], "request_id string"))
@@ -154,7 +166,7 @@ def request_stream_apply(spark: SparkSession, log_folder: str, source,
         present = {r.p for r in fresh.select(route_path(F.col("path")).alias("p"))
                    .distinct().collect()}
         frames = apply_requests(spark, base, fresh,
-                                os.path.join(out, "steps", f"batch={batch_id:012d}"), present)
+                                os.path.join(out, "steps", f"batch={attempt}"), present)
         frames["applied"] = applied.unionByName(
             first_copies(fresh).select("request_id"))
         _write_snapshot(spark, frames, path)
