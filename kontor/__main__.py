@@ -8,7 +8,8 @@
 Read models write their result as parquet to ``--out``. Change-set jobs
 write their tables below ``--out`` and their report to ``--out/report``.
 Streaming jobs read the log folder given by ``--log`` and keep their
-checkpoint below ``--out``, so running the same command again resumes.
+checkpoint below ``--out``, so running the same command again resumes; each
+run writes its report to a new folder below ``--out/reports``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import argparse
 import inspect
 import os
 import sys
+import time
+import uuid
 
 from .operators import audit, invoices, orders, overview, parties, products
 from .plans import entities, exports, ingest, replay
@@ -94,7 +97,9 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("--log is required for streaming jobs")
         extra = [args.tables] if needs_tables else []
         result = fn(spark, args.log, *extra, out=args.out)
-        report = os.path.join(args.out, "report")
+        # The same --out resumes the stream; each run's report is new.
+        report = os.path.join(args.out, "reports", time.strftime("%Y%m%dT%H%M%S")
+                              + "-" + uuid.uuid4().hex[:8])
     else:
         fn = JOBS[args.job]
         if "out" in inspect.signature(fn).parameters:

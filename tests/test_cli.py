@@ -23,3 +23,17 @@ def test_runs_read_model_and_change_set(spark, small):
     report = spark.read.parquet(os.path.join(out, "del", "report")).collect()
     assert {r.table_name for r in report} == {"invoices", "order_in_invoices"}
     assert os.path.isdir(os.path.join(out, "del", "invoices"))
+
+
+def test_runs_a_stream_and_resumes(spark, small):
+    log = tempfile.mkdtemp(prefix="log-")
+    spark.read.parquet(f"{small}/write_requests.parquet").write.parquet(os.path.join(log, "part=0"))
+    out = os.path.join(tempfile.mkdtemp(), "hourly")
+    assert main(["request_hourly_stream", small, "--log", log, "--out", out]) == 0
+    # The same command again resumes from the checkpoint: nothing new to
+    # read, and the current result is unchanged.
+    assert main(["request_hourly_stream", small, "--log", log, "--out", out]) == 0
+    reports = sorted(os.listdir(os.path.join(out, "reports")))
+    assert len(reports) == 2
+    counts = [spark.read.parquet(os.path.join(out, "reports", r)).count() for r in reports]
+    assert counts[0] == counts[1] > 0
