@@ -27,8 +27,8 @@ NEIGHBOURS = 10
 #: Vectors that the centres are fitted on, at most.
 SAMPLE = 20_000
 MOST_LISTS = 4096
-#: Share of the lists that a query scans, and the fewest it scans.
-PROBED, LEAST_PROBED = 0.25, 24
+#: Share of neighbours within the sample that the scanned lists have to hold.
+COVERED = 0.97
 PART_ROWS = 20_000
 BLOCK_COLUMNS = 16
 #: Width of the hypothesis test, in standard errors of the estimate.
@@ -67,6 +67,23 @@ def fit(sample: np.ndarray, rows: int, seed: int = 0) -> tuple[np.ndarray, np.nd
     return rotation, centres
 
 
+def lists_to_scan(points: np.ndarray, centres: np.ndarray, k: int,
+                  covered: float = COVERED, queries: int = 300) -> int:
+    """How many lists a query has to scan to meet ``covered`` of its neighbours.
+
+    Measured on the sample, whose neighbours lie farther apart than those among
+    all vectors, so the number rather errs to the safe side.
+    """
+    own = nearest(points, centres, 1)[:, 0]
+    needed = []
+    for query in points[:queries]:
+        gaps = ((points - query) ** 2).sum(1)
+        order = np.argsort(((centres - query) ** 2).sum(1))
+        near = np.argsort(gaps, kind="stable")[1:k + 1]
+        needed += np.argsort(order)[own[near]].tolist()
+    return int(np.quantile(needed, covered, method="higher")) + 1 if needed else 1
+
+
 def nearest(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
     """Numbers of the ``n`` centres nearest to each point, in blocks of rows."""
     found, half = [], (centres ** 2).sum(1) / 2
@@ -128,8 +145,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     width = max(lengths, key=lambda n: (lengths[n], n))
     rows = rows.where(F.size("vec") == width)
     drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vec").toArrow()
-    rotation, centres = fit(_matrix(drawn["vec"]), lengths[width])
-    probed = min(len(centres), max(LEAST_PROBED, int(len(centres) * PROBED)))
+    seen = _matrix(drawn["vec"])
+    rotation, centres = fit(seen, lengths[width])
+    probed = lists_to_scan(seen @ rotation, centres, k)
 
     def deal(n: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
