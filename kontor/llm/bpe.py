@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from .common import table
 
+#: File name of the vocabulary in the folder of tokenizers.
+VOCABULARY = "word_bpe_49k.json"
 #: Stands for the end of a word inside the automaton; no byte letter uses it.
 END = "\0"
 #: Encodings that a worker remembers before it starts anew.
@@ -202,6 +204,5 @@ def encoded(docs: DataFrame, vocabulary: str, digests: bool = False) -> DataFram
 def token_digests(spark: SparkSession, sf_dir: str,
                   vocabulary: str | None = None) -> DataFrame:
     """Token counts and digests of ids and decoded text, for all documents."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"],
-                                            "word_bpe_49k.json")
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return encoded(table(spark, sf_dir, "documents"), vocabulary, digests=True)

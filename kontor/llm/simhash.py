@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import stored, table
@@ -204,8 +204,9 @@ def print_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
                 return
             yield _group_links(keys, values.view(np.uint64), distance)
 
-    return (prints.select("print").mapInArrow(deal, "key long, print long")
-            .repartition("key").sortWithinPartitions("key")
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (prints.select("print").repartition(tasks, "print")
+            .mapInArrow(deal, "key long, print long").repartition("key").sortWithinPartitions("key")
             .mapInArrow(meet, "a long, b long"))
 
 
@@ -252,6 +253,22 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
         "component_id")
 
 
+def one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS,
+                  distance: int = MAX_DISTANCE) -> DataFrame:
+    """The document that names each near-duplicate group, with all its columns.
+
+    Rows that share a doc_id count as one document, of which one row stays.
+    """
+    groups = near_duplicates(docs, words, distance)
+    named = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+             .select(F.col("doc_id").alias("id")).distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
+    kept = rows.join(named, rows["id"].eqNullSafe(named["id"]), "left_semi")
+    order = Window.partitionBy("id").orderBy(F.xxhash64("row.text"))
+    return (kept.withColumn("turn", F.row_number().over(order)).where("turn = 1")
+            .select("row.*"))
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(table(spark, sf_dir, "documents"))
