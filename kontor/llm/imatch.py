@@ -108,8 +108,9 @@ def fingerprints(docs: DataFrame, known: bytes) -> DataFrame:
         F.coalesce("text", F.lit("")), known)).alias("fingerprint"))
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text): each text with that of the next doc_id.
+def with_next(docs: DataFrame, known: bytes) -> DataFrame:
+    """(doc_id, text, parts, next): each text and its fingerprint with those of
+    the next doc_id, ``next`` being a struct of text and parts.
 
     The last is followed by the first; rows without doc_id come last, rows that
     share one follow each other in a fixed order. Documents are cut into ranges
@@ -132,15 +133,18 @@ def with_next_text(docs: DataFrame) -> DataFrame:
              .join(F.broadcast(heads.withColumnsRenamed({"part": "p", "place": "head"})),
                    (F.col("part") == F.col("p")) & F.col("place").eqNullSafe(F.col("head")))
              .groupBy("part").agg(F.first("text").alias("head_text")))
-    order = Window.orderBy("part")
+    order = Window.orderBy("p")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = stored(first.select(F.col("part").alias("p"), F.coalesce(
-        F.lead("head_text").over(order), F.first("head_text").over(whole)).alias("then")),
-        "range_texts")
+    first = first.select(F.col("part").alias("p"), F.struct(
+        F.col("head_text").alias("text"),
+        fingerprint_parts(F.col("head_text"), known).alias("parts")).alias("head"))
+    first = stored(first.select("p", F.coalesce(
+        F.lead("head").over(order), F.first("head").over(whole)).alias("then")), "range_texts")
     inside = Window.partitionBy("part").orderBy("doc_id", F.xxhash64("text"))
-    led = rows.withColumn("led", F.lead("text").over(inside))
+    led = (rows.withColumn("parts", fingerprint_parts(F.col("text"), known))
+           .withColumn("led", F.lead(F.struct("text", "parts")).over(inside)))
     return (led.join(first, F.col("part") == F.col("p"), "left")
-            .select("doc_id", "text", F.coalesce("led", "then").alias("next_text")))
+            .select("doc_id", "text", "parts", F.coalesce("led", "then").alias("next")))
 
 
 def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -150,15 +154,15 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     known = lexicon(docs.where("text is not null"))
     length = F.char_length("text")
     half = F.floor(length / 2).cast("int")
-    rows = with_next_text(docs).select(
-        "doc_id", "text", "next_text", length.cast("long").alias("n_chars"),
+    rows = with_next(docs, known).select(
+        "doc_id", "parts", F.col("next.parts").alias("next_parts"),
+        length.cast("long").alias("n_chars"),
         F.concat(F.substring("text", F.lit(1), length - half),
-                 F.substring("next_text", F.lit(1), half)).alias("edited"))
-    parts = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                        *(fingerprint_parts(F.col(c), known).alias(f"{c}_parts")
-                          for c in ("text", "edited", "next_text")))
-    return parts.select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("text_parts")).alias("fingerprint"),
+                 F.substring("next.text", F.lit(1), half)).alias("edited"))
+    rows = rows.select("*", fingerprint_parts(F.col("edited"), known).alias("edited_parts"))
+    return rows.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("parts")).alias("fingerprint"),
         as_text(F.col("edited_parts")).alias("edited_fingerprint"),
-        likeness(F.col("text_parts"), F.col("edited_parts")).alias("near_edited"),
-        likeness(F.col("text_parts"), F.col("next_text_parts")).alias("near_next"))
+        likeness(F.col("parts"), F.col("edited_parts")).alias("near_edited"),
+        likeness(F.col("parts"), F.col("next_parts")).alias("near_next"))

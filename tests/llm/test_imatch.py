@@ -33,8 +33,9 @@ def test_edited_texts_and_likeness(spark, tmp_path):
 def test_odd_rows_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (None, "z"), (None, None)],
                                  "doc_id long, text string")
-    assert imatch.with_next_text(docs).where(F.col("next_text").isNull()).count() == 0
-    assert imatch.with_next_text(docs).count() == 5
     known = imatch.lexicon(docs.limit(0))
-    assert imatch.with_next_text(docs.limit(0)).count() == 0
+    paired = imatch.with_next(docs, known)
+    assert paired.where(F.col("next.text").isNull()).count() == 0
+    assert paired.count() == 5
+    assert imatch.with_next(docs.limit(0), known).count() == 0
     assert imatch.fingerprints(docs, known).count() == 5
