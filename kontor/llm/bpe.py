@@ -32,7 +32,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Stands for the end of a word inside the automaton; no byte letter uses it.
 END = "\0"
 #: Encodings that a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 #: White space between words, as a character class.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -75,7 +75,7 @@ class WordEncoder:
                 self.automaton.add_word(token, (token, len(token)))
         self.automaton.make_automaton()
         self.edge = functools.cache(self.edge)
-        self.compatible = functools.lru_cache(1 << 20)(self.compatible)
+        self.compatible = functools.lru_cache(1 << 18)(self.compatible)
         self.split = regex.compile(
             rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
         self.space = regex.compile(f"[{SPACE}]+")
