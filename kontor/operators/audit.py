@@ -111,9 +111,10 @@ def integrity_audit(spark: SparkSession, source, out: str | None = None) -> Data
     counted from what was written."""
     folder = out or work_dir(spark, "integrity_audit")
     path = os.path.join(folder, "violations")
-    (integrity_violations(spark, source)
-     .write.mode("errorifexists").partitionBy("table_name").parquet(path))
-    return (spark.read.parquet(path)
+    violations = integrity_violations(spark, source)
+    violations.write.mode("errorifexists").partitionBy("table_name").parquet(path)
+    # Tables without violations leave no file to take the schema from.
+    return (spark.read.schema(violations.schema).parquet(path)
             .groupBy("table_name", "rule", "column_name")
             .agg(F.count(F.lit(1)).alias("violations")))
 

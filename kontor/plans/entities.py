@@ -234,7 +234,8 @@ def image_replace_batch(spark: SparkSession, source, out: str | None = None) ->
         F.col("received_at").alias("updated_at"))
     renamed = (kept.join(images.select("id", "created_at", "updated_at"), "id")
                .select("id", "product_id", "image_url", "created_at", "updated_at"))
-    others = images.join(reqs.select("product_id").distinct(), "product_id", "left_anti")
+    # Images without a product are nobody's and stay as they are.
+    others = t.product_images.join(reqs.select("product_id").distinct(), "product_id", "left_anti")
     result = renamed.unionByName(added).unionByName(untouched.select(*renamed.columns))
     result_w = write_table(result, folder, "touched_product_images")
     write_table(others.select(*renamed.columns).unionByName(result_w), folder, "product_images")
@@ -249,7 +250,9 @@ def logo_upsert_batch(spark: SparkSession, source, out: str | None = None) -> Da
     folder = output_folder(spark, out, "logo_upsert")
     path = "/users/change_image"
     reqs = parse_body(requests_for(t.write_requests, path), path)
-    reqs = (reqs.select(as_long(F.col("b.companyId")).alias("company_id"), "request_id",
+    # A request without an image changes nothing.
+    reqs = (reqs.where(F.col("b.image").isNotNull())
+            .select(as_long(F.col("b.companyId")).alias("company_id"), "request_id",
                         "received_at",
                         F.concat(F.lit(LOGO_PREFIX), F.col("b.image")).alias("logo"))
             .join(t.company_data.select(F.col("id").alias("company_id")), "company_id", "left_semi"))

@@ -85,9 +85,10 @@ def snapshot_ingest(spark: SparkSession, source, out: str | None = None) -> Data
         checked = _checked(t.get(table), table)
         outcome = F.when(F.col("rule").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
         path = os.path.join(folder, table)
-        (checked.withColumn("table_name", F.lit(table)).withColumn("outcome", outcome)
-         .write.mode("errorifexists").partitionBy("outcome").parquet(path))
-        written = spark.read.parquet(path)
+        rows = checked.withColumn("table_name", F.lit(table)).withColumn("outcome", outcome)
+        rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+        # An empty table leaves no file to take the schema from.
+        written = spark.read.schema(rows.schema).parquet(path)
         parts.append(written.agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.count_if(F.col("outcome") == "kept").alias("rows_kept"),

@@ -134,7 +134,9 @@ def order_reprice_batch(spark: SparkSession, source, out: str | None = None,
     amount = (F.trim(F.col("e.quantity")).try_cast("decimal(38,10)")
               * F.trim(price).try_cast("decimal(38,10)"))
     base = entries.groupBy("order_id").agg(F.sum(amount).alias("base"))
-    gst = (F.col("base") * F.lit(gst_percent).cast("decimal(10,4)") / 100)
+    # An order without entries costs nothing.
+    base_or_zero = F.coalesce(F.col("base"), F.lit(0))
+    gst = (base_or_zero * F.lit(gst_percent).cast("decimal(10,4)") / 100)
     ids = t.products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
     new_lines = _valid_prefix(
         entries.select("order_id", "request_id", "received_at", "pos",
@@ -148,7 +150,7 @@ def order_reprice_batch(spark: SparkSession, source, out: str | None = None,
                        as_long(F.col("b.customer_id")).alias("new_customer_id"),
                        as_long(F.col("b.supplier_id")).alias("new_supplier_id"),
                        gst.try_cast("decimal(18,3)").alias("new_gst"),
-                       (F.col("base") + gst).try_cast("decimal(18,3)").alias("new_total"),
+                       (base_or_zero + gst).try_cast("decimal(18,3)").alias("new_total"),
                        F.coalesce("line_count", F.lit(0)).cast("int").alias("line_count"),
                        "request_id", F.col("received_at").alias("new_updated_at")))
     orders = t.trade_orders.join(updates, "id", "left")

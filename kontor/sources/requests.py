@@ -69,9 +69,17 @@ def path_id_of(path: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (not NULL, empty, cut off,
-    or another JSON value)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object (not NULL, empty, cut off,
+    another JSON value, single-quoted, or followed by anything).
+
+    The parser stops at the end of the first value, so the text is also parsed
+    as a member of an object: anything behind it hides the next member.
+    """
+    around = F.concat(F.lit('{"body":'), body, F.lit(',"end":1}'))
+    return F.coalesce(F.json_object_keys(body).isNotNull()
+                      & body.rlike(r'^\s*\{\s*["}]')
+                      & (F.json_object_keys(around) == F.array(F.lit("body"), F.lit("end"))),
+                      F.lit(False))
 
 
 def classify(requests: DataFrame) -> DataFrame:
