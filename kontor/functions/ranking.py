@@ -43,7 +43,9 @@ def ranked_partitions(df: DataFrame, order: Sequence[Column],
     # Range partitioning samples its input in a job of its own before the
     # shuffle reads it again; keeping the input for the two passes saves
     # computing it twice. It is released once the checkpoint is written.
-    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # A DataFrame that the caller keeps already is left as it is.
+    kept = df.storageLevel != StorageLevel.NONE
+    src = df if kept else df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Without an explicit count, adaptive execution may merge small
         # neighbouring ranges (order is kept); the checkpoint freezes the
@@ -54,7 +56,8 @@ def ranked_partitions(df: DataFrame, order: Sequence[Column],
                   .withColumn("_mid", F.monotonically_increasing_id()))
         return tagged.checkpoint(eager=True)
     finally:
-        src.unpersist()
+        if not kept:
+            src.unpersist()
 
 
 def with_position(df: DataFrame, order: Sequence[Column],
@@ -84,6 +87,17 @@ def with_position(df: DataFrame, order: Sequence[Column],
                     .cast("bigint").alias(name)))
 
 
+def numbered(rows: DataFrame, keys: DataFrame, order: Sequence[Column],
+             key: str = "id") -> DataFrame:
+    """``rows`` with their ``position`` in ``order``.
+
+    ``keys`` holds the unique ``key`` of every row and the columns of
+    ``order``; only these are sorted and checkpointed, and the positions meet
+    the wide rows in a join.
+    """
+    return rows.join(with_position(keys, order).select(key, "position"), key)
+
+
 def newest_first(created: str = "created_at", key: str = "id") -> list[Column]:
     """Order newest first, NULL times first, then key ascending."""
     return [F.col(created).desc_nulls_first(), F.col(key).asc_nulls_last()]

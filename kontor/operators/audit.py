@@ -23,11 +23,6 @@ from ..sources.tables import Tables, as_tables
 AUDIT_COLUMNS = ["table_name", "rule", "column_name", "violations"]
 
 
-# Repeated ids are broadcast to the rows of their table only up to this
-# many (8 bytes each); above it the table is joined with a shuffle.
-BROADCAST_KEYS = 1_000_000
-
-
 def _repeated_ids(t: Tables) -> DataFrame:
     """(table_name, id) of every id held by more than one row, for all keyed
     tables in one job; ids are aggregated per table (8 bytes per row are
@@ -40,13 +35,12 @@ def _repeated_ids(t: Tables) -> DataFrame:
     return _union_all(parts).checkpoint(eager=True)
 
 
-def _table_violations(t: Tables, table: str, repeated: DataFrame, n_repeated: int) -> DataFrame:
+def _table_violations(t: Tables, table: str, repeated: DataFrame) -> DataFrame:
     """Offending rows of one table for not_null, too_long and pk_duplicate.
 
     NULL and length checks flag rows in one pass and serialise only flagged
-    rows. Rows of repeated ids are found with a semi join that is skipped
-    when there are none, broadcast when their number is bounded, and
-    shuffled only beyond that.
+    rows. Rows of repeated ids are found with a semi join, whose kind adaptive
+    execution chooses by the real number of such ids.
     """
     df = t.get(table)
     key = key_column(table)
@@ -62,11 +56,9 @@ def _table_violations(t: Tables, table: str, repeated: DataFrame, n_repeated: in
     flagged = (df.withColumn("_broken", broken).where(F.size("_broken") > 0)
                .select(F.explode("_broken").alias("b"), row_json)
                .select(F.lit(table).alias("table_name"), "b.rule", "b.column_name", "row"))
-    if not key or n_repeated == 0:
+    if not key:
         return flagged
     ids = repeated.where(F.col("table_name") == table).select(key)
-    if n_repeated <= BROADCAST_KEYS:
-        ids = F.broadcast(ids)
     duplicates = (df.join(ids, key, "left_semi")
                   .select(F.lit(table).alias("table_name"), F.lit("pk_duplicate").alias("rule"),
                           F.lit(key).alias("column_name"), row_json))
@@ -97,9 +89,7 @@ def integrity_violations(spark: SparkSession, source) -> DataFrame:
     row as JSON text; rules are pk_duplicate, not_null, fk_orphan, too_long."""
     t = as_tables(spark, source)
     repeated = _repeated_ids(t)
-    # At most one row per table: a bounded summary for choosing the joins.
-    counts = {r.table_name: r["count"] for r in repeated.groupBy("table_name").count().collect()}
-    parts = [_table_violations(t, table, repeated, counts.get(table, 0)) for table in DUMP_TABLES]
+    parts = [_table_violations(t, table, repeated) for table in DUMP_TABLES]
     parts += [_dangling(t, table, column, parent)
               for (table, column), parent in FOREIGN_KEYS.items()]
     return _union_all(parts)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.fold import null_like, sorted_list
-from ..functions.ranking import newest_first, with_position
+from ..functions.ranking import newest_first, numbered, with_position
 from ..functions.search import id_text, whole_text_matches
 from ..sources.tables import Tables, as_tables
 
@@ -85,9 +85,11 @@ def invoice_list(spark: SparkSession, source,
                                  "due_date", "status", "created_at")
     rows = (invoices.join(typed, "invoice_id").join(products, "invoice_id", "left")
             .withColumnRenamed("invoice_id", "id"))
-    return with_position(rows.select("id", "receipt_no", "due_date", "status",
-                                     "created_at", "orders", "products"),
-                         newest_first())
+    hits = (t.invoices.select("id", "created_at")
+            .join(typed_links(t, order_type).select(F.col("invoice_id").alias("id")),
+                  "id", "left_semi"))
+    return numbered(rows.select("id", "receipt_no", "due_date", "status",
+                                "created_at", "orders", "products"), hits, newest_first())
 
 
 def invoice_total(spark: SparkSession, source,

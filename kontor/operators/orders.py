@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.fold import fill_missing_list, sorted_list
-from ..functions.ranking import newest_first, with_position
+from ..functions.ranking import newest_first, numbered
 from ..functions.search import id_text, joined_words_match
 from ..sources.tables import Tables, as_tables
 from .products import image_lists
@@ -30,10 +30,14 @@ def line_lists(t: Tables) -> DataFrame:
                                       "created_at", "updated_at")).alias("products")))
 
 
-def link_facts(t: Tables) -> DataFrame:
+def link_facts(t: Tables, only: DataFrame | None = None) -> DataFrame:
     """order_id -> invoice_exist, invoice_id (smallest non-NULL invoice id)
-    and invoice_link_id (smallest link row id)."""
-    return (t.order_in_invoices.where(F.col("order_id").isNotNull())
+    and invoice_link_id (smallest link row id), for all orders or those in
+    ``only`` (a DataFrame with an ``order_id`` column)."""
+    links = t.order_in_invoices.where(F.col("order_id").isNotNull())
+    if only is not None:
+        links = links.join(only.select("order_id"), "order_id", "left_semi")
+    return (links
             .groupBy("order_id")
             .agg(F.lit(True).alias("invoice_exist"),
                  F.min("invoice_id").alias("invoice_id"),
@@ -73,7 +77,8 @@ def order_list(spark: SparkSession, source) -> DataFrame:
     rows = rows.select("order_id", "order_status", "total_amount", "gst_amount",
                        "customer_id", "customer_name", "supplier_id", "supplier_name",
                        "created_at", "products")
-    return with_position(rows, newest_first("created_at", "order_id"))
+    return numbered(rows, orders.select("order_id", "created_at"),
+                    newest_first("created_at", "order_id"), "order_id")
 
 
 def _orders_by_party(t: Tables, party: str, columns: list[str]) -> DataFrame:
@@ -87,7 +92,8 @@ def _orders_by_party(t: Tables, party: str, columns: list[str]) -> DataFrame:
             .withColumn("invoice_exist", F.coalesce("invoice_exist", F.lit(False)))
             .join(line_lists(t), "order_id", "left"))
     rows = fill_missing_list(rows, "products", "null_element").select(*columns)
-    return with_position(rows, newest_first("created_at", "order_id"))
+    return numbered(rows, orders.select("order_id", "created_at"),
+                    newest_first("created_at", "order_id"), "order_id")
 
 
 def orders_by_customer(spark: SparkSession, source) -> DataFrame:
@@ -120,7 +126,7 @@ def _order_search(t: Tables, party: str, names: DataFrame, name_col: str,
                       "total_amount", "created_at"))
     named = orders.join(names, F.col(party) == F.col("_pid"), "left").drop("_pid")
     hits = named.where(joined_words_match([id_text("order_id"), F.col(name_col)], q))
-    facts = link_facts(t).drop("invoice_link_id")
+    facts = link_facts(t, only=hits).drop("invoice_link_id")
     return (hits.join(facts, "order_id", "left")
             .withColumn("invoice_exist", F.coalesce("invoice_exist", F.lit(False)))
             .select("order_id", party, name_col, "order_status", "total_amount",

@@ -37,23 +37,21 @@ COUNT_COLUMNS = ["total_orders", "total_paid_orders", "total_unpaid_orders"]
 # --------------------------------------------------------------------------
 
 def _party_orders(t: Tables, party: str) -> DataFrame:
-    """Distinct (order id, party id) pairs of orders that carry the party."""
+    """(order id, party id) of the orders that carry the party; ids are unique."""
     return (t.trade_orders.where(F.col(party).isNotNull())
-            .select(F.col("id").alias("order_id"), F.col(party).alias("party_id"))
-            .distinct())
+            .select(F.col("id").alias("order_id"), F.col(party).alias("party_id")))
 
 
 def customer_counts(t: Tables, only: DataFrame | None = None) -> DataFrame:
     """party_id, total_orders, total_paid_orders, total_unpaid_orders for
     every customer id that has orders (link pairs counted, see module doc).
 
-    ``only`` (a DataFrame with an ``id`` column of a bounded, small size)
-    restricts the work to those customers with a broadcast semi join.
+    ``only`` (a DataFrame with an ``id`` column) restricts the work to those
+    customers before anything is counted.
     """
     orders = _party_orders(t, "customer_id")
     if only is not None:
-        keep = F.broadcast(only.select(F.col("id").alias("party_id")))
-        orders = orders.join(keep, "party_id", "left_semi")
+        orders = orders.join(only.select(F.col("id").alias("party_id")), "party_id", "left_semi")
     n_orders = orders.groupBy("party_id").agg(F.count(F.lit(1)).alias("total_orders"))
     links = t.order_in_invoices.select("order_id", "invoice_id")
     inv = t.invoices.select(F.col("id").alias("invoice_id"), "status")
@@ -64,10 +62,14 @@ def customer_counts(t: Tables, only: DataFrame | None = None) -> DataFrame:
     return n_orders.join(pairs, "party_id", "left")
 
 
-def supplier_counts(t: Tables) -> DataFrame:
-    """party_id and the three counts for suppliers (one status per order)."""
+def supplier_counts(t: Tables, only: DataFrame | None = None) -> DataFrame:
+    """party_id and the three counts for suppliers (one status per order),
+    for all suppliers or those in ``only`` (a DataFrame with an ``id`` column)."""
     orders = _party_orders(t, "supplier_id")
     links = t.order_in_invoices.select("order_id", "invoice_id")
+    if only is not None:
+        orders = orders.join(only.select(F.col("id").alias("party_id")), "party_id", "left_semi")
+        links = links.join(orders.select("order_id"), "order_id", "left_semi")
     inv = t.invoices.select(F.col("id").alias("invoice_id"), "status")
     # One status per order: the binary-largest of its linked invoices.
     order_status = (links.join(inv, "invoice_id")
@@ -115,11 +117,11 @@ DEFAULT_SUPPLIER_QUERY = "holdings 30000_"
 def customer_search(spark: SparkSession, source,
                     q: str | None = DEFAULT_CUSTOMER_QUERY) -> DataFrame:
     """Customers whose name or id text contains any word of ``q``, with the
-    roll-up counts. The filter runs before the counts are joined."""
+    roll-up counts. Only orders of the customers found are counted."""
     t = as_tables(spark, source)
     hits = (t.customers.select("id", "name", "created_at")
             .where(any_word_matches([F.col("name"), id_text()], q)))
-    return _attach_counts(hits, customer_counts(t))
+    return _attach_counts(hits, customer_counts(t, only=hits))
 
 
 def supplier_search(spark: SparkSession, source,
@@ -129,7 +131,7 @@ def supplier_search(spark: SparkSession, source,
     t = as_tables(spark, source)
     hits = (t.suppliers.select("id", "name", "created_at")
             .where(any_word_matches([F.col("name"), id_text()], q)))
-    return _attach_counts(hits, supplier_counts(t))
+    return _attach_counts(hits, supplier_counts(t, only=hits))
 
 
 def customer_rollup_keyset(spark: SparkSession, source, limit: int = 20,
@@ -148,23 +150,19 @@ def customer_rollup_keyset(spark: SparkSession, source, limit: int = 20,
         customers = customers.where(
             after_cursor_newest_first("created_at", "id", cursor[0], cursor[1]))
     top = customers.orderBy(*newest_first()).limit(limit)
-    # The page holds at most ``limit`` ids, so it is safe to broadcast.
     return _attach_counts(top, customer_counts(t, only=top))
 
 
 def customer_rollup_approx(spark: SparkSession, source) -> DataFrame:
-    """The customer roll-up with an estimated distinct order count.
+    """The customer roll-up without positions, for very large tables.
 
-    The estimate is a HyperLogLog++ sketch (``approx_count_distinct`` with
-    1 % relative standard deviation) merged across partitions, so no shuffle
-    of order ids per customer is needed; link counts stay exact.
+    Order ids are unique, so a plain count gives the number of distinct
+    orders: exact, and cheaper than a sketch, which would hold kilobytes for
+    each customer where a count holds eight bytes.
     """
     t = as_tables(spark, source)
-    est = (t.trade_orders.where(F.col("customer_id").isNotNull())
-           .groupBy(F.col("customer_id").alias("party_id"))
-           .agg(F.approx_count_distinct("id", 0.01).alias("total_orders_est")))
-    exact = customer_counts(t).drop("total_orders")
-    counts = est.join(exact, "party_id", "left").withColumnRenamed("party_id", "id")
+    counts = customer_counts(t).withColumnsRenamed(
+        {"party_id": "id", "total_orders": "total_orders_est"})
     out = t.customers.select("id", "name").join(counts, "id", "left")
     for c in ["total_orders_est", "total_paid_orders", "total_unpaid_orders"]:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
@@ -248,9 +246,8 @@ def customer_page(spark: SparkSession, source, page_no: int = 1,
                   limit: int = 10) -> DataFrame:
     """One page of customers newest first, with the list total and page count."""
     t = as_tables(spark, source)
-    ranked = with_position(t.customers.select("id", "created_at"), newest_first())
-    return page_envelope(ranked, page_no, limit).select(
-        "id", "position", "total", "total_pages")
+    return page_envelope(t.customers.select("id", "created_at"), newest_first(),
+                         page_no, limit).select("id", "position", "total", "total_pages")
 
 
 # --------------------------------------------------------------------------

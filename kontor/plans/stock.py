@@ -32,7 +32,8 @@ def apply_guarded_moves(moves: DataFrame, stock: DataFrame,
     ``moves``: product_id, delta (bigint) and the columns named in ``order``
     (a total order of moves). ``stock``: id, quantity (the quantity before).
     Moves of unknown products are ignored. Returns id, quantity_before,
-    quantity_after, moves (number of moves applied or skipped by the guard).
+    quantity_after, moves (number of moves applied or skipped by the guard). A
+    quantity beyond the range of int fails the job rather than keep old stock.
     """
     known = moves.join(stock.select(F.col("id").alias("product_id"),
                                     F.col("quantity").alias("q0")), "product_id")
@@ -48,4 +49,4 @@ def apply_guarded_moves(moves: DataFrame, stock: DataFrame,
              .otherwise(F.col("q0").cast("bigint") + F.col("total")))
     return per_product.select(F.col("product_id").alias("id"),
                               F.col("q0").alias("quantity_before"),
-                              after.try_cast("int").alias("quantity_after"), "moves")
+                              after.cast("int").alias("quantity_after"), "moves")

@@ -96,11 +96,15 @@ def classify(requests: DataFrame) -> DataFrame:
 
 
 def requests_for(log: DataFrame, path: str, method: str | None = None) -> DataFrame:
-    """De-duplicated requests to ``path`` (and ``method``) whose body is a JSON object."""
-    reqs = first_copies(log).where(F.col("path") == path)
+    """De-duplicated requests to ``path`` (and ``method``) whose body is a JSON object.
+
+    Copies of a request share path and method, so both are filtered in the
+    scan, before bodies are shuffled.
+    """
+    reqs = log.where(F.col("path") == path)
     if method is not None:
         reqs = reqs.where(F.col("method") == method)
-    return reqs.where(is_json_object(F.col("body")))
+    return first_copies(reqs).where(is_json_object(F.col("body")))
 
 
 def deleted_ids(log: DataFrame, route: str) -> DataFrame:
@@ -166,6 +170,16 @@ def parse_body(requests: DataFrame, path: str) -> DataFrame:
     return requests.withColumn("b", F.from_json("body", BODY_SCHEMAS[path]))
 
 
+def json_text(field: str) -> Column:
+    """The body's ``field`` as JSON text: a text value in quotes, any other
+    value as sent."""
+    raw = F.col(f"b.{field}")
+    value = F.try_variant_get(F.try_parse_json("body"), f"$.{field}", "variant")
+    quoted = F.to_json(F.array(raw))
+    return F.when(F.schema_of_variant(value) == "STRING",
+                  F.substring(quoted, F.lit(2), F.length(quoted) - 2)).otherwise(raw)
+
+
 def has_field(name: str) -> Column:
     """True when the body has the key ``name`` (even with value null)."""
     return F.array_contains(F.json_object_keys("body"), name)
