@@ -108,10 +108,11 @@ def oldest_first(created: str = "created_at", key: str = "id") -> list[Column]:
     return [F.col(created).asc_nulls_last(), F.col(key).asc_nulls_last()]
 
 
-def with_running_sum(df: DataFrame, value: str, order: Sequence[Column],
-                     by: Sequence[str] = (), name: str = "running_sum") -> DataFrame:
-    """Add ``name`` = sum of ``value`` over the rows of the ``by`` group up to
-    and including this row, in ``order`` (which must end in a unique key).
+def with_running_sums(df: DataFrame, sums: dict[str, str], order: Sequence[Column],
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Add, for each (name, column) of ``sums``, the sum of ``column`` over the
+    rows of the ``by`` group up to and including this row, in ``order`` (which
+    must end in a unique key).
 
     Same plan as ``with_position``: a range-partitioned sort spreads a hot
     group over many partitions; sums run inside each (group, partition)
@@ -121,18 +122,26 @@ def with_running_sum(df: DataFrame, value: str, order: Sequence[Column],
     tagged = ranked_partitions(df, order, by)
     inner = (Window.partitionBy(*by, "_pid").orderBy("_mid")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    summed = tagged.withColumn("_local", F.sum(value).over(inner))
-    stats = tagged.groupBy(*by, "_pid").agg(F.sum(value).alias("_tot"))
+    summed = tagged.withColumns({f"_local_{n}": F.sum(c).over(inner) for n, c in sums.items()})
+    stats = tagged.groupBy(*by, "_pid").agg(
+        *(F.sum(c).alias(f"_total_{n}") for n, c in sums.items()))
     w = (Window.partitionBy(*by).orderBy("_pid")
          .rowsBetween(Window.unboundedPreceding, -1))
-    stats = stats.select(*by, "_pid", F.sum("_tot").over(w).alias("_off"))
+    stats = stats.select(*by, "_pid", *(F.sum(f"_total_{n}").over(w).alias(f"_off_{n}")
+                                        for n in sums))
     if not by:
         stats = F.broadcast(stats)
     t, s = summed.alias("t"), stats.alias("s")
     cond = F.col("t._pid") == F.col("s._pid")
     for b in by:
         cond = cond & F.col(f"t.{b}").eqNullSafe(F.col(f"s.{b}"))
-    zero = F.lit(0).cast(df.schema[value].dataType)
-    return (t.join(s, cond)
-            .select(*[F.col(f"t.{c}") for c in cols],
-                    (F.coalesce(F.col("s._off"), zero) + F.col("t._local")).alias(name)))
+    return t.join(s, cond).select(
+        *[F.col(f"t.{c}") for c in cols],
+        *((F.coalesce(F.col(f"s._off_{n}"), F.lit(0).cast(df.schema[c].dataType))
+           + F.col(f"t._local_{n}")).alias(n) for n, c in sums.items()))
+
+
+def with_running_sum(df: DataFrame, value: str, order: Sequence[Column],
+                     by: Sequence[str] = (), name: str = "running_sum") -> DataFrame:
+    """Add ``name``, the running sum of ``value``; see ``with_running_sums``."""
+    return with_running_sums(df, {name: value}, order, by)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..sources.requests import (as_decimal, as_long, deleted_ids, is_json_object,
                                 parse_body, requests_for, text_list)
 from ..functions.ranking import with_position
-from ..sources.tables import as_tables
+from ..sources.tables import Tables, as_tables
 from .common import (FIRST_ID, arrival_order, last_request_wins, new_keys,
                      output_folder, quarantine, write_table)
 
@@ -108,6 +108,17 @@ def entity_insert_batch(spark: SparkSession, source, out: str | None = None) ->
     return reduce(DataFrame.unionByName, report)
 
 
+def entity_updates(t: Tables, entity: str) -> DataFrame:
+    """Update requests of ``entity`` that count: id, request_id, received_at
+    and the sent columns."""
+    path = UPDATE_PATH[entity]
+    return (parse_body(requests_for(t.write_requests, path, "PUT"), path)
+            .withColumn("id", as_long(F.col("b.id")))
+            .join(t.get(TABLE_OF[entity]).select("id"), "id", "left_semi")
+            .where(_drop_reason(entity).isNull())
+            .select("id", "request_id", "received_at", *_typed_columns(entity)))
+
+
 def entity_update_batch(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Apply updateCustomer, updateSupplier and updateProducts requests as
     full-row overwrites by id; the last kept request per row wins and stamps
@@ -116,13 +127,8 @@ def entity_update_batch(spark: SparkSession, source, out: str | None = None) ->
     folder = output_folder(spark, out, "entity_update")
     report = []
     for entity in ("customer", "supplier", "product"):
-        path, table = UPDATE_PATH[entity], TABLE_OF[entity]
-        reqs = parse_body(requests_for(t.write_requests, path, "PUT"), path)
-        reqs = (reqs.withColumn("id", as_long(F.col("b.id")))
-                .join(t.get(table).select("id"), "id", "left_semi")
-                .where(_drop_reason(entity).isNull()))
-        upd = last_request_wins(
-            reqs.select("id", "request_id", "received_at", *_typed_columns(entity)), "id")
+        table = TABLE_OF[entity]
+        upd = last_request_wins(entity_updates(t, entity), "id")
         cur = t.get(table).alias("cur").join(upd.alias("u"), "id", "left")
         hit = F.col("u.request_id").isNotNull()
         cols = []
@@ -275,6 +281,35 @@ COMPANY_REQUIRED = ("company_name", "company_email", "reg_no", "company_address"
                     "company_tel_no", "company_fax_no", "bill_to_name", "bill_to_address")
 
 
+def company_insert_batch(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+    """Apply createCompanyData requests: one new company profile for each,
+    with ids in (received_at, request_id) order; requests without a required
+    field, with a GST rate that is no number or with a too long text are
+    quarantined."""
+    t = as_tables(spark, source)
+    folder = output_folder(spark, out, "company_insert")
+    path = "/users/createCompanyData"
+    reqs = parse_body(requests_for(t.write_requests, path, "POST"), path).withColumn(
+        "gst_amount", as_decimal(F.col("b.gst")).try_cast("decimal(18,3)"))
+    reason = F.when(F.col("b.gst").isNull(), F.lit("missing_gst")).when(
+        F.col("gst_amount").isNull(), F.lit("bad_gst"))
+    for c in COMPANY_REQUIRED:
+        reason = reason.when(F.col(f"b.{c}").isNull(), F.lit(f"missing_{c}"))
+    for c in COMPANY_PROFILE_COLUMNS:
+        if c != "terms":
+            reason = reason.when(F.char_length(f"b.{c}") > TEXT_LIMIT, F.lit(f"too_long_{c}"))
+    reqs = reqs.withColumn("reason", reason)
+    quarantine(reqs.where(F.col("reason").isNotNull()), folder, F.col("reason"))
+    rows = reqs.where(F.col("reason").isNull()).select(
+        "request_id", "received_at", "gst_amount",
+        *(F.col(f"b.{c}").alias(c) for c in COMPANY_PROFILE_COLUMNS),
+        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
+    rows = new_keys(rows, t.company_data, arrival_order())
+    columns = t.company_data.columns
+    written = write_table(rows.select("request_id", *columns), folder, "company_data_appended")
+    return written.select("request_id", *(c for c in columns if c != "updated_at"))
+
+
 def company_update_batch(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Apply updateCompanyDetail requests: every profile column overwritten
     from the request (absent fields become NULL), GST rate from ``gst``;

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.requests import (as_decimal, as_long, deleted_ids, parse_body,
+from ..sources.requests import (as_decimal, as_long, deleted_ids, deletions, parse_body,
                                 requests_for)
 from ..sources.tables import as_tables
 from .common import (arrival_order, last_request_wins, new_keys, output_folder,
@@ -201,11 +201,14 @@ def order_cancel_batch(spark: SparkSession, source, out: str | None = None) -> D
     return written.select("id", "order_status", "changed")
 
 
-def order_delete_batch(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+def order_delete_batch(spark: SparkSession, source, out: str | None = None,
+                       in_log_order: bool = False) -> DataFrame:
     """Apply deleteOrder requests: remove the orders, their lines and links,
     then every invoice no remaining link names -- unless a remaining link
     has a NULL invoice_id (SQL NOT IN) or no requested id was an order.
 
+    ``in_log_order``: invoices made after the last of these requests stay.
+
     The NOT IN is split into a scalar NULL check and an anti join, so no
     side of it has to be broadcast.
     """
@@ -224,8 +227,12 @@ def order_delete_batch(spark: SparkSession, source, out: str | None = None) -> D
     null_link = links_w.select(F.count_if(F.col("invoice_id").isNull()) > 0).scalar()
     still_linked = links_w.where(F.col("invoice_id").isNotNull()).select(
         F.col("invoice_id").alias("id"), F.lit(True).alias("_linked")).distinct()
-    invoices = (t.invoices.join(still_linked, "id", "left")
-                .where(F.col("_linked").isNotNull() | ~any_deleted | null_link)
+    stays = F.col("_linked").isNotNull() | ~any_deleted | null_link
+    if in_log_order:
+        last = deletions(t.write_requests, "/order/deleteOrder").select(
+            F.max("gone.received_at")).scalar()
+        stays |= F.coalesce(F.col("created_at") > last, F.lit(False))
+    invoices = (t.invoices.join(still_linked, "id", "left").where(stays)
                 .drop("_linked"))
     invoices_w = write_table(invoices, folder, "invoices")
     return row_counts([("trade_orders", t.trade_orders, orders_w),

@@ -3,9 +3,11 @@
 ``apply_requests`` applies one slice of the log to a snapshot: it runs the
 batch job of every route in dependency order (creates, then updates, then
 deletes) and assembles the next snapshot from what each job wrote -- a
-rewritten table replaces the table, appended rows are added to it. Within a
-slice, routes therefore apply in that fixed order rather than strictly
-request by request; slices follow each other in received order.
+rewritten table replaces the table, appended rows are added to it. Where the
+order of requests to different routes matters within a slice, the jobs heed
+when each was received: stock moves count from the last update of their
+product on, orders are unknown to invoices made after their deletion. Slices
+follow each other in received order.
 
 ``request_log_replay`` cuts the log into received-time windows and writes a
 complete snapshot per window plus a progress marker, so a stopped replay
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +33,16 @@ from .exports import latest_version, mark_complete
 from ..streaming.requests import read_log_stream
 
 # Batch jobs in the order they apply within one slice, with the routes they read.
+# Product updates come before stock moves, which then count from the update on.
 STEPS = [
+    ("company_insert", entities.company_insert_batch, ("/users/createCompanyData",)),
     ("entity_insert", entities.entity_insert_batch,
      ("/customer/createCustomer", "/supplier/createSupplier", "/products/createProduct")),
     ("order_create", orders.order_create_batch, ("/order/createOrder",)),
-    ("invoice_create", invoices.invoice_create_stock_batch, ("/invoice/createInvoice",)),
     ("entity_update", entities.entity_update_batch,
      ("/customer/updateCustomer", "/supplier/updateSupplier", "/products/updateProducts")),
+    ("invoice_create", partial(invoices.invoice_create_stock_batch, in_log_order=True),
+     ("/invoice/createInvoice",)),
     ("image_replace", entities.image_replace_batch, ("/products/updateProducts",)),
     ("logo_upsert", entities.logo_upsert_batch, ("/users/change_image",)),
     ("company_update", entities.company_update_batch, ("/users/updateCompanyDetail",)),
@@ -45,12 +50,15 @@ STEPS = [
     ("order_cancel", orders.order_cancel_batch, ("/order/cancelOrder",)),
     ("invoice_relink", invoices.invoice_relink_batch, ("/invoice/updateInvoices",)),
     ("invoice_status", invoices.invoice_status_batch, ("/invoice/updateInvoiceStatus",)),
-    ("product_soft_delete", entities.product_soft_delete_batch, ("deleteProducts",)),
-    ("invoice_delete", invoices.invoice_delete_batch, ("deleteInvoice",)),
-    ("order_delete", orders.order_delete_batch, ("deleteOrder",)),
-    ("customer_cascade", parties.customer_cascade_delete, ("deleteCustomer",)),
-    ("supplier_cascade", parties.supplier_cascade_delete, ("deleteSupplier",)),
+    ("product_soft_delete", entities.product_soft_delete_batch, ("/products/deleteProducts",)),
+    ("invoice_delete", invoices.invoice_delete_batch, ("/invoice/deleteInvoice",)),
+    ("order_delete", partial(orders.order_delete_batch, in_log_order=True),
+     ("/order/deleteOrder",)),
+    ("customer_cascade", parties.customer_cascade_delete, ("/customer/deleteCustomer",)),
+    ("supplier_cascade", parties.supplier_cascade_delete, ("/supplier/deleteSupplier",)),
 ]
+#: The routes that change tables; clients may send any other path as well.
+ROUTES = sorted({route for _, _, routes in STEPS for route in routes})
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -66,10 +74,6 @@ def _index(version: str | None) -> int | None:
     return int(os.path.basename(version.rstrip("/"))[2:].split("-")[0])
 
 
-def _route_hit(paths: set[str], keys: tuple[str, ...]) -> bool:
-    return any(p == k or p.endswith("/" + k) for p in paths for k in keys)
-
-
 def apply_requests(spark: SparkSession, t: Tables, log: DataFrame, folder: str,
                    paths: set[str] | None = None) -> dict[str, DataFrame]:
     """Apply the requests in ``log`` to the snapshot ``t``; job outputs go
@@ -78,7 +82,7 @@ def apply_requests(spark: SparkSession, t: Tables, log: DataFrame, folder: str,
     without requests be skipped."""
     frames = {name: t.get(name) for name in DUMP_TABLES}
     for name, job, keys in STEPS:
-        if paths is not None and not _route_hit(paths, keys):
+        if paths is not None and paths.isdisjoint(keys):
             continue
         step_folder = os.path.join(folder, name)
         current = t.with_frames({**frames, "write_requests": log})
@@ -112,9 +116,10 @@ def request_log_replay(spark: SparkSession, source, out: str | None = None,
     # Copies of a request share received_at, so they fall in the same window;
     # the jobs keep the first copy of each request themselves.
     log = t0.write_requests.withColumn("_w", F.window("received_at", window).start)
-    # One row per (window, path): a summary bounded by windows x routes.
+    # One row per (window, route): a summary bounded by windows x routes.
     plan = sorted({(r._w, r.p) for r in
-                   log.select("_w", route_path(F.col("path")).alias("p")).distinct().collect()})
+                   log.select("_w", route_path(F.col("path")).alias("p"))
+                   .where(F.col("p").isin(ROUTES)).distinct().collect()})
     windows = sorted({w for w, _ in plan})
     current = t0
     # Snapshots are named v=<window>-<attempt>; the newest complete one
@@ -164,7 +169,7 @@ def request_stream_apply(spark: SparkSession, log_folder: str, source,
                    if prev else spark.createDataFrame([], "request_id string"))
         fresh = batch.join(applied, "request_id", "left_anti").checkpoint(eager=True)
         present = {r.p for r in fresh.select(route_path(F.col("path")).alias("p"))
-                   .distinct().collect()}
+                   .where(F.col("p").isin(ROUTES)).distinct().collect()}
         frames = apply_requests(spark, base, fresh,
                                 os.path.join(out, "steps", f"batch={attempt}"), present)
         frames["applied"] = applied.unionByName(

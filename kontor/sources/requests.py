@@ -117,6 +117,16 @@ def deleted_ids(log: DataFrame, route: str) -> DataFrame:
             .distinct())
 
 
+def deletions(log: DataFrame, route: str) -> DataFrame:
+    """(id, gone) of the rows that ``route`` deletes: ``gone`` is the
+    (received_at, request_id) of the first request naming the id."""
+    pat = "^" + re.escape(route) + r"/[0-9]+$"
+    return (log.where((F.col("method") == "DELETE") & F.col("path").rlike(pat))
+            .groupBy(path_id_of(F.col("path")).alias("id"))
+            .agg(F.min(F.struct("received_at", "request_id")).alias("gone"))
+            .where(F.col("id").isNotNull()))
+
+
 # --------------------------------------------------------------------------
 # Body schemas (every scalar as text; lists and objects kept as structure)
 # --------------------------------------------------------------------------
@@ -125,6 +135,13 @@ def _s(*names: str) -> list[StructField]:
     return [StructField(n, StringType(), True) for n in names]
 
 
+COMPANY_FIELDS = (
+    "company_name", "company_email", "reg_no", "company_address", "company_tel_no",
+    "company_fax_no", "company_website", "terms", "gst", "account_name", "bank_name",
+    "bank_account", "paynow_uen", "bill_to_name", "bill_to_address", "bill_to_city",
+    "bill_to_country", "ship_to_name", "ship_to_address", "ship_to_city", "ship_to_country")
+
+
 BODY_SCHEMAS: dict[str, StructType] = {
     "/order/createOrder": StructType(
         [StructField("selectedProducts", ArrayType(StructType(_s("product_id", "quantity"))), True)]
@@ -156,12 +173,8 @@ BODY_SCHEMAS: dict[str, StructType] = {
         _s("id", "name", "code", "quantity", "cost_price", "sell_price", "image",
            "oldImages")),
     "/users/change_image": StructType(_s("companyId", "image")),
-    "/users/updateCompanyDetail": StructType(_s(
-        "companyId", "company_name", "company_email", "reg_no", "company_address",
-        "company_tel_no", "company_fax_no", "company_website", "terms", "gst",
-        "account_name", "bank_name", "bank_account", "paynow_uen", "bill_to_name",
-        "bill_to_address", "bill_to_city", "bill_to_country", "ship_to_name",
-        "ship_to_address", "ship_to_city", "ship_to_country")),
+    "/users/createCompanyData": StructType(_s(*COMPANY_FIELDS)),
+    "/users/updateCompanyDetail": StructType(_s("companyId", *COMPANY_FIELDS)),
 }
 
 
