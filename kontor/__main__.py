@@ -21,8 +21,8 @@ import sys
 import time
 import uuid
 
-from .operators import audit, invoices, orders, overview, parties, products
-from .plans import entities, exports, ingest, replay
+from .operators import audit, invoices, orders, overview, parties, products, reports
+from .plans import entities, exports, history, ingest, replay
 from .plans import invoices as invoice_jobs
 from .plans import orders as order_jobs
 from .plans import parties as party_jobs
@@ -48,6 +48,8 @@ JOBS = {
         overview.company_logo_first, overview.product_code_lookup, overview.table_scan_by_id,
         audit.integrity_audit, audit.receipt_no_collisions, audit.invoice_link_anomalies,
         audit.order_party_consistency, audit.order_total_check, audit.request_lateness_report,
+        reports.party_invoice_exposure, reports.monthly_gst_report, reports.reorder_report,
+        reports.duplicate_entities, reports.order_line_facts, history.product_stock_history,
         ingest.request_log_ingest, ingest.snapshot_ingest,
         order_jobs.order_create_batch, order_jobs.order_reprice_batch,
         order_jobs.order_cancel_batch, order_jobs.order_delete_batch,
@@ -58,7 +60,7 @@ JOBS = {
         party_jobs.cascade_impact_report,
         entities.product_soft_delete_batch, entities.entity_insert_batch,
         entities.entity_update_batch, entities.image_replace_batch, entities.logo_upsert_batch,
-        entities.company_update_batch, entities.surrogate_key_assignment,
+        entities.company_insert_batch, entities.company_update_batch, entities.surrogate_key_assignment,
         exports.order_documents_export, exports.invoice_documents_export,
         exports.statements_export, exports.read_model_refresh, replay.request_log_replay)
 }

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ranking import with_position
+from ..functions.ranking import numbered
 from ..sources.tables import as_tables
 
 
@@ -67,17 +67,16 @@ def product_code_lookup(spark: SparkSession, source,
                         code: str = DEFAULT_PRODUCT_CODE) -> DataFrame:
     """Products whose code equals ``code`` exactly: the generic lookup on
     products.code."""
-    return generic_lookup(spark, source, "products", "code", code).select(
-        "id", "name", "code", "quantity", "status")
+    return generic_lookup(spark, source, "products", "code", code)
 
 
-def table_scan_by_id(spark: SparkSession, source, table: str = "customers",
-                     columns: tuple[str, ...] = ("id", "name", "created_at")) -> DataFrame:
+def table_scan_by_id(spark: SparkSession, source, table: str = "customers") -> DataFrame:
     """A whole table in id order with a 1-based ``position``, as a stable full
     export; the ranking is range-partitioned, never a single task."""
     t = as_tables(spark, source)
-    rows = t.get(table).select(*columns)
-    return with_position(rows, [F.col("id").asc_nulls_last()])
+    rows = t.get(table)
+    return numbered(rows, rows.select("id"), [F.col("id").asc_nulls_last()]).select(
+        *rows.columns, "position")
 
 
 DASHBOARD_COUNTS_SQL = """
@@ -107,9 +106,9 @@ ORDER BY company_id ASC NULLS LAST, image ASC LIMIT 1
 """
 
 PRODUCT_CODE_LOOKUP_SQL = f"""
-SELECT id, name, code, quantity, status FROM products WHERE code = '{DEFAULT_PRODUCT_CODE}'
+SELECT * FROM products WHERE code = '{DEFAULT_PRODUCT_CODE}'
 """
 
 TABLE_SCAN_BY_ID_SQL = """
-SELECT id, name, created_at, row_number() OVER (ORDER BY id) AS position FROM customers
+SELECT *, row_number() OVER (ORDER BY id) AS position FROM customers
 """
