@@ -14,6 +14,8 @@ corpus has; the terms within the band are a bitmap of that size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,10 +58,17 @@ def lexicon(texts: DataFrame, band: tuple[float, float] = BAND) -> bytes:
     return bytes(bits)
 
 
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def fingerprint_parts(text: Column, known: bytes) -> Column:
     """One hash for each random subset of the lexicon, 0 for an empty one.
 
-    The last part stands for all terms, within the band or not.
+    The last part stands for all terms, within the band or not. A subset of a
+    sparse rate lies within that of the rate before, so each one is picked from
+    the few terms that the last one left.
     """
     within = F.lit(bytearray(known))
     one = F.lit(bytearray(b"\1"))
@@ -68,20 +77,24 @@ def fingerprint_parts(text: Column, known: bytes) -> Column:
         return F.when(F.size(subset) > 0, F.xxhash64(subset).bitwiseAND(0x7FFFFFFF)
                       .bitwiseOR(1)).otherwise(0).cast("int")
 
-    def in_subset(i: int, rate: int):
+    def picked(subset: Column, i: Column, rate: int) -> Column:
         # Bits that the term's place in the lexicon leaves over.
-        return lambda t: F.shiftrightunsigned(t, 20 + 3 * i).bitwiseAND(rate - 1) == 0
-
-    every = F.array_sort(terms(text))
-    # An array of one element binds the sorted terms for all subsets.
-    return F.transform(F.array(F.struct(
-        every.alias("all"),
-        F.filter(every, lambda t: F.substring(
+        bits = F.lit(20) + 3 * i
+        return F.filter(subset, lambda t: F.call_function(
+            "shiftrightunsigned", t, bits).bitwiseAND(rate - 1) == 0)
+
+    def from_rate(k: int, before: Column) -> Column:
+        subsets = F.transform(before, lambda subset, i: picked(subset, i, RATES[k]))
+        return named(subsets, lambda found: F.concat(
+            F.transform(found, hashed),
+            *([from_rate(k + 1, found)] if k + 1 < len(RATES) else [])))
+
+    def in_band(every: Column) -> Column:
+        return F.filter(every, lambda t: F.substring(
             within, t.bitwiseAND(TERMS - 1).cast("int") + 1, F.lit(1)) == one)
-        .alias("band"))), lambda s: F.array(
-            *(hashed(F.filter(s["band"], in_subset(i, rate)))
-              for rate in RATES for i in range(SUBSETS)),
-            hashed(s["all"])))[0]
+
+    return named(F.array_sort(terms(text)), lambda every: F.concat(
+        from_rate(0, F.array_repeat(in_band(every), SUBSETS)), F.array(hashed(every))))
 
 
 def likeness(a: Column, b: Column) -> Column:
