@@ -99,16 +99,18 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _all_stretches(docs: DataFrame) -> DataFrame:
-    """Stretches of all documents: (gram, whole, doc, first, last, anchor)."""
+    """Stretches of all documents: (gram, whole, doc, version, first, last, anchor)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, held = [], 0
-            for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
+            for doc, version, text in zip(batch["doc"].to_pylist(),
+                                          batch["version"].to_pylist(), batch["text"]):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 for start in range(0, len(data) - LENGTH + 1, BLOCK):
                     first, last, anchor, gram, whole = stretches(
                         data[start:start + BLOCK + LENGTH - 1])
-                    rows.append((gram, whole, np.full(len(first), doc), first + start,
+                    rows.append((gram, whole, np.full(len(first), doc),
+                                 np.full(len(first), version), first + start,
                                  last + start, anchor + start))
                     held += len(first)
                     if held > 100_000:
@@ -117,9 +119,9 @@ def _all_stretches(docs: DataFrame) -> DataFrame:
             if rows:
                 yield _batch(rows, names)
 
-    names = ["gram", "whole", "doc", "first", "last", "anchor"]
-    return docs.mapInArrow(run, "gram long, whole long, doc long, first long, "
-                                "last long, anchor long")
+    names = ["gram", "whole", "doc", "version", "first", "last", "anchor"]
+    return docs.mapInArrow(run, "gram long, whole long, doc long, version long, "
+                                "first long, last long, anchor long")
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -130,22 +132,27 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tell repeated stretches from those that need a closer look.
 
-    Rows come sorted by (gram, whole, doc, first), so the first of equal
-    stretches is the earliest. One row is carried from batch to batch: the last
-    that was the first of its kind, for which the next batch may hold a partner.
+    Rows come sorted by (gram, whole, doc, version, first), so the first of equal
+    stretches is the earliest. A document that the table holds several times
+    brings the same row again, which says nothing new. One row is carried from
+    batch to batch: the last that was the first of its kind, for which the next
+    batch may hold a partner.
     """
-    names = ["gram", "doc", "first", "last", "anchor", "repeated"]
+    names = ["gram", "doc", "version", "first", "last", "anchor", "repeated"]
     carried, linked, before = None, False, None
     for batch in batches:
         rows = np.stack([batch[c].to_numpy() for c in
-                         ("gram", "whole", "doc", "first", "last", "anchor")])
+                         ("gram", "whole", "doc", "version", "first", "last", "anchor")])
+        if not rows.shape[1]:
+            continue
+        shifted = np.concatenate([rows[:, :1] + 1 if before is None else before,
+                                  rows[:, :-1]], axis=1)
+        before = rows[:, -1:]
+        new = (rows != shifted).any(axis=0)
+        same = (rows[:2] == shifted[:2]).all(axis=0)[new]
+        rows = rows[:, new]
         if not rows.shape[1]:
             continue
-        kind = rows[:2]
-        shifted = np.concatenate([kind[:, :1] + 1 if before is None else before,
-                                  kind[:, :-1]], axis=1)
-        same = (kind == shifted).all(axis=0)
-        before = kind[:, -1:]
         fresh = rows[:, ~same]
         if carried is not None:
             fresh = np.concatenate([carried, fresh], axis=1)
@@ -156,10 +163,10 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.concatenate([done, again], axis=1)
         flag = np.arange(out.shape[1]) >= done.shape[1]
         yield pa.RecordBatch.from_arrays(
-            [*map(pa.array, out[[0, 2, 3, 4, 5]]), pa.array(flag)], names)
+            [*map(pa.array, out[[0, 2, 3, 4, 5, 6]]), pa.array(flag)], names)
     if linked:
         yield pa.RecordBatch.from_arrays(
-            [*map(pa.array, carried[[0, 2, 3, 4, 5]]), pa.array([False])], names)
+            [*map(pa.array, carried[[0, 2, 3, 4, 5, 6]]), pa.array([False])], names)
 
 
 class Suffixes:
@@ -270,13 +277,21 @@ def repeated_strings(gram: np.ndarray, doc: np.ndarray, first: np.ndarray,
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply ``repeated_strings`` to batches sorted by anchor hash."""
+    """Apply ``repeated_strings`` to batches sorted by (gram, doc, version, first)."""
     held: list[pa.RecordBatch] = []
 
     def found(rows: pa.Table) -> pa.RecordBatch:
-        columns = [rows[c].to_numpy() for c in ("gram", "doc", "first", "last", "anchor")]
-        spans = repeated_strings(*columns, rows["bytes"].to_pylist())
-        return pa.RecordBatch.from_arrays([*map(pa.array, spans)], ["doc", "start", "end"])
+        places = np.stack([rows[c].to_numpy() for c in ("gram", "doc", "version", "first")])
+        # The same document again: once is enough.
+        rows = rows.filter(pa.array(np.append(
+            True, (places[:, 1:] != places[:, :-1]).any(axis=0))))
+        gram, doc, version, first, last, anchor = (rows[c].to_numpy() for c in (
+            "gram", "doc", "version", "first", "last", "anchor"))
+        texts, number = np.unique(np.stack([doc, version]), axis=1, return_inverse=True)
+        number, start, end = repeated_strings(gram, number.reshape(-1), first, last, anchor,
+                                              rows["bytes"].to_pylist())
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, (*texts[:, number], start, end))], ["doc", "version", "start", "end"])
 
     for batch in batches:
         if len(batch):
@@ -298,33 +313,36 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, items in zip(batch["text"], batch["items"]):
             data, rows = text.as_py().encode(), items.values.flatten()
             first, last = rows[1].to_pylist(), rows[2].to_pylist()
-            doc = pa.array(np.full(len(first), batch["doc"][0].as_py()))
+            doc, version = (pa.array(np.full(len(first), batch[c][0].as_py()))
+                            for c in ("doc", "version"))
             yield pa.RecordBatch.from_arrays(
-                [rows[0], doc, *rows[1:4],
+                [rows[0], doc, version, *rows[1:4],
                  pa.array([data[a:b + LENGTH] for a, b in zip(first, last)], pa.binary())],
-                ["gram", "doc", "first", "last", "anchor", "bytes"])
+                ["gram", "doc", "version", "first", "last", "anchor", "bytes"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Repeated bytes of each document: (doc, spans), spans as [start, end).
+    """Repeated bytes of each document: (doc, version, spans), spans as [start, end).
 
-    ``docs`` holds (doc, text). Spans may overlap; documents without any are
+    ``docs`` holds (doc, version, text); doc and version together tell texts
+    apart and put them in order. Spans may overlap; documents without any are
     left out.
     """
+    key = ["doc", "version"]
     met = stored(_all_stretches(docs).repartition("gram")
-                 .sortWithinPartitions("gram", "whole", "doc", "first")
-                 .mapInArrow(_meet, "gram long, doc long, first long, last long, "
+                 .sortWithinPartitions("gram", "whole", *key, "first")
+                 .mapInArrow(_meet, "gram long, doc long, version long, first long, last long, "
                                     "anchor long, repeated boolean"), "stretches")
-    asked = (met.where("not repeated").groupBy("doc").agg(
+    asked = (met.where("not repeated").groupBy(key).agg(
         F.collect_list(F.struct("gram", "first", "last", "anchor")).alias("items")))
-    texts = (docs.join(asked, "doc").select("doc", "text", "items")
-             .mapInArrow(_one_by_one(_cut_out), "gram long, doc long, first long, "
+    texts = (docs.join(asked, key).select(*key, "text", "items")
+             .mapInArrow(_one_by_one(_cut_out), "gram long, doc long, version long, first long, "
                                                 "last long, anchor long, bytes binary"))
-    edges = (texts.repartition("gram").sortWithinPartitions("gram")
-             .mapInArrow(_compare, "doc long, start long, end long"))
-    whole = met.where("repeated").select("doc", F.col("first").alias("start"),
+    edges = (texts.repartition("gram").sortWithinPartitions("gram", *key, "first")
+             .mapInArrow(_compare, "doc long, version long, start long, end long"))
+    whole = met.where("repeated").select(*key, F.col("first").alias("start"),
                                          (F.col("last") + LENGTH).alias("end"))
-    return stored(edges.union(whole).groupBy("doc").agg(
+    return stored(edges.union(whole).groupBy(key).agg(
         F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
 
 
@@ -347,11 +365,13 @@ def _keep(data: bytes, spans) -> tuple[bytes, int]:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    """(row, doc, text, spans): each document, whole, with its repeated spans."""
+    """(row, text, spans): each document, whole, with its repeated spans."""
     rows = docs.select(F.struct("*").alias("row"),
                        F.coalesce(F.col("doc_id").cast("long"),
-                                  F.lit((1 << 63) - 1)).alias("doc"), "text")
-    return rows.join(repeated_spans(rows.select("doc", "text")), "doc", "left")
+                                  F.lit((1 << 63) - 1)).alias("doc"),
+                       F.xxhash64("text").alias("version"), "text")
+    return (rows.join(repeated_spans(rows.select("doc", "version", "text")),
+                      ["doc", "version"], "left").select("row", "text", "spans"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -359,9 +379,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes if a 100-byte string that covers it also starts earlier, in a
     document with a smaller doc_id or before it in the same one. Texts shorter
-    than that stay, null included. Rows that share a doc_id count as the same
-    place and don't repeat each other; rows without one come last. Where a
-    removal cuts through a character, its other bytes are dropped too.
+    than that stay, null included. Texts that share a doc_id follow each other
+    in the order of their hashes; rows equal in doc_id and text are the same
+    document and don't repeat each other. Rows without doc_id come last. Where
+    a removal cuts through a character, its other bytes are dropped too.
     All columns and rows stay.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -372,7 +393,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())],
                                              ["row", "kept"])
 
-    kept = _with_spans(docs).select("row", "text", "spans")
+    kept = _with_spans(docs)
     row = kept.schema["row"].dataType.simpleString()
     return (kept.mapInArrow(run, f"row {row}, kept string")
             .select(*(F.col("kept").alias(c) if c == "text" else F.col(f"row.`{c}`")

@@ -49,6 +49,23 @@ def test_hash_collisions_are_found_out(monkeypatch, spark):
     assert list(zip(doc, start, end)) == [(2, 0, 100)]
 
 
+def test_rows_that_share_an_id(spark):
+    rng = random.Random(4)
+    one, two, own = (" ".join(rng.choices(["red", "green", "blue", "grey"], k=80))
+                     for _ in range(3))
+    rows = [(5, one), (5, one), (5, own + one + "."), (None, two), (None, two),
+            (None, "x" + two), (7, own[:150]), (5, None), (5, "")]
+    cut = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = [(r.doc_id, r.text) for r in cut.collect()]
+    order = spark.createDataFrame(rows, "doc_id long, text string").distinct().selectExpr(
+        "*", "xxhash64(text) as version").collect()
+    order.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.version))
+    expected = cut_by_sets([(i, r.text) for i, r in enumerate(order)])
+    kept = {(r.doc_id, r.text): expected[i].decode() for i, r in enumerate(order)}
+    assert sorted(found, key=str) == sorted(
+        ((i, None if t is None else kept[i, t]) for i, t in rows), key=str)
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.without_repeats(docs).count() == 0
