@@ -105,6 +105,10 @@ def invoice_documents_export(spark: SparkSession, source, out: str | None = None
     return frozen.select("invoice_id", "doc")
 
 
+#: Statement rows of one party in a file, about.
+STATEMENTS_PER_FILE = 100_000
+
+
 def statements_export(spark: SparkSession, source, out: str | None = None,
                       status: str = inv_ops.DEFAULT_STATEMENT_STATUS,
                       date_from=inv_ops.DEFAULT_STATEMENT_FROM,
@@ -123,7 +127,9 @@ def statements_export(spark: SparkSession, source, out: str | None = None,
         F.count(F.lit(1)).alias("invoice_count"),
         F.sum(F.size("orders")).cast("bigint").alias("order_count"))
     frozen = _frozen(rows.join(per_party, ["party_type", "party_id"]))
-    (frozen.write.mode("errorifexists").partitionBy("party_type", "party_id")
+    # One file for a party, more for one with very many invoices.
+    part = F.pmod(F.xxhash64("invoice_id"), F.ceil(F.col("invoice_count") / STATEMENTS_PER_FILE))
+    (frozen.repartition("party_type", "party_id", part).write.mode("errorifexists").partitionBy("party_type", "party_id")
      .options(**JSON_OPTIONS).json(new_version(target)))
     return frozen.select("party_type", "party_id", "invoice_id", "invoice_count", "order_count")
 
