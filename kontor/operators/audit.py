@@ -4,7 +4,7 @@ The database declared keys, NOT NULL columns, lengths and foreign keys, but
 the dump was taken table by table, so rows can break them. These reports
 find the breaks: per-table checks are single-pass aggregates (``count_if``
 per rule), key duplicates one aggregate per table, and dangling foreign keys
-one anti join per declared key.
+one anti join of bare keys per declared key.
 """
 
 from __future__ import annotations
@@ -73,12 +73,28 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return parts[0]
 
 
-def _dangling(t: Tables, table: str, column: str, parent: str) -> DataFrame:
-    """Rows whose non-NULL ``column`` matches no ``parent`` id."""
+def _dangling_keys(t: Tables) -> DataFrame:
+    """(table_name, column_name, key) of every non-NULL foreign key value that
+    matches no parent id. Only keys are shuffled; the result is written once,
+    so that the planner knows how few there are when it fetches their rows."""
+    parts = []
+    for (table, column), parent in FOREIGN_KEYS.items():
+        keys = t.get(table).select(F.col(column).alias("key")).where("key IS NOT NULL").distinct()
+        parts.append(keys.join(t.get(parent).select(F.col("id").alias("key")), "key", "left_anti")
+                     .select(F.lit(table).alias("table_name"),
+                             F.lit(column).alias("column_name"), "key"))
+    found = _union_all(parts)
+    path = os.path.join(work_dir(t.spark, "dangling_keys"), "keys")
+    found.write.parquet(path)
+    return t.spark.read.schema(found.schema).parquet(path)
+
+
+def _dangling(t: Tables, table: str, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``column`` holds one of the dangling ``keys``."""
     df = t.get(table)
-    ids = t.get(parent).select(F.col("id").alias("_ref")).distinct()
-    return (df.where(F.col(column).isNotNull())
-            .join(ids, F.col(column) == F.col("_ref"), "left_anti")
+    gone = keys.where((F.col("table_name") == table) & (F.col("column_name") == column))
+    return (df.join(gone.select(F.col("key").alias("_ref")), F.col(column) == F.col("_ref"),
+                    "left_semi")
             .select(F.lit(table).alias("table_name"), F.lit("fk_orphan").alias("rule"),
                     F.lit(column).alias("column_name"),
                     F.to_json(F.struct(*df.columns)).alias("row")))
@@ -90,8 +106,8 @@ def integrity_violations(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     repeated = _repeated_ids(t)
     parts = [_table_violations(t, table, repeated) for table in DUMP_TABLES]
-    parts += [_dangling(t, table, column, parent)
-              for (table, column), parent in FOREIGN_KEYS.items()]
+    keys = _dangling_keys(t)
+    parts += [_dangling(t, table, column, keys) for table, column in FOREIGN_KEYS]
     return _union_all(parts)
 
 
