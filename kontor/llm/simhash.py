@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import stored, table
@@ -153,17 +153,22 @@ def links_within(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(a or [none]), np.concatenate(b or [none])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint as a long) of every text; null counts as empty."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, *more: str) -> DataFrame:
+    """(doc_id, fingerprint as a long) of every text; null counts as empty.
+
+    Columns named in ``more`` stand between the two.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), *more, "text")
+    kept = ["doc_id", *more]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py() or "", words)
                               for t in batch["text"]], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "print"])
+                [*(batch[c] for c in kept), pa.array(found.view(np.int64))], [*kept, "print"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "doc_id long, print long"))
+    return docs.mapInArrow(run, docs.select(kept).schema.add("print", "long"))
 
 
 def print_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -229,6 +234,14 @@ def _group_links(keys: np.ndarray, prints: np.ndarray, distance: int) -> pa.Reco
         ["a", "b"])
 
 
+def with_roots(distinct: DataFrame, distance: int) -> DataFrame:
+    """``distinct`` fingerprints (``print``) with the ``root`` that their group shares."""
+    groups = components(print_links(distinct, distance)).withColumnsRenamed(
+        {"vertex": "print", "component": "root"})
+    return (distinct.join(groups, "print", "left")
+            .withColumn("root", F.coalesce("root", "print")))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
                     distance: int = MAX_DISTANCE) -> DataFrame:
     """The group of every document: (doc_id, fingerprint, component_id).
@@ -241,10 +254,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
     """
     own = stored(fingerprints(docs, words), "fingerprints")
     distinct = own.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    groups = components(print_links(distinct, distance)).withColumnsRenamed(
-        {"vertex": "print", "component": "root"})
-    named = (distinct.join(groups, "print", "left")
-             .withColumn("root", F.coalesce("root", "print")))
+    named = with_roots(distinct, distance)
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_print = stored(named.join(names, "root").select("print", "component_id"),
                       "print_groups")
@@ -255,18 +265,26 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS,
 
 def one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS,
                   distance: int = MAX_DISTANCE) -> DataFrame:
-    """The document that names each near-duplicate group, with all its columns.
+    """One document of each near-duplicate group, with all its columns.
 
-    Rows that share a doc_id count as one document, of which one row stays.
+    The smallest doc_id stays, a missing one only if the group has no other;
+    among rows that share it, a digest of the text decides. Ids need not be
+    unique: rows that share one, or have none, stay if their groups differ.
     """
-    groups = near_duplicates(docs, words, distance)
-    named = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.col("doc_id").alias("id")).distinct())
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    kept = rows.join(named, rows["id"].eqNullSafe(named["id"]), "left_semi")
-    order = Window.partitionBy("id").orderBy(F.xxhash64("row.text"))
-    return (kept.withColumn("turn", F.row_number().over(order)).where("turn = 1")
-            .select("row.*"))
+    doc_id = F.col("doc_id").cast("long")
+    key = F.sha2(F.concat_ws(" ", F.coalesce(doc_id.cast("string"), F.lit("none")),
+                             F.coalesce("text", F.lit(""))), 256)
+    own = stored(fingerprints(docs.select("doc_id", "text", key.alias("key")), words, "key"),
+                 "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    distinct = own.groupBy("print").agg(F.min(place).alias("first"))
+    kept = (with_roots(distinct, distance).groupBy("root").agg(F.min("first").alias("first"))
+            .select("first.key"))
+    # Rows of equal id and text become one before they move, however many there are.
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    rest = F.to_json(F.col("row").dropFields("text"))
+    single = rows.groupBy("key").agg(F.min_by("row", rest).alias("row"))
+    return single.join(kept, "key", "left_semi").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -72,3 +72,16 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
 def test_an_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).count() == 0
+
+
+def test_every_group_keeps_one_document_whatever_its_ids(spark):
+    rng = random.Random(5)
+    a, b, c, d, e = (" ".join(rng.choices(["w%d" % i for i in range(500)], k=200))
+                     for _ in range(5))
+    rows = [(None, a, "x"), (None, b, "x"), (None, b, "x"), (7, c, "x"), (7, d, "x"),
+            (3, d, "x"), (None, d, "x"), (9, e, "y"), (9, e, "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in simhash.one_per_group(docs).collect()]
+    assert len(kept) == 6
+    assert set(kept) == {(None, a, "x"), (None, b, "x"), (7, c, "x"), (3, d, "x"),
+                         (9, e, "x"), (None, None, "x")}
