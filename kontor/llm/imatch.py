@@ -7,9 +7,12 @@ fingerprint survives edits that miss a subset. Subsets come in several
 rates, since a rate suits texts of some length: the sparser ones hold a few terms of
 a long text, the denser ones a few terms of a short one.
 
+A text with hardly any term within the band, such as one of a large group of
+near copies, is known by its rarest terms above the band instead.
+
 Only DataFrame operations are used. Document frequencies are counted over all
-texts for hashed terms, so their table has a fixed size however many words the
-corpus has; the terms within the band are a bitmap of that size.
+distinct texts for hashed terms, so their table has a fixed size however many
+words the corpus has; the lexicon is one byte for each of them.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from .common import stored, table
 #: Hashed terms; a rare term shares its place with about as many others as a
 #: document has terms, divided by this number, for each document.
 TERMS = 1 << 20
-#: Shares of all documents between which a term's frequency has to lie.
+#: Shares of all distinct texts between which a term's frequency has to lie.
 BAND = (0.001, 0.1)
+#: The least share of a text's terms that stands for it.
+LEAST_TERMS = 0.1
 SUBSETS = 12
 #: A subset holds one in so many terms.
 RATES = (4, 16, 64, 256, 1024)
@@ -41,21 +46,29 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(texts: DataFrame, band: tuple[float, float] = BAND) -> bytes:
-    """One byte for each hashed term: 1 if its frequency lies within the band.
+    """One byte for each hashed term: 0 if it is rarer than the band, 1 within
+    it, 2 up to twice as frequent, 3 up to four times, and so on.
 
-    At most 1 / ``band[0]`` times a document's mean number of terms can be
-    that frequent, so what the driver gathers doesn't grow with the corpus.
+    Copies of a text count once. At most 1 / ``band[0]`` times a text's mean
+    number of terms can be that frequent, so what the driver gathers doesn't
+    grow with the corpus.
     """
-    count = texts.count()
     places = F.array_distinct(F.transform(terms(F.col("text")),
                                           lambda t: t.bitwiseAND(TERMS - 1).cast("int")))
-    found = (texts.select(F.explode(places).alias("place")).groupBy("place").count()
-             .where(F.col("count").between(max(2, band[0] * count), max(2, band[1] * count)))
-             .select("place"))
-    bits = bytearray(TERMS)
+    distinct = (texts.select(F.xxhash64("text").alias("hash"), places.alias("places"))
+                .groupBy("hash").agg(F.first("places").alias("places")))
+    # Every text has the place -1, whose count is the number of texts.
+    counts = stored(distinct.select(F.explode(F.array_append("places", F.lit(-1))).alias("place"))
+                    .groupBy("place").count(), "term_counts")
+    every = counts.where("place = -1").first()
+    least, most = (max(2, share * (every["count"] if every else 0)) for share in band)
+    above = F.greatest(F.ceil(F.log2(F.col("count") / most)), F.lit(0))
+    found = (counts.where((F.col("place") >= 0) & (F.col("count") >= least))
+             .select("place", (above + 1).cast("int").alias("level")))
+    levels = bytearray(TERMS)
     for row in found.toLocalIterator():
-        bits[row.place] = 1
-    return bytes(bits)
+        levels[row.place] = row.level
+    return bytes(levels)
 
 
 def named(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -66,12 +79,15 @@ def named(value: Column, use: Callable[[Column], Column]) -> Column:
 def fingerprint_parts(text: Column, known: bytes) -> Column:
     """One hash for each random subset of the lexicon, 0 for an empty one.
 
+    Terms within the band count. If they are less than ``LEAST_TERMS`` of the
+    text's terms, the next more frequent ones join them, level by level, until
+    they are enough; a text of rare terms alone counts with all of them.
+
     The last part stands for all terms, within the band or not. A subset of a
     sparse rate lies within that of the rate before, so each one is picked from
     the few terms that the last one left.
     """
-    within = F.lit(bytearray(known))
-    one = F.lit(bytearray(b"\1"))
+    levels = F.lit(bytearray(known))
 
     def hashed(subset: Column) -> Column:
         return F.when(F.size(subset) > 0, F.xxhash64(subset).bitwiseAND(0x7FFFFFFF)
@@ -89,12 +105,27 @@ def fingerprint_parts(text: Column, known: bytes) -> Column:
             F.transform(found, hashed),
             *([from_rate(k + 1, found)] if k + 1 < len(RATES) else [])))
 
-    def in_band(every: Column) -> Column:
-        return F.filter(every, lambda t: F.substring(
-            within, t.bitwiseAND(TERMS - 1).cast("int") + 1, F.lit(1)) == one)
+    def level(t: Column) -> Column:
+        return F.substring(levels, t.bitwiseAND(TERMS - 1).cast("int") + 1, F.lit(1))
+
+    def up_to(every: Column, last: Column) -> Column:
+        return F.filter(every, lambda t: level(t).between(F.lit(bytearray(b"\1")), last))
+
+    def telling(every: Column) -> Column:
+        least = F.floor(F.size(every) * LEAST_TERMS).cast("int")
+
+        def enough(found: Column) -> Column:
+            frequent = F.array_sort(F.filter(F.transform(every, level),
+                                             lambda v: v > F.lit(bytearray(b"\0"))))
+            return F.when(F.size(found) > least, found).otherwise(
+                named(F.get(frequent, least), lambda last: F.when(
+                    last.isNull(), every).otherwise(up_to(every, last))))
+
+        return named(up_to(every, F.lit(bytearray(b"\1"))), enough)
 
-    return named(F.array_sort(terms(text)), lambda every: F.concat(
-        from_rate(0, F.array_repeat(in_band(every), SUBSETS)), F.array(hashed(every))))
+    return named(F.array_sort(terms(text)), lambda every: named(
+        telling(every), lambda found: F.concat(
+            from_rate(0, F.array_repeat(found, SUBSETS)), F.array(hashed(every)))))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -39,3 +39,33 @@ def test_odd_rows_and_an_empty_table(spark):
     assert paired.count() == 5
     assert imatch.with_next(docs.limit(0), known).count() == 0
     assert imatch.fingerprints(docs, known).count() == 5
+
+
+def test_large_groups_of_copies_keep_a_fingerprint(spark):
+    rng = random.Random(4)
+    common = ["c%d" % i for i in range(30)]
+    words = ["w%d" % i for i in range(3000)]
+
+    def text():
+        return rng.choices(words, k=150) + common
+
+    copied, near = text(), text()
+    texts = [" ".join(text()) for _ in range(200)] + [" ".join(copied)] * 150
+    for i in range(150):
+        changed = list(near)
+        changed[rng.randrange(150)] = "slip%d" % i
+        texts.append(" ".join(changed))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = imatch.lexicon(docs)
+    parts = docs.select("doc_id", imatch.fingerprint_parts(F.col("text"), known).alias("parts"))
+    first = {r.doc_id: r.parts for r in parts.where("doc_id in (0, 200, 350)").collect()}
+    assert all(any(p[:-1]) for p in first.values())
+    like = imatch.likeness(F.col("parts"), F.lit(first[350]).cast("array<int>"))
+    likes = {r.doc_id: r.like for r in parts.select("doc_id", like.alias("like")).collect()}
+    assert sum(likes[i] for i in range(351, 500)) / 149 > 0.5
+    assert sum(likes[i] for i in range(200)) / 200 < 0.05
+    # The copied text's own words lie within the band, since copies count once.
+    own = {r.place for r in docs.where("doc_id = 200").select(F.explode(F.transform(
+        imatch.terms(F.lit(" ".join(copied[:150]))),
+        lambda t: t.bitwiseAND(imatch.TERMS - 1))).alias("place")).collect()}
+    assert sum(known[i] == 1 for i in own) > 0.9 * len(own)
