@@ -1,15 +1,16 @@
-"""Find licence notices in documents, paragraph by paragraph.
+"""Find licence notices in documents, on one line or wrapped over several.
 
 A multinomial logistic regression over word pairs tells licence families and
 everything else apart. It is fitted on the notices below, on damaged copies of
 them, and on their words in wrong order, which stand for unknown text. A
 temperature, fitted on copies kept aside, calibrates its probabilities. A
-family counts only if the paragraph also holds most word pairs of one of its
-notices.
+family counts only if the text also holds most word pairs of one of its
+notices, fits no other family's notice better, and has a pair that no other
+family uses.
 
 Scoring uses DataFrame operations alone. Pairs that the model doesn't know
-weigh nothing, so paragraphs meet the weights in a join with a table of some
-hundred pairs, and only matching pairs are grouped.
+weigh nothing, so texts meet the weights in a join with a table of some hundred
+pairs, and only matching pairs are grouped.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import table
+from .common import stored, table
 
 UNKNOWN = "unknown"
 #: Least probability of a family, and least share of a notice's word pairs.
@@ -85,37 +86,72 @@ def train(seed: int = 0, copies: int = 60) -> tuple[list[str], list[str], np.nda
 def found_licences(docs: DataFrame) -> DataFrame:
     """Confirmed notices: (doc_id, paragraph, licence, probability).
 
-    Paragraphs are the lines of a text, counted from 0. Null and empty texts
-    have none; rows that share a doc_id are looked at as one document.
+    ``paragraph`` is the line, counted from 0, of the first words peculiar to
+    the licence. Single lines are judged first; what they leave is judged in
+    overlapping stretches that hold any notice whole, however it is wrapped.
+    Null and empty texts have none; rows that share a doc_id are looked at as
+    one document.
     """
     spark = docs.sparkSession
     classes, known, weights = train()
     notices = [(f, set(word_pairs(n))) for f, ns in NOTICES.items() for n in ns]
+
+    def peculiar(pair: str, family: str) -> bool:
+        # Creative Commons licences share their words and differ in fit alone.
+        users = {f.split("-")[0].rstrip("0") for f, n in notices if pair in n}
+        return users == {family.split("-")[0].rstrip("0")}
+
     model = F.broadcast(spark.createDataFrame(
-        [(p, weights[i].tolist(), [1.0 / len(n) if p in n else 0.0 for _, n in notices])
-         for i, p in enumerate(known)],
-        "pair string, weights array<double>, shares array<double>"))
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    words = F.filter(F.split(F.lower("line"), "[^a-z]+"), lambda w: w != "")
-    pairs = lines.select("doc_id", "paragraph", words.alias("words")).where(
-        F.size("words") > 1).select("doc_id", "paragraph", F.explode(F.array_distinct(
-            F.zip_with(F.slice("words", F.lit(1), F.size("words") - 1),
-                       F.slice("words", F.lit(2), F.size("words") - 1),
-                       lambda a, b: F.concat_ws(" ", a, b)))).alias("pair"))
-    sums = pairs.join(model, "pair").groupBy("doc_id", "paragraph").agg(
-        *(F.sum(F.col("weights")[k]).alias(f"w{k}") for k in range(len(classes))),
-        *(F.sum(F.col("shares")[k]).alias(f"s{k}") for k in range(len(notices))))
-    odds = [F.exp(F.col(f"w{k}") + float(weights[-1, k])) for k in range(len(classes))]
-    total = sum(odds[1:], odds[0])
-    families = [F.struct((odds[k] / total).alias("probability"), F.lit(c).alias("licence"),
-                         F.greatest(F.lit(0.0), *(F.col(f"s{i}") for i, (f, _) in
-                                                  enumerate(notices) if f == c)).alias("share"))
-                for k, c in enumerate(classes) if k]
-    best = F.array_max(F.array(*families))
-    return (sums.select("doc_id", "paragraph", best.alias("best"))
-            .where((F.col("best.probability") >= LEAST_PROBABILITY)
-                   & (F.col("best.share") >= LEAST_SHARE))
-            .select("doc_id", "paragraph", "best.licence", "best.probability"))
+        [(p, weights[i].tolist(), [p in n for _, n in notices],
+          [peculiar(p, f) for f in classes[1:]]) for i, p in enumerate(known)],
+        "pair string, weights array<double>, held array<boolean>, own array<boolean>"))
+    words = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(
+        F.filter(F.split(F.lower(line), "[^a-z]+"), lambda w: w != ""),
+        lambda w: F.struct(w.alias("word"), i.alias("line")))))
+    pairs = docs.select("doc_id", words.alias("words")).where(F.size("words") > 1).select(
+        "doc_id", F.posexplode(F.zip_with(
+            F.slice("words", F.lit(1), F.size("words") - 1),
+            F.slice("words", F.lit(2), F.size("words") - 1),
+            lambda a, b: F.struct(F.concat_ws(" ", a["word"], b["word"]).alias("pair"),
+                                  a["line"].alias("line"), b["line"].alias("last"))))
+        .alias("at", "both")).select("doc_id", "at", "both.*")
+    hits = stored(pairs.join(model.select("pair"), "pair"), "notice_pairs")
+
+    def judged(hits: DataFrame) -> DataFrame:
+        """The best family of every ``unit`` of a document, if confirmed."""
+        sums = (hits.groupBy("doc_id", "unit", "pair").agg(F.min("line").alias("line"))
+                .join(model, "pair").groupBy("doc_id", "unit").agg(
+            *(F.sum(F.col("weights")[k]).alias(f"w{k}") for k in range(len(classes))),
+            *(F.count_if(F.col("held")[k]).alias(f"n{k}") for k in range(len(notices))),
+            *(F.min(F.when(F.col("own")[k], F.col("line"))).alias(f"l{k + 1}")
+              for k in range(len(classes) - 1))))
+        odds = F.transform(F.array(*(F.col(f"w{k}") + float(weights[-1, k])
+                                     for k in range(len(classes)))), F.exp)
+        sums = sums.withColumn("odds", odds).withColumn(
+            "total", F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
+        # A notice fits by its pairs found, less those missing.
+        fits = [F.struct((2 * F.col(f"n{i}") - len(n)).alias("fit"),
+                         (F.col("odds")[classes.index(f)] / F.col("total")).alias("probability"),
+                         F.lit(f).alias("licence"), (F.col(f"n{i}") / len(n)).alias("share"),
+                         F.col(f"l{classes.index(f)}").alias("paragraph"))
+                for i, (f, n) in enumerate(notices)]
+        fits = F.filter(F.array(*fits), lambda n: (n["share"] >= LEAST_SHARE)
+                        & n["paragraph"].isNotNull())
+        return (sums.select("doc_id", F.array_max(fits).alias("best"))
+                .where(F.col("best.probability") >= LEAST_PROBABILITY)
+                .select("doc_id", "best.paragraph", "best.licence", "best.probability"))
+
+    single = stored(judged(hits.where("line = last").withColumn("unit", F.col("line"))),
+                    "line_notices")
+    settled = single.select(F.col("doc_id").alias("id"), "paragraph")
+    left = hits.join(settled, hits["doc_id"].eqNullSafe(settled["id"])
+                     & (F.col("line") == F.col("paragraph")), "left_anti")
+    # Twice the longest notice, so that a few words more do no harm.
+    step = 2 * max(len(n.split()) for ns in NOTICES.values() for n in ns)
+    unit = F.floor(F.col("at") / step)
+    wrapped = judged(left.withColumn("unit", F.explode(F.array(unit, unit - 1))))
+    return single.union(wrapped.groupBy("doc_id", "paragraph", "licence")
+                        .agg(F.max("probability").alias("probability")))
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:

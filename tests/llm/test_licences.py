@@ -15,3 +15,11 @@ def test_notices_are_told_from_other_text(spark):
     assert found == {1: ("MIT", 1), 2: ("Apache-2.0", 0), 3: ("GPL", 0),
                      4: ("CC-BY-NC", 0), 9: ("MIT", 1)}
     assert licences.found_licences(docs.limit(0)).count() == 0
+
+
+def test_notices_wrapped_over_lines(spark):
+    text = ("Some prose.\n# Redistribution and use in source and\n# binary forms, with or without\n"
+            "# modification, are permitted provided\n# that the following conditions\n# are met:")
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = [(r.licence, r.paragraph) for r in licences.found_licences(docs).collect()]
+    assert found == [("BSD", 1)]
