@@ -27,20 +27,53 @@ UNKNOWN = "unknown"
 #: Least probability of a family, and least share of a notice's word pairs.
 LEAST_PROBABILITY, LEAST_SHARE = 0.5, 0.6
 
+GNU = ("This work is licensed under the GNU {} Public License, version 3.",
+       "under the terms of the GNU {} Public License as published by the "
+       "Free Software Foundation",
+       "Released under the GNU {} Public License")
+CC = ("Licensed under CC {}.",
+      "This work is licensed under a Creative Commons {} International License.",
+      "Licensed under the Creative Commons {} License")
+
+
+def worded(frames: tuple[str, ...], *names: str) -> list[str]:
+    """Each frame with its name; the last name serves all frames left."""
+    return [f.format(names[min(i, len(names) - 1)]) for i, f in enumerate(frames)]
+
+
 #: Usual short notices of each licence family.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   "This project is released under the Apache License"],
     "MIT": ["Released under the MIT License.",
+            "This project is licensed under the terms of the MIT license",
             "Permission is hereby granted, free of charge, to any person obtaining a copy "
             "of this software and associated documentation files"],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3.",
-            "under the terms of the GNU General Public License as published by the "
-            "Free Software Foundation"],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
-                 "This work is licensed under a Creative Commons "
-                 "Attribution-NonCommercial 4.0 International License."],
+    "ISC": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose "
+            "with or without fee is hereby granted"],
+    "GPL": worded(GNU, "General"),
+    "LGPL": worded(GNU, "Lesser General"),
+    "AGPL": worded(GNU, "Affero General"),
+    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License",
+            "Licensed under the Mozilla Public License, version 2.0."],
+    "EPL": ["This program and the accompanying materials are made available under the terms "
+            "of the Eclipse Public License",
+            "Licensed under the Eclipse Public License, version 2.0."],
+    "CC0": ["Released under CC0 1.0 Universal",
+            "To the extent possible under law, the author has waived all copyright and related "
+            "or neighboring rights to this work",
+            "Licensed under the Creative Commons Zero License"],
+    "CC-BY": worded(CC, "BY 4.0", "Attribution 4.0"),
+    "CC-BY-SA": worded(CC, "BY-SA 4.0", "Attribution-ShareAlike 4.0"),
+    "CC-BY-ND": worded(CC, "BY-ND 4.0", "Attribution-NoDerivatives 4.0"),
+    "CC-BY-NC": worded(CC, "BY-NC 4.0", "Attribution-NonCommercial 4.0"),
+    "CC-BY-NC-SA": worded(CC, "BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0"),
+    "CC-BY-NC-ND": worded(CC, "BY-NC-ND 4.0", "Attribution-NonCommercial-NoDerivatives 4.0"),
     "BSD": ["Redistribution and use in source and binary forms, with or without "
-            "modification, are permitted provided that the following conditions are met"],
+            "modification, are permitted provided that the following conditions are met",
+            "Released under the BSD License.",
+            "Use of this source code is governed by a BSD-style license"],
 }
 
 
@@ -125,6 +158,9 @@ def found_licences(docs: DataFrame) -> DataFrame:
             *(F.count_if(F.col("held")[k]).alias(f"n{k}") for k in range(len(notices))),
             *(F.min(F.when(F.col("own")[k], F.col("line"))).alias(f"l{k + 1}")
               for k in range(len(classes) - 1))))
+        # Few units hold most of a notice; only those are worth a probability.
+        sums = sums.where(F.greatest(*(F.col(f"n{i}") / len(n) for i, (_, n) in
+                                       enumerate(notices))) >= LEAST_SHARE)
         odds = F.transform(F.array(*(F.col(f"w{k}") + float(weights[-1, k])
                                      for k in range(len(classes)))), F.exp)
         sums = sums.withColumn("odds", odds).withColumn(

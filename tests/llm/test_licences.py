@@ -23,3 +23,25 @@ def test_notices_wrapped_over_lines(spark):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     found = [(r.licence, r.paragraph) for r in licences.found_licences(docs).collect()]
     assert found == [("BSD", 1)]
+
+
+def test_related_licences_are_told_apart(spark):
+    texts = {
+        "CC-BY": "This work is licensed under a Creative Commons Attribution 4.0 "
+                 "International License.",
+        "CC-BY-SA": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 "
+                    "International License.",
+        "CC-BY-NC": "Some prose.\nLicensed under CC BY-NC 4.0.",
+        "LGPL": "you can redistribute it under the terms of the GNU Lesser General Public\n"
+                "License as published by the Free Software Foundation; either version 3",
+        "AGPL": "This work is licensed under the GNU Affero General Public License, version 3.",
+        "MPL": "This Source Code Form is subject to the terms of the Mozilla Public\n"
+               "License, v. 2.0.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\n"
+               "purpose with or without fee is hereby granted, provided that",
+        "unknown": "This work is licensed under the Example Public License, version 3."}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts.values())],
+                                 "doc_id long, text string")
+    found = {i: "unknown" for i in range(len(texts))}
+    found |= {r.doc_id: r.licence for r in licences.found_licences(docs).collect()}
+    assert list(found.values()) == list(texts)
