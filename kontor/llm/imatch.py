@@ -12,7 +12,8 @@ near copies, is known by its rarest terms above the band instead.
 
 Only DataFrame operations are used. Document frequencies are counted over all
 distinct texts for hashed terms, so their table has a fixed size however many
-words the corpus has; the lexicon is one byte for each of them.
+words the corpus has. The lexicon is one row that holds four bits for each of
+them; queries take it as a scalar subquery, so it never stands in their text.
 """
 
 from __future__ import annotations
@@ -45,13 +46,13 @@ def terms(text: Column) -> Column:
                                         lambda w: F.xxhash64(w)))
 
 
-def lexicon(texts: DataFrame, band: tuple[float, float] = BAND) -> bytes:
-    """One byte for each hashed term: 0 if it is rarer than the band, 1 within
+def lexicon(texts: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
+    """The level of each hashed term: 0 if it is rarer than the band, 1 within
     it, 2 up to twice as frequent, 3 up to four times, and so on.
 
-    Copies of a text count once. At most 1 / ``band[0]`` times a text's mean
-    number of terms can be that frequent, so what the driver gathers doesn't
-    grow with the corpus.
+    One row with an array ``levels``, read by ``level``: each long packs the
+    levels of 16 terms. Copies of a text count once; null texts have no terms.
+    Without texts every level is 0.
     """
     places = F.array_distinct(F.transform(terms(F.col("text")),
                                           lambda t: t.bitwiseAND(TERMS - 1).cast("int")))
@@ -63,12 +64,22 @@ def lexicon(texts: DataFrame, band: tuple[float, float] = BAND) -> bytes:
     every = counts.where("place = -1").first()
     least, most = (max(2, share * (every["count"] if every else 0)) for share in band)
     above = F.greatest(F.ceil(F.log2(F.col("count") / most)), F.lit(0))
-    found = (counts.where((F.col("place") >= 0) & (F.col("count") >= least))
-             .select("place", (above + 1).cast("int").alias("level")))
-    levels = bytearray(TERMS)
-    for row in found.toLocalIterator():
-        levels[row.place] = row.level
-    return bytes(levels)
+    packed = (counts.where((F.col("place") >= 0) & (F.col("count") >= least))
+              .select((F.col("place") / 16).cast("int").alias("at"), F.call_function(
+                  "shiftleft", F.least(above + 1, F.lit(15)).cast("long"),
+                  F.col("place") % 16 * 4).alias("bits"))
+              .groupBy("at").agg(F.bit_or("bits").alias("bits")))
+    every_place = texts.sparkSession.range(TERMS // 16).select(F.col("id").cast("int").alias("at"))
+    packed = every_place.join(packed, "at", "left").agg(F.array_sort(F.collect_list(
+        F.struct("at", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("sorted"))
+    return stored(packed.select(F.col("sorted.bits").alias("levels")), "lexicon")
+
+
+def level(levels: Column, term: Column) -> Column:
+    """The level of a hashed term in a lexicon."""
+    place = term.bitwiseAND(TERMS - 1).cast("int")
+    bits = F.get(levels, F.call_function("shiftright", place, F.lit(4)))
+    return F.call_function("shiftrightunsigned", bits, place.bitwiseAND(15) * 4).bitwiseAND(15)
 
 
 def named(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -76,9 +87,11 @@ def named(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def fingerprint_parts(text: Column, known: bytes) -> Column:
+def fingerprint_parts(text: Column, levels: Column) -> Column:
     """One hash for each random subset of the lexicon, 0 for an empty one.
 
+    ``levels`` is the lexicon's array; it may stand here only once (see ``with_parts``).
+
     Terms within the band count. If they are less than ``LEAST_TERMS`` of the
     text's terms, the next more frequent ones join them, level by level, until
     they are enough; a text of rare terms alone counts with all of them.
@@ -87,45 +100,60 @@ def fingerprint_parts(text: Column, known: bytes) -> Column:
     sparse rate lies within that of the rate before, so each one is picked from
     the few terms that the last one left.
     """
-    levels = F.lit(bytearray(known))
-
     def hashed(subset: Column) -> Column:
         return F.when(F.size(subset) > 0, F.xxhash64(subset).bitwiseAND(0x7FFFFFFF)
                       .bitwiseOR(1)).otherwise(0).cast("int")
 
-    def picked(subset: Column, i: Column, rate: int) -> Column:
-        # Bits that the term's place in the lexicon leaves over.
-        bits = F.lit(20) + 3 * i
-        return F.filter(subset, lambda t: F.call_function(
-            "shiftrightunsigned", t, bits).bitwiseAND(rate - 1) == 0)
-
     def from_rate(k: int, before: Column) -> Column:
-        subsets = F.transform(before, lambda subset, i: picked(subset, i, RATES[k]))
+        # Each subset goes by bits that the term's place in the lexicon leaves over.
+        masks = F.lit([RATES[k] - 1 << 20 + 3 * i for i in range(SUBSETS)]).cast("array<long>")
+        subsets = F.zip_with(before, masks, lambda subset, mask: F.filter(
+            subset, lambda t: t.bitwiseAND(mask) == 0))
         return named(subsets, lambda found: F.concat(
             F.transform(found, hashed),
             *([from_rate(k + 1, found)] if k + 1 < len(RATES) else [])))
 
-    def level(t: Column) -> Column:
-        return F.substring(levels, t.bitwiseAND(TERMS - 1).cast("int") + 1, F.lit(1))
+    def up_to(known: Column, every: Column, last: Column | None = None) -> Column:
+        return F.filter(every, lambda t: level(known, t) == 1) if last is None else F.filter(
+            every, lambda t: named(level(known, t), lambda v: (v >= 1) & (v <= last)))
 
-    def up_to(every: Column, last: Column) -> Column:
-        return F.filter(every, lambda t: level(t).between(F.lit(bytearray(b"\1")), last))
-
-    def telling(every: Column) -> Column:
+    def telling(known: Column, every: Column) -> Column:
         least = F.floor(F.size(every) * LEAST_TERMS).cast("int")
 
         def enough(found: Column) -> Column:
-            frequent = F.array_sort(F.filter(F.transform(every, level),
-                                             lambda v: v > F.lit(bytearray(b"\0"))))
+            frequent = F.sort_array(F.filter(
+                F.transform(every, lambda t: level(known, t)), lambda v: v > 0))
             return F.when(F.size(found) > least, found).otherwise(
                 named(F.get(frequent, least), lambda last: F.when(
-                    last.isNull(), every).otherwise(up_to(every, last))))
+                    last.isNull(), every).otherwise(up_to(known, every, last))))
+
+        return named(up_to(known, every), enough)
 
-        return named(up_to(every, F.lit(bytearray(b"\1"))), enough)
+    return named(levels, lambda known: named(F.sort_array(terms(text)), lambda every: named(
+        telling(known, every), lambda found: F.concat(
+            from_rate(0, F.array_repeat(found, SUBSETS)), F.array(hashed(every))))))
 
-    return named(F.array_sort(terms(text)), lambda every: named(
-        telling(every), lambda found: F.concat(
-            from_rate(0, F.array_repeat(found, SUBSETS)), F.array(hashed(every)))))
+
+def with_found(rows: DataFrame, known: DataFrame, found: Callable[[Column], Column],
+               name: str) -> DataFrame:
+    """``rows`` with a column ``name``: what ``found`` makes of the lexicon's levels.
+
+    As long as ``found`` names the levels, and any computed column of ``rows``,
+    only once, Spark puts the subquery's value in its place and never copies it
+    into rows.
+    """
+    held = rows.select("*", known.scalar().alias("levels of terms"))
+    return held.select(*rows.columns, found(F.col("levels of terms")).alias(name))
+
+
+def with_parts(rows: DataFrame, known: DataFrame, text: str, name: str) -> DataFrame:
+    """``rows`` with a struct column ``name``: the column ``text`` and its parts."""
+    return with_found(rows, known, lambda levels: text_and_parts(F.col(text), levels), name)
+
+
+def text_and_parts(text: Column, levels: Column) -> Column:
+    return named(text, lambda t: F.struct(
+        t.alias("text"), fingerprint_parts(t, levels).alias("parts")))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -146,20 +174,22 @@ def as_text(parts: Column) -> Column:
     return F.array_join(F.transform(parts, lambda p: F.lower(F.lpad(F.hex(p), 8, "0"))), "")
 
 
-def fingerprints(docs: DataFrame, known: bytes) -> DataFrame:
+def fingerprints(docs: DataFrame, known: DataFrame) -> DataFrame:
     """(doc_id, fingerprint) of every text; null counts as empty."""
-    return docs.select("doc_id", as_text(fingerprint_parts(
-        F.coalesce("text", F.lit("")), known)).alias("fingerprint"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return with_parts(texts, known, "text", "found").select(
+        "doc_id", as_text(F.col("found.parts")).alias("fingerprint"))
 
 
-def with_next(docs: DataFrame, known: bytes) -> DataFrame:
-    """(doc_id, text, parts, next): each text and its fingerprint with those of
-    the next doc_id, ``next`` being a struct of text and parts.
+def with_next(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """(doc_id, this, next): each text and its fingerprint with those of the
+    next doc_id, both as structs of text and parts.
 
     The last is followed by the first; rows without doc_id come last, rows that
-    share one follow each other in a fixed order. Documents are cut into ranges
-    of doc_id, each sorted in its own task, so texts move once; the first text
-    of every range comes from a small table.
+    share one follow each other by a hash of their texts. Documents are cut into
+    ranges of doc_id, those without one into ranges of that hash. Each is sorted
+    in its own task, so texts move once; the first text of every range comes
+    from a small table.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -167,10 +197,12 @@ def with_next(docs: DataFrame, known: bytes) -> DataFrame:
     cuts = rows.agg(F.percentile_approx(
         "doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10_000)).first()[0] or []
     cuts = F.array(*map(F.lit, sorted(set(cuts)))).cast("array<long>")
-    part = F.when(F.col("doc_id").isNull(), F.size(cuts) + 1).otherwise(
+    hashed = F.floor((F.xxhash64("text") / 2.0 ** 64 + 0.5) * ranges).cast("int")
+    part = F.when(F.col("doc_id").isNull(), F.size(cuts) + 1 + hashed).otherwise(
         F.size(F.filter(cuts, lambda c: c <= F.col("doc_id"))))
     rows = rows.withColumn("part", part)
-    place = F.struct(F.col("doc_id"), F.xxhash64("text").alias("hash"))
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    place = F.struct("doc_id", "hash")
     heads = rows.groupBy("part").agg(F.min(place).alias("place"))
     heads = stored(heads, "range_heads")  # one row for each range
     first = (rows.select("part", place.alias("place"), "text")
@@ -179,31 +211,41 @@ def with_next(docs: DataFrame, known: bytes) -> DataFrame:
              .groupBy("part").agg(F.first("text").alias("head_text")))
     order = Window.orderBy("p")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = first.select(F.col("part").alias("p"), F.struct(
-        F.col("head_text").alias("text"),
-        fingerprint_parts(F.col("head_text"), known).alias("parts")).alias("head"))
+    first = with_parts(first, known, "head_text", "head").select(
+        F.col("part").alias("p"), "head")
     first = stored(first.select("p", F.coalesce(
         F.lead("head").over(order), F.first("head").over(whole)).alias("then")), "range_texts")
-    inside = Window.partitionBy("part").orderBy("doc_id", F.xxhash64("text"))
-    led = (rows.withColumn("parts", fingerprint_parts(F.col("text"), known))
-           .withColumn("led", F.lead(F.struct("text", "parts")).over(inside)))
+    inside = Window.partitionBy("part").orderBy("doc_id", "hash")
+    led = (with_parts(rows, known, "text", "this")
+           .select("doc_id", "part", "this", F.lead("this").over(inside).alias("led")))
     return (led.join(first, F.col("part") == F.col("p"), "left")
-            .select("doc_id", "text", "parts", F.coalesce("led", "then").alias("next")))
+            .select("doc_id", "this", F.coalesce("led", "then").alias("next")))
 
 
 def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How fingerprints take an edit: every document, its text with the second
-    half replaced by the start of the next document, and that next document."""
+    half replaced by the start of the next document, and that next document.
+
+    Null texts count as empty; all empty texts have the same fingerprint. An
+    empty table gives no rows.
+    """
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     known = lexicon(docs.where("text is not null"))
-    length = F.char_length("text")
+    text = F.col("this.text")
+    length = F.char_length(text)
     half = F.floor(length / 2).cast("int")
-    rows = with_next(docs, known).select(
-        "doc_id", "parts", F.col("next.parts").alias("next_parts"),
-        length.cast("long").alias("n_chars"),
-        F.concat(F.substring("text", F.lit(1), length - half),
-                 F.substring("next.text", F.lit(1), half)).alias("edited"))
-    rows = rows.select("*", fingerprint_parts(F.col("edited"), known).alias("edited_parts"))
+
+    def edited(levels: Column) -> Column:
+        return named(F.col("next"), lambda then: F.struct(
+            then["parts"].alias("next_parts"), text_and_parts(F.concat(
+                F.substring(text, F.lit(1), length - half),
+                F.substring(then["text"], F.lit(1), half)), levels).alias("edited")))
+
+    rows = with_found(with_next(docs, known), known, edited, "found").select(
+        "doc_id", length.cast("long").alias("n_chars"), F.col("this.parts").alias("parts"),
+        F.col("found.next_parts").alias("next_parts"),
+        F.col("found.edited.text").alias("edited"),
+        F.col("found.edited.parts").alias("edited_parts"))
     return rows.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("parts")).alias("fingerprint"),

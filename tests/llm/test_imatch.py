@@ -57,7 +57,7 @@ def test_large_groups_of_copies_keep_a_fingerprint(spark):
         texts.append(" ".join(changed))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     known = imatch.lexicon(docs)
-    parts = docs.select("doc_id", imatch.fingerprint_parts(F.col("text"), known).alias("parts"))
+    parts = imatch.with_parts(docs, known, "text", "found").select("doc_id", "found.parts")
     first = {r.doc_id: r.parts for r in parts.where("doc_id in (0, 200, 350)").collect()}
     assert all(any(p[:-1]) for p in first.values())
     like = imatch.likeness(F.col("parts"), F.lit(first[350]).cast("array<int>"))
@@ -65,7 +65,12 @@ def test_large_groups_of_copies_keep_a_fingerprint(spark):
     assert sum(likes[i] for i in range(351, 500)) / 149 > 0.5
     assert sum(likes[i] for i in range(200)) / 200 < 0.05
     # The copied text's own words lie within the band, since copies count once.
-    own = {r.place for r in docs.where("doc_id = 200").select(F.explode(F.transform(
-        imatch.terms(F.lit(" ".join(copied[:150]))),
-        lambda t: t.bitwiseAND(imatch.TERMS - 1))).alias("place")).collect()}
-    assert sum(known[i] == 1 for i in own) > 0.9 * len(own)
+    own = docs.where("doc_id = 200").select(F.explode(imatch.terms(
+        F.lit(" ".join(copied[:150])))).alias("term"))
+    levels = F.lit(known.first().levels)
+    assert own.where(imatch.level(levels, F.col("term")) == 1).count() > 0.9 * own.count()
+
+
+def test_the_lexicon_stays_out_of_the_query_text(spark, small):
+    found = imatch.edited_fingerprints(spark, small)
+    assert len(found._jdf.queryExecution().toString()) < 1 << 20
