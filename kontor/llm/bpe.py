@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import table
+from .common import slices, table
 
 #: File name of the vocabulary in the folder of tokenizers.
 VOCABULARY = "word_bpe_49k.json"
@@ -185,7 +185,7 @@ def encoded(docs: DataFrame, vocabulary: str, digests: bool = False) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(name).encode
-        for batch in batches:
+        for batch in (s for b in batches for s in slices(b, "text")):
             rows = [encode(t.as_py() or "") for t in batch["text"]]
             counts, *texts = zip(*rows) if rows else ((), (), ())
             if digests:

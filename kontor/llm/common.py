@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,21 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose texts in ``column`` take ``limit`` bytes.
+
+    A longer text stands alone. Handing results back slice by slice keeps a
+    worker's memory small, whatever the length of the texts.
+    """
+    start = size = 0
+    for at, length in enumerate(pc.binary_length(batch[column]).to_pylist()):
+        size += length or 0
+        if size > limit and at > start:
+            yield batch.slice(start, at - start)
+            start, size = at, length or 0
+    yield batch.slice(start)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 

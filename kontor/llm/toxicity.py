@@ -17,8 +17,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +30,9 @@ BUCKET_BITS = 17
 DIMENSIONS = 6
 #: Labelled documents of each class that the model is fitted on, at most.
 SAMPLE = 2500
+#: Longer texts, in bytes, are scored as whole but not learnt from, so that the
+#: sample stays small.
+LONGEST_LEARNT = 1 << 16
 THRESHOLD = 0.3
 #: Embeddings shrink by this factor in every epoch, so that rare n-grams of
 #: wrongly labelled texts fade.
@@ -111,37 +114,39 @@ class ToxicityModel:
 
 
 def train(texts: list[str], toxic: np.ndarray, rates: tuple[float, float] = (1.0, 1.0),
-          epochs: int = 12, seed: int = 0) -> ToxicityModel:
+          epochs: int = 12, seed: int = 0, first_passages: int = 24) -> ToxicityModel:
     """Fit the model on labelled texts.
 
     ``rates`` are the sampled shares of clean and toxic documents, by which the
-    last step restores the balance of all labelled documents. In the first
-    epochs every passage carries its document's label; later only the passage
-    that looks worst does. Every fifth document is kept for the last step, so
+    last step restores the balance of all labelled documents. In the first three
+    epochs passages carry their document's label, ``first_passages`` of each at
+    most, so that long texts don't outweigh others; later only the one that looks
+    worst among all passages of a document does. Every fifth document is kept for the last step, so
     that it sees margins of texts that the embeddings were not fitted on.
     """
     rng = np.random.default_rng(seed)
-    ids, docs, sizes = [], [], []
+    ids, docs, drawn, sizes = [], [], [], []
     toxic = np.asarray(toxic)
     fit = np.arange(len(texts)) % 5 > 0
     for d in np.flatnonzero(fit):
         buckets, owners, count = features(texts[d])
         order = np.argsort(owners, kind="stable")
         cuts = np.searchsorted(owners[order], np.arange(1, count))
-        keep = rng.permutation(count)[:24]
-        parts = np.split(buckets[order], cuts) if count else []
-        for p in keep:
-            if len(parts[p]):
-                ids.append(parts[p])
+        parts = np.split(buckets[order].astype(np.int32), cuts) if count else []
+        turns = rng.permutation(count)
+        for part, turn in zip(parts, turns):
+            if len(part):
+                ids.append(part)
                 docs.append(d)
-                sizes.append(max(len(parts[p]), LEAST_NGRAMS))
+                drawn.append(turn < first_passages)
+                sizes.append(max(len(part), LEAST_NGRAMS))
     docs, sizes = np.array(docs, dtype=int), np.array(sizes, dtype=int)
     labels = toxic[docs].astype(int) if len(docs) else docs
     table_ = rng.normal(0, 0.01, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     softmax = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     squares = np.full(1 << BUCKET_BITS, 1e-6, np.float32)
-    active = np.arange(len(docs))
+    active = np.flatnonzero(drawn)
     for epoch in range(epochs):
         if epoch >= 3 and len(docs):
             margin = np.array([table_[i].sum(0) for i in ids]) / sizes[:, None]
@@ -174,6 +179,9 @@ def train(texts: list[str], toxic: np.ndarray, rates: tuple[float, float] = (1.0
     direction = softmax[:, 1] - softmax[:, 0]
     model = ToxicityModel((table_ @ direction).astype(np.float32),
                           float(bias[1] - bias[0]), 1.0, 0.0)
+    if not toxic.any():
+        model.slope, model.offset = 0.0, -30.0
+        return model
     margins = np.clip([model.margin(t) for t, f in zip(texts, fit) if not f], -20, 20)
     weight = np.where(toxic[~fit] == 1, 1 / rates[1], 1 / rates[0])
     model.slope, model.offset = _logistic(margins, toxic[~fit].astype(float), weight)
@@ -202,7 +210,7 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Toxicity
     """Fit on at most ``sample`` labelled documents of each class.
 
     The sample is drawn by a hash of the id from all labels that are not held
-    out; without any labelled document every score is the same.
+    out; without any toxic one every score is near 0.
     """
     known = (labels.where("doc_id is not null and toxic in (0, 1)")
              .where(~held_out(F.col("doc_id")))
@@ -214,7 +222,7 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Toxicity
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
         chosen = part if chosen is None else chosen.union(part)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .where("text is not null").toArrow())
+            .where(F.octet_length("text") <= LONGEST_LEARNT).toArrow())
     rows = rows.sort_by([("doc_id", "ascending")])
     rates = tuple(min(1.0, sample / max(count.get(v, 0), 1)) for v in (0, 1))
     return train(rows["text"].to_pylist(), rows["toxic"].to_numpy(), rates)
@@ -233,14 +241,16 @@ def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def clean(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents scored below ``threshold``, with all their columns."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(at).to_pylist()
-            yield batch.filter(pc.less(pa.array(model.score(texts)), threshold))
+    """The documents scored below ``threshold``, with all their columns.
+
+    Only the texts go through Python. Null and empty texts are scored as empty
+    ones, which no model finds toxic; an empty table stays empty.
+    """
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(texts))
 
-    at = docs.columns.index("text")
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(score("text") < threshold)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

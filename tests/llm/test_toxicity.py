@@ -1,4 +1,6 @@
+import os
 import random
+import zlib
 
 import numpy as np
 
@@ -45,4 +47,22 @@ def test_new_texts_and_misspellings_are_told_apart(spark):
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     known = spark.createDataFrame([], "doc_id long, toxic int")
-    assert toxicity.scored(docs, toxicity.fitted(docs, known)).count() == 0
+    model = toxicity.fitted(docs, known)
+    assert toxicity.scored(docs, model).count() == 0
+    assert toxicity.clean(docs, model).count() == 0
+    some = spark.createDataFrame([(1, "a text"), (2, None)], docs.schema)
+    assert toxicity.clean(some, model).count() == 2
+
+
+def test_scores_of_a_whole_table(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    rows = toxicity.toxicity_scores(spark, folder).collect()
+    assert len(rows) == docs.count()
+    toxic = {r.doc_id: r.toxic for r in labels.collect()}
+    for r in rows:
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2)
+        assert 0 <= r.score <= 1 and r.predicted == (r.score >= 0.3)
+    unseen = [(r.predicted, toxic[r.doc_id]) for r in rows if r.held_out and r.doc_id in toxic]
+    assert sum(p == t for p, t in unseen) / len(unseen) > 0.94
