@@ -22,7 +22,8 @@ import time
 import uuid
 
 from .operators import audit, invoices, orders, overview, parties, products, reports
-from .plans import entities, exports, history, ingest, replay
+from .plans import (cascade, changes, entities, exports, history, ingest, replay, rollups,
+                    search_index)
 from .plans import invoices as invoice_jobs
 from .plans import orders as order_jobs
 from .plans import parties as party_jobs
@@ -62,7 +63,9 @@ JOBS = {
         entities.entity_update_batch, entities.image_replace_batch, entities.logo_upsert_batch,
         entities.company_insert_batch, entities.company_update_batch, entities.surrogate_key_assignment,
         exports.order_documents_export, exports.invoice_documents_export,
-        exports.statements_export, exports.read_model_refresh, replay.request_log_replay)
+        exports.statements_export, exports.read_model_refresh, replay.request_log_replay,
+        changes.table_changes, rollups.rollup_refresh, cascade.cascade_delete,
+        search_index.search_index)
 }
 
 # Streaming jobs: (spark, log folder, [tables folder], out).

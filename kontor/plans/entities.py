@@ -3,9 +3,9 @@ company profile and its logo, plus dense key assignment for new rows."""
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from ..functions.ranking import with_position
 from ..sources.tables import Tables, as_tables
 from .common import (FIRST_ID, arrival_order, last_request_wins, new_keys,
                      output_folder, quarantine, write_table)
+from .images import IMAGE_PREFIX, address_list, followed_images, image_moves
 
 # Columns each entity route writes, and which of them are numbers.
 ENTITY_COLUMNS = {
@@ -32,11 +33,10 @@ CREATE_PATH = {"customer": "/customer/createCustomer", "supplier": "/supplier/cr
                "product": "/products/createProduct"}
 UPDATE_PATH = {"customer": "/customer/updateCustomer", "supplier": "/supplier/updateSupplier",
                "product": "/products/updateProducts"}
-IMAGE_PREFIX = "/productsImages/"
 LOGO_PREFIX = "/company_logo/"
 
 
-def _drop_reason(entity: str) -> F.Column:
+def drop_reason(entity: str) -> F.Column:
     """Why a create/update request of ``entity`` is dropped, NULL when kept."""
     reason = F.lit(None).cast("string")
     checks = []
@@ -55,7 +55,7 @@ def _drop_reason(entity: str) -> F.Column:
     return reason
 
 
-def _typed_columns(entity: str) -> list[F.Column]:
+def typed_columns(entity: str) -> list[F.Column]:
     cols = []
     for c in ENTITY_COLUMNS[entity]:
         if c in NUMERIC_COLUMNS:
@@ -75,11 +75,11 @@ def entity_insert_batch(spark: SparkSession, source, out: str | None = None) ->
     for entity in ("customer", "supplier", "product"):
         path = CREATE_PATH[entity]
         reqs = parse_body(requests_for(t.write_requests, path, "POST"), path)
-        reqs = reqs.withColumn("reason", _drop_reason(entity))
+        reqs = reqs.withColumn("reason", drop_reason(entity))
         rejected.append(reqs.where(F.col("reason").isNotNull()).drop("b"))
         kept = reqs.where(F.col("reason").isNull())
         table = TABLE_OF[entity]
-        rows = kept.select("request_id", "received_at", *_typed_columns(entity),
+        rows = kept.select("request_id", "received_at", *typed_columns(entity),
                            (text_list(F.col("b.image")) if entity == "product"
                             else F.lit(None).cast("array<string>")).alias("_images"))
         rows = new_keys(rows, t.get(table), arrival_order())
@@ -115,8 +115,8 @@ def entity_updates(t: Tables, entity: str) -> DataFrame:
     return (parse_body(requests_for(t.write_requests, path, "PUT"), path)
             .withColumn("id", as_long(F.col("b.id")))
             .join(t.get(TABLE_OF[entity]).select("id"), "id", "left_semi")
-            .where(_drop_reason(entity).isNull())
-            .select("id", "request_id", "received_at", *_typed_columns(entity)))
+            .where(drop_reason(entity).isNull())
+            .select("id", "request_id", "received_at", *typed_columns(entity)))
 
 
 def entity_update_batch(spark: SparkSession, source, out: str | None = None) -> DataFrame:
@@ -162,41 +162,13 @@ def product_soft_delete_batch(spark: SparkSession, source, out: str | None = Non
     return written.select("id", "status", "changed")
 
 
-def _replace_images(key, pdf):
-    """Apply one product's image requests in order to the rows whose URLs the
-    requests name. Input rows: kind 'row' (image_url, row_id) or 'req'
-    (seq, new, old). Output: image_url, row_id (None for new rows), seq."""
-    product_id = key[0]
-    state: dict[str, list] = {}
-    for r in pdf[pdf["kind"] == "row"].itertuples():
-        state.setdefault(r.image_url, []).append((r.row_id, -1, -1))
-    reqs = pdf[pdf["kind"] == "req"].sort_values("seq")
-    for r in reqs.itertuples():
-        new = list(r.new) if r.new is not None else []
-        old = list(r.old) if r.old is not None else []
-        if new:
-            for i, url in enumerate(new):
-                if i < len(old) and state.get(old[i]):
-                    moved = state.pop(old[i])
-                    state.setdefault(url, []).extend(moved)
-                else:
-                    state.setdefault(url, []).append((None, int(r.seq), i))
-        else:
-            for url in old:
-                state.pop(url, None)
-    out = [(product_id, url, rid, seq, pos)
-           for url, rows in state.items() for rid, seq, pos in rows]
-    return pd.DataFrame(out, columns=["product_id", "image_url", "row_id", "seq", "pos"])
-
-
 def image_replace_batch(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Apply the image part of updateProducts requests in request order: new
     image i replaces the rows equal to old image i, else is added; without
     new images the listed old images are removed.
 
-    The per-product fold runs in ``applyInPandas`` on a small group: the
-    product's requests and only those of its image rows whose URL a request
-    names; all other image rows pass through untouched.
+    Returns the images of every product that a request names. Rows whose address no
+    request names pass through untouched.
     """
     t = as_tables(spark, source)
     folder = output_folder(spark, out, "image_replace")
@@ -205,47 +177,25 @@ def image_replace_batch(spark: SparkSession, source, out: str | None = None) ->
     reqs = (reqs.withColumn("product_id", as_long(F.col("b.id")))
             .join(t.products.select(F.col("id").alias("product_id")), "product_id", "left_semi"))
     reqs = with_position(reqs.select("product_id", "request_id", "received_at",
-                                     F.transform(text_list(F.col("b.image")),
-                                                 lambda f: F.concat(F.lit(IMAGE_PREFIX), f)).alias("new"),
+                                     address_list(text_list(F.col("b.image"))).alias("new"),
                                      text_list(F.col("b.oldImages")).alias("old")),
                          arrival_order(), name="seq")
-    named = (reqs.select("product_id", F.explode(F.concat(F.coalesce("new", F.array()),
-                                                          F.coalesce("old", F.array())))
-                         .alias("image_url")).distinct())
-    images = t.product_images.where(F.col("product_id").isNotNull())
-    touched_rows = images.join(reqs.select("product_id").distinct(), "product_id", "left_semi")
-    relevant = touched_rows.join(named, ["product_id", "image_url"], "left_semi")
-    untouched = touched_rows.join(named, ["product_id", "image_url"], "left_anti")
-    group_input = (relevant.select("product_id", F.lit("row").alias("kind"), "image_url",
-                                   F.col("id").alias("row_id"),
-                                   F.lit(None).cast("bigint").alias("seq"),
-                                   F.lit(None).cast("array<string>").alias("new"),
-                                   F.lit(None).cast("array<string>").alias("old"))
-                   .unionByName(reqs.select("product_id", F.lit("req").alias("kind"),
-                                            F.lit(None).cast("string").alias("image_url"),
-                                            F.lit(None).cast("bigint").alias("row_id"),
-                                            "seq", "new", "old")))
-    folded = group_input.groupBy("product_id").applyInPandas(
-        _replace_images,
-        "product_id bigint, image_url string, row_id bigint, seq bigint, pos bigint")
-    kept = folded.where(F.col("row_id").isNotNull()).select(
-        "product_id", "image_url", F.col("row_id").alias("id"))
-    added = new_keys(folded.where(F.col("row_id").isNull()).select("product_id", "image_url",
-                                                                     "seq", "pos"),
-                     t.product_images, [F.col("seq").asc(), F.col("pos").asc()])
-    stamps = reqs.select("seq", "received_at")
-    added = added.join(stamps, "seq").select(
+    reqs = write_table(reqs, folder, "image_requests")
+    images = t.product_images
+    found = write_table(followed_images(images, image_moves(reqs), os.path.join(folder, "work")),
+                        folder, "image_changes")
+    added = new_keys(found.where("id is null and gone is null").drop("id"), images,
+                     [F.col("seq").asc(), F.col("pos").asc()])
+    added = added.join(reqs.select("seq", "received_at"), "seq").select(
         "id", "product_id", "image_url",
         F.col("received_at").cast("timestamp_ntz").alias("created_at"),
         F.col("received_at").alias("updated_at"))
-    renamed = (kept.join(images.select("id", "created_at", "updated_at"), "id")
-               .select("id", "product_id", "image_url", "created_at", "updated_at"))
-    # Images without a product are nobody's and stay as they are.
-    others = t.product_images.join(reqs.select("product_id").distinct(), "product_id", "left_anti")
-    result = renamed.unionByName(added).unionByName(untouched.select(*renamed.columns))
-    result_w = write_table(result, folder, "touched_product_images")
-    write_table(others.select(*renamed.columns).unionByName(result_w), folder, "product_images")
-    return result_w.select("product_id", "image_url")
+    moved = found.where("id is not null").select("id", F.col("image_url").alias("to"), "gone")
+    kept = (images.join(moved, "id", "left").where("gone is null")
+            .withColumn("image_url", F.coalesce("to", "image_url")).select(*added.columns))
+    result = write_table(kept.unionByName(added).select(*images.columns), folder, "product_images")
+    return result.join(reqs.select("product_id").distinct(), "product_id", "left_semi").select(
+        "product_id", "image_url")
 
 
 def logo_upsert_batch(spark: SparkSession, source, out: str | None = None) -> DataFrame:
@@ -281,6 +231,21 @@ COMPANY_REQUIRED = ("company_name", "company_email", "reg_no", "company_address"
                     "company_tel_no", "company_fax_no", "bill_to_name", "bill_to_address")
 
 
+def company_requests(reqs: DataFrame, new: bool) -> DataFrame:
+    """Company requests with ``gst_amount``, the sent profile columns and the
+    ``reason`` to drop each, NULL to keep it. Only ``new`` ones must keep to text limits."""
+    reqs = reqs.withColumn("gst_amount", as_decimal(F.col("b.gst")).try_cast("decimal(18,3)"))
+    reason = F.when(F.col("b.gst").isNull() & F.lit(new), F.lit("missing_gst")).when(
+        F.col("gst_amount").isNull(), F.lit("bad_gst"))
+    for c in COMPANY_REQUIRED:
+        reason = reason.when(F.col(f"b.{c}").isNull(), F.lit(f"missing_{c}"))
+    for c in COMPANY_PROFILE_COLUMNS:
+        if new and c != "terms":
+            reason = reason.when(F.char_length(f"b.{c}") > TEXT_LIMIT, F.lit(f"too_long_{c}"))
+    return reqs.withColumns({c: F.col(f"b.{c}") for c in COMPANY_PROFILE_COLUMNS}
+                            | {"reason": reason})
+
+
 def company_insert_batch(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Apply createCompanyData requests: one new company profile for each,
     with ids in (received_at, request_id) order; requests without a required
@@ -289,16 +254,7 @@ def company_insert_batch(spark: SparkSession, source, out: str | None = None) ->
     t = as_tables(spark, source)
     folder = output_folder(spark, out, "company_insert")
     path = "/users/createCompanyData"
-    reqs = parse_body(requests_for(t.write_requests, path, "POST"), path).withColumn(
-        "gst_amount", as_decimal(F.col("b.gst")).try_cast("decimal(18,3)"))
-    reason = F.when(F.col("b.gst").isNull(), F.lit("missing_gst")).when(
-        F.col("gst_amount").isNull(), F.lit("bad_gst"))
-    for c in COMPANY_REQUIRED:
-        reason = reason.when(F.col(f"b.{c}").isNull(), F.lit(f"missing_{c}"))
-    for c in COMPANY_PROFILE_COLUMNS:
-        if c != "terms":
-            reason = reason.when(F.char_length(f"b.{c}") > TEXT_LIMIT, F.lit(f"too_long_{c}"))
-    reqs = reqs.withColumn("reason", reason)
+    reqs = company_requests(parse_body(requests_for(t.write_requests, path, "POST"), path), True)
     quarantine(reqs.where(F.col("reason").isNotNull()), folder, F.col("reason"))
     rows = reqs.where(F.col("reason").isNull()).select(
         "request_id", "received_at", "gst_amount",
@@ -320,12 +276,8 @@ def company_update_batch(spark: SparkSession, source, out: str | None = None) ->
     path = "/users/updateCompanyDetail"
     reqs = parse_body(requests_for(t.write_requests, path, "PUT"), path)
     reqs = (reqs.withColumn("id", as_long(F.col("b.companyId")))
-            .join(t.company_data.select("id"), "id", "left_semi")
-            .withColumn("gst_amount", as_decimal(F.col("b.gst")).try_cast("decimal(18,3)")))
-    reason = F.when(F.col("gst_amount").isNull(), F.lit("bad_gst"))
-    for c in COMPANY_REQUIRED:
-        reason = reason.when(F.col(f"b.{c}").isNull(), F.lit(f"missing_{c}"))
-    reqs = reqs.withColumn("reason", reason)
+            .join(t.company_data.select("id"), "id", "left_semi"))
+    reqs = company_requests(reqs, False)
     quarantine(reqs.where(F.col("reason").isNotNull()), folder, F.col("reason"))
     kept = reqs.where(F.col("reason").isNull()).select(
         "id", "request_id", "received_at", "gst_amount",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.requests import (as_decimal, as_long, deleted_ids, deletions, parse_body,
+from ..sources.requests import (as_decimal, as_long, deleted_ids, parse_body,
                                 requests_for)
 from ..sources.tables import as_tables
 from .common import (arrival_order, last_request_wins, new_keys, output_folder,
@@ -40,38 +40,30 @@ def _product_entries(reqs: DataFrame, products: DataFrame, array: str,
             .drop("_known"))
 
 
-def order_create_batch(spark: SparkSession, source, out: str | None = None) -> DataFrame:
-    """Apply createOrder requests: one new order per kept request, with new
-    ids above the current maximum in (received_at, request_id) order, and
-    one line per selected product up to the first unknown product or
-    non-integer quantity. Dropped requests are quarantined with a reason."""
-    t = as_tables(spark, source)
-    folder = output_folder(spark, out, "order_create")
-    reqs = parse_body(requests_for(t.write_requests, "/order/createOrder"), "/order/createOrder")
+def with_create_reason(reqs: DataFrame) -> DataFrame:
+    """createOrder requests with the ``reason`` to drop each, NULL to keep it.
+
+    ``_name_id`` is the party that a request names; ``_c_ok`` and ``_s_ok`` tell
+    whether there is such a customer or supplier.
+    """
     b = F.col("b")
-    is_customer = b["orderType"] == "customer"
-    name_id = as_long(b["name_id"])
-    cust = t.customers.select(F.col("id").alias("_cid"), F.lit(True).alias("_c_ok"))
-    sup = t.suppliers.select(F.col("id").alias("_sid"), F.lit(True).alias("_s_ok"))
-    reqs = (reqs.withColumn("_name_id", name_id)
-            .join(cust, F.col("_name_id") == F.col("_cid"), "left")
-            .join(sup, F.col("_name_id") == F.col("_sid"), "left"))
-    numeric = [("subTotal", "bad_sub_total"), ("totalAmount", "bad_total_amount"),
-               ("GST_amount", "bad_gst_amount"), ("discountPrice", "bad_discount_price")]
-    party_ok = F.when(is_customer, F.col("_c_ok")).otherwise(F.col("_s_ok"))
-    reason = F.when(b["name_id"].isNotNull() & party_ok.isNull(), F.lit("unknown_party"))
-    for field, why in numeric:
+    party_ok = F.when(b["orderType"] == "customer", F.col("_c_ok")).otherwise(F.col("_s_ok"))
+    reason = F.when(b["name_id"].isNotNull() & ~F.coalesce(party_ok, F.lit(False)),
+                    F.lit("unknown_party"))
+    for field, why in [("subTotal", "bad_sub_total"), ("totalAmount", "bad_total_amount"),
+                       ("GST_amount", "bad_gst_amount"), ("discountPrice", "bad_discount_price")]:
         scale, typ = (0, "bigint") if field == "subTotal" else (3, "decimal(18,3)")
         reason = reason.when(as_decimal(b[field], scale).try_cast(typ).isNull(), F.lit(why))
-    reason = reason.when(b["discountType"].isNull(), F.lit("missing_discount_type"))
-    reqs = reqs.withColumn("reason", reason)
-    quarantine(reqs.where(F.col("reason").isNotNull()), folder, F.col("reason"))
-    kept = reqs.where(F.col("reason").isNull())
+    return reqs.withColumn("reason", reason.when(b["discountType"].isNull(),
+                                                 F.lit("missing_discount_type")))
 
-    entries = _valid_prefix(_product_entries(kept, t.products, "selectedProducts", "quantity"), "ok")
-    line_counts = entries.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("line_count"))
-    headers = kept.select(
-        "request_id", "received_at",
+
+def order_headers(kept: DataFrame, *also: str) -> DataFrame:
+    """The order header that each kept createOrder request asks for, without id."""
+    b = F.col("b")
+    is_customer = b["orderType"] == "customer"
+    return kept.select(
+        "request_id", "received_at", *also,
         F.when(is_customer, F.col("_name_id")).alias("customer_id"),
         F.when(~is_customer | b["orderType"].isNull(), F.col("_name_id")).alias("supplier_id"),
         b["orderType"].alias("ordertype"),
@@ -83,6 +75,28 @@ def order_create_batch(spark: SparkSession, source, out: str | None = None) -> D
         b["clientNote"].alias("client_note"),
         F.lit("success").alias("order_status"),
         F.col("received_at").cast("timestamp_ntz").alias("created_at"))
+
+
+def order_create_batch(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+    """Apply createOrder requests: one new order per kept request, with new
+    ids above the current maximum in (received_at, request_id) order, and
+    one line per selected product up to the first unknown product or
+    non-integer quantity. Dropped requests are quarantined with a reason."""
+    t = as_tables(spark, source)
+    folder = output_folder(spark, out, "order_create")
+    reqs = parse_body(requests_for(t.write_requests, "/order/createOrder"), "/order/createOrder")
+    cust = t.customers.select(F.col("id").alias("_cid"), F.lit(True).alias("_c_ok"))
+    sup = t.suppliers.select(F.col("id").alias("_sid"), F.lit(True).alias("_s_ok"))
+    reqs = with_create_reason(
+        reqs.withColumn("_name_id", as_long(F.col("b.name_id")))
+        .join(cust, F.col("_name_id") == F.col("_cid"), "left")
+        .join(sup, F.col("_name_id") == F.col("_sid"), "left"))
+    quarantine(reqs.where(F.col("reason").isNotNull()), folder, F.col("reason"))
+    kept = reqs.where(F.col("reason").isNull())
+
+    entries = _valid_prefix(_product_entries(kept, t.products, "selectedProducts", "quantity"), "ok")
+    line_counts = entries.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("line_count"))
+    headers = order_headers(kept)
     headers = new_keys(headers, t.trade_orders, arrival_order())
     new_orders = write_table(
         headers.select("id", "customer_id", "supplier_id", "ordertype", "sub_total",
@@ -112,6 +126,25 @@ def _truthy(raw) -> F.Column:
     return raw.isNotNull() & (raw != "") & (F.coalesce(d, F.lit(1)) != 0)
 
 
+def sent_total(body: F.Column) -> F.Column:
+    """Sum of quantity x price over the products of an updateOrder request: sell
+    prices when a customer is named, else cost prices; 0 without products."""
+    def number(raw: F.Column) -> F.Column:
+        return F.trim(raw).try_cast("decimal(38,10)")
+
+    price = F.when(_truthy(body["customer_id"]), F.lit("sell")).otherwise(F.lit("cost"))
+    amounts = F.transform(body["products"], lambda e: number(e["quantity"]) * F.when(
+        price == "sell", number(e["product_sell_price"])).otherwise(
+            number(e["product_cost_price"])))
+    total = F.aggregate(amounts, F.lit(0).cast("decimal(38,6)"), lambda a, v: (
+        a + F.coalesce(v, F.lit(0))).cast("decimal(38,6)"))
+    return F.coalesce(total, F.lit(0).cast("decimal(38,6)"))
+
+
+def gst_of(base: F.Column, percent: float = 2.5) -> F.Column:
+    return base * F.lit(percent).cast("decimal(10,4)") / 100
+
+
 def order_reprice_batch(spark: SparkSession, source, out: str | None = None,
                         gst_percent: float = 2.5) -> DataFrame:
     """Apply updateOrder requests: total = sum of quantity x sent sell price
@@ -201,14 +234,11 @@ def order_cancel_batch(spark: SparkSession, source, out: str | None = None) -> D
     return written.select("id", "order_status", "changed")
 
 
-def order_delete_batch(spark: SparkSession, source, out: str | None = None,
-                       in_log_order: bool = False) -> DataFrame:
+def order_delete_batch(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Apply deleteOrder requests: remove the orders, their lines and links,
     then every invoice no remaining link names -- unless a remaining link
     has a NULL invoice_id (SQL NOT IN) or no requested id was an order.
 
-    ``in_log_order``: invoices made after the last of these requests stay.
-
     The NOT IN is split into a scalar NULL check and an anti join, so no
     side of it has to be broadcast.
     """
@@ -228,10 +258,6 @@ def order_delete_batch(spark: SparkSession, source, out: str | None = None,
     still_linked = links_w.where(F.col("invoice_id").isNotNull()).select(
         F.col("invoice_id").alias("id"), F.lit(True).alias("_linked")).distinct()
     stays = F.col("_linked").isNotNull() | ~any_deleted | null_link
-    if in_log_order:
-        last = deletions(t.write_requests, "/order/deleteOrder").select(
-            F.max("gone.received_at")).scalar()
-        stays |= F.coalesce(F.col("created_at") > last, F.lit(False))
     invoices = (t.invoices.join(still_linked, "id", "left").where(stays)
                 .drop("_linked"))
     invoices_w = write_table(invoices, folder, "invoices")

@@ -1,13 +1,10 @@
 """Replaying the request log onto the dump.
 
-``apply_requests`` applies one slice of the log to a snapshot: it runs the
-batch job of every route in dependency order (creates, then updates, then
-deletes) and assembles the next snapshot from what each job wrote -- a
-rewritten table replaces the table, appended rows are added to it. Where the
-order of requests to different routes matters within a slice, the jobs heed
-when each was received: stock moves count from the last update of their
-product on, orders are unknown to invoices made after their deletion. Slices
-follow each other in received order.
+``apply_requests`` applies one slice of the log to a snapshot: it works out the
+rows that the slice changes in each table (see ``changes``), with every request
+matched to the tables as it found them, and merges them into the tables
+once. So the result is that of applying the requests one by one, whatever the
+length of the slices.
 
 ``request_log_replay`` cuts the log into received-time windows and writes a
 complete snapshot per window plus a progress marker, so a stopped replay
@@ -19,52 +16,23 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schema import DUMP_TABLES, SCHEMAS
+from ..schema import DUMP_TABLES
 from ..session import work_dir
 from ..sources.requests import first_copies, route_path
 from ..sources.tables import Tables, as_tables
-from . import entities, invoices, orders, parties
+from . import changes
+from .entities import logo_upsert_batch
 from .exports import latest_version, mark_complete
 from ..streaming.requests import read_log_stream
 
-# Batch jobs in the order they apply within one slice, with the routes they read.
-# Product updates come before stock moves, which then count from the update on.
-STEPS = [
-    ("company_insert", entities.company_insert_batch, ("/users/createCompanyData",)),
-    ("entity_insert", entities.entity_insert_batch,
-     ("/customer/createCustomer", "/supplier/createSupplier", "/products/createProduct")),
-    ("order_create", orders.order_create_batch, ("/order/createOrder",)),
-    ("entity_update", entities.entity_update_batch,
-     ("/customer/updateCustomer", "/supplier/updateSupplier", "/products/updateProducts")),
-    ("invoice_create", partial(invoices.invoice_create_stock_batch, in_log_order=True),
-     ("/invoice/createInvoice",)),
-    ("image_replace", entities.image_replace_batch, ("/products/updateProducts",)),
-    ("logo_upsert", entities.logo_upsert_batch, ("/users/change_image",)),
-    ("company_update", entities.company_update_batch, ("/users/updateCompanyDetail",)),
-    ("order_reprice", orders.order_reprice_batch, ("/order/updateOrder",)),
-    ("order_cancel", orders.order_cancel_batch, ("/order/cancelOrder",)),
-    ("invoice_relink", invoices.invoice_relink_batch, ("/invoice/updateInvoices",)),
-    ("invoice_status", invoices.invoice_status_batch, ("/invoice/updateInvoiceStatus",)),
-    ("product_soft_delete", entities.product_soft_delete_batch, ("/products/deleteProducts",)),
-    ("invoice_delete", invoices.invoice_delete_batch, ("/invoice/deleteInvoice",)),
-    ("order_delete", partial(orders.order_delete_batch, in_log_order=True),
-     ("/order/deleteOrder",)),
-    ("customer_cascade", parties.customer_cascade_delete, ("/customer/deleteCustomer",)),
-    ("supplier_cascade", parties.supplier_cascade_delete, ("/supplier/deleteSupplier",)),
-]
+LOGO_ROUTE = "/users/change_image"
 #: The routes that change tables; clients may send any other path as well.
-ROUTES = sorted({route for _, _, routes in STEPS for route in routes})
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+ROUTES = [*changes.ROUTES, LOGO_ROUTE]
 
 
 def _index(version: str | None) -> int | None:
@@ -75,26 +43,19 @@ def _index(version: str | None) -> int | None:
 
 
 def apply_requests(spark: SparkSession, t: Tables, log: DataFrame, folder: str,
-                   paths: set[str] | None = None) -> dict[str, DataFrame]:
-    """Apply the requests in ``log`` to the snapshot ``t``; job outputs go
-    below ``folder``. Returns the next snapshot's tables (read from what the
-    jobs wrote). ``paths`` (the request paths present, if known) lets steps
-    without requests be skipped."""
+                   paths: set[str]) -> dict[str, DataFrame]:
+    """Apply the requests in ``log`` to the snapshot ``t``; the changed rows go
+    below ``folder``. Returns the next snapshot's tables. ``paths`` are the request
+    paths present."""
     frames = {name: t.get(name) for name in DUMP_TABLES}
-    for name, job, keys in STEPS:
-        if paths is not None and paths.isdisjoint(keys):
-            continue
-        step_folder = os.path.join(folder, name)
-        current = t.with_frames({**frames, "write_requests": log})
-        job(spark, current, step_folder).count()
-        for table in DUMP_TABLES:
-            cols = SCHEMAS[table].fieldNames()
-            full = os.path.join(step_folder, table)
-            added = os.path.join(step_folder, f"{table}_appended")
-            if _exists(spark, full):
-                frames[table] = spark.read.parquet(full).select(*cols)
-            elif _exists(spark, added):
-                frames[table] = frames[table].unionByName(spark.read.parquet(added).select(*cols))
+    if not paths.isdisjoint(changes.ROUTES):
+        for table, rows in changes.write_changes(t, log, os.path.join(folder, "changes")).items():
+            frames[table] = changes.merged(frames[table], rows)
+    if LOGO_ROUTE in paths:
+        logos = os.path.join(folder, "logos")
+        logo_upsert_batch(spark, t.with_frames({**frames, "write_requests": log}), logos).count()
+        frames["company_logo"] = spark.read.parquet(os.path.join(logos, "company_logo")).select(
+            *t.company_logo.columns)
     return frames
 
 

@@ -73,13 +73,17 @@ def is_json_object(body: Column) -> Column:
     another JSON value, single-quoted, or followed by anything).
 
     The parser stops at the end of the first value, so the text is also parsed
-    as a member of an object: anything behind it hides the next member.
+    as a member of an object: anything behind it hides the next member. Both
+    times it takes no single quotes, raw control characters or NaN, at any depth.
     """
+    def members(text: Column) -> Column:
+        return F.map_keys(F.from_json(text, "map<string,string>", {
+            "allowSingleQuotes": "false", "allowUnquotedControlChars": "false",
+            "allowNonNumericNumbers": "false"}))
+
     around = F.concat(F.lit('{"body":'), body, F.lit(',"end":1}'))
-    return F.coalesce(F.json_object_keys(body).isNotNull()
-                      & body.rlike(r'^\s*\{\s*["}]')
-                      & (F.json_object_keys(around) == F.array(F.lit("body"), F.lit("end"))),
-                      F.lit(False))
+    return F.coalesce(members(body).isNotNull() & body.rlike(r'^\s*\{\s*["}]')
+                      & (members(around) == F.array(F.lit("body"), F.lit("end"))), F.lit(False))
 
 
 def classify(requests: DataFrame) -> DataFrame:
@@ -117,16 +121,6 @@ def deleted_ids(log: DataFrame, route: str) -> DataFrame:
             .distinct())
 
 
-def deletions(log: DataFrame, route: str) -> DataFrame:
-    """(id, gone) of the rows that ``route`` deletes: ``gone`` is the
-    (received_at, request_id) of the first request naming the id."""
-    pat = "^" + re.escape(route) + r"/[0-9]+$"
-    return (log.where((F.col("method") == "DELETE") & F.col("path").rlike(pat))
-            .groupBy(path_id_of(F.col("path")).alias("id"))
-            .agg(F.min(F.struct("received_at", "request_id")).alias("gone"))
-            .where(F.col("id").isNotNull()))
-
-
 # --------------------------------------------------------------------------
 # Body schemas (every scalar as text; lists and objects kept as structure)
 # --------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from kontor.plans import history, replay
 from kontor.plans import invoices as PI
 from kontor.plans.exports import latest_version
 from kontor.streaming import requests as S
-from test_traps import build, customer, invoice, order, product
+from test_traps import build, customer, invoice, link, order, product
 
 START = dt.datetime(2026, 1, 2, 9, 0, tzinfo=dt.timezone.utc)
 
@@ -68,6 +68,26 @@ def test_replay_heeds_the_received_order_whatever_the_window(spark):
         assert len(stamps) == 3
 
 
+def test_deletions_and_relinks_take_turns_whatever_the_window(spark):
+    def relink(minute, invoice_id, orders):
+        return request(minute, "/invoice/updateInvoices", {
+            "invoiceId": invoice_id, "bill_to_address": "a", "ship_to_address": "b",
+            "due_date": "2026-03-01", "order_id": orders})
+
+    root = build(spark, customers=[customer(1), customer(2)],
+                 trade_orders=[order(1, 1), order(2, 1), order(3, 2)],
+                 invoices=[invoice(8), invoice(9)], order_in_invoices=[link(1, 9, 1), link(2, 8, 3)],
+                 write_requests=[request(5, "/order/deleteOrder/2", method="DELETE"),
+                                 request(6, "/customer/deleteCustomer/2", method="DELETE"),
+                                 relink(9, 9, 1), relink(10, 8, [1])])
+    for window in ("30 days", "5 minutes"):
+        out = tempfile.mkdtemp()
+        replay.request_log_replay(spark, root, out, window=window).collect()
+        last = latest_version(spark, os.path.join(out, "snapshots"), "_COMPLETE")
+        # Invoice 8 goes with its customer's order; 9 loses its link after the clean-up.
+        assert [r.id for r in spark.read.parquet(f"{last}/invoices.parquet").collect()] == [9]
+
+
 def test_company_insert(spark):
     body = {c: "x" for c in PE.COMPANY_REQUIRED} | {"gst": "2.5", "terms": "t" * 300}
     path = "/users/createCompanyData"

@@ -9,6 +9,8 @@ from kontor.sources.requests import is_json_object
 @pytest.mark.parametrize("body, valid", [
     ('{"a": 1}', True), (' {"a": {"b": [1, 2]}} ', True), ("{}", True),
     ('{"a":1} xyz', False), ('{"a":1}}', False), ("{'a':1}", False), ('{"a":1', False),
+    ("""{"a":'x'}""", False), ("""{"a":1,'b':2}""", False), ('{"a":["x\ny"]}', False),
+    ('{"a":NaN}', False), ('{"a":"it\'s"}', True),
     ("[1]", False), ("1", False), ("", False), (None, False)])
 def test_only_whole_json_objects_are_valid(spark, body, valid):
     rows = spark.createDataFrame([(body,)], "body string")
