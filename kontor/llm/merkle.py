@@ -9,7 +9,7 @@ Each level is one window: ``lag`` and ``lead`` at fixed offsets, masked by a
 node's slot in its run, give its siblings, and the first node of a run hashes
 them to the parent. A level holds a sixteenth of the rows of the one below, so
 texts are read once and only digests move. Positions come from a range-partitioned
-sort, and windows span blocks of a few thousand nodes, so a source may
+sort, and windows span blocks of 256 nodes, so a source may
 hold most of the documents.
 """
 
@@ -24,7 +24,7 @@ from .common import stored
 #: Nodes that share a parent.
 RUN = 16
 #: Nodes in one window partition; a multiple of ``RUN``.
-BLOCK = RUN ** 3
+BLOCK = RUN ** 2
 #: Columns of a document that its leaf vouches for, in this order.
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
