@@ -21,9 +21,9 @@ import sys
 import time
 import uuid
 
-from .operators import audit, invoices, orders, overview, parties, products, reports
-from .plans import (cascade, changes, entities, exports, history, ingest, replay, rollups,
-                    search_index)
+from .operators import audit, invoices, orders, overview, parties, products, reports, trends
+from .plans import (archive, cascade, changes, entities, exports, history, ingest, merge, replay,
+                    rollups, search_index)
 from .plans import invoices as invoice_jobs
 from .plans import orders as order_jobs
 from .plans import parties as party_jobs
@@ -51,6 +51,8 @@ JOBS = {
         audit.order_party_consistency, audit.order_total_check, audit.request_lateness_report,
         reports.party_invoice_exposure, reports.monthly_gst_report, reports.reorder_report,
         reports.duplicate_entities, reports.order_line_facts, history.product_stock_history,
+        trends.customer_retention, trends.products_bought_together, trends.stock_layers,
+        trends.demand_forecast, archive.order_archive, merge.entity_merge,
         ingest.request_log_ingest, ingest.snapshot_ingest,
         order_jobs.order_create_batch, order_jobs.order_reprice_batch,
         order_jobs.order_cancel_batch, order_jobs.order_delete_batch,

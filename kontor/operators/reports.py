@@ -131,6 +131,20 @@ def reorder_report(spark: SparkSession, source, as_of: str = AS_OF, days: int =
                     "supplier_name"))
 
 
+def entered_again(rows: DataFrame, label: str) -> DataFrame:
+    """Rows of a table that share their ``label`` with another row: (id, label,
+    keep_id, group_size). ``keep_id`` is the smallest id of the group.
+
+    Labels are equal if they differ in case and white space alone.
+    """
+    named = (rows.select("id", F.col(label).alias("label"), F.trim(F.regexp_replace(
+        F.lower(label), r"\s+", " ")).alias("key")).where("key <> ''"))
+    groups = (named.groupBy("key").agg(F.min("id").alias("keep_id"),
+                                       F.count("*").alias("group_size"))
+              .where("group_size > 1"))
+    return named.join(groups, "key").drop("key")
+
+
 def duplicate_entities(spark: SparkSession, source) -> DataFrame:
     """Customers, suppliers and products entered more than once, the smallest
     id of each group, and how many orders or lines use each entry.
@@ -144,14 +158,9 @@ def duplicate_entities(spark: SparkSession, source) -> DataFrame:
                ("product", t.products, "code", t.product_in_order, "product_id")]
     found = None
     for entity, rows, label, facts, column in sources:
-        named = (rows.select("id", F.col(label).alias("label"), F.trim(F.regexp_replace(
-            F.lower(label), r"\s+", " ")).alias("key")).where("key <> ''"))
-        groups = (named.groupBy("key").agg(F.min("id").alias("keep_id"),
-                                           F.count("*").alias("group_size"))
-                  .where("group_size > 1"))
         uses = (facts.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("id"))
                 .agg(F.count("*").alias("uses")))
-        part = named.join(groups, "key").join(uses, "id", "left").select(
+        part = entered_again(rows, label).join(uses, "id", "left").select(
             F.lit(entity).alias("entity"), "id", "label", "keep_id", "group_size",
             F.coalesce("uses", F.lit(0)).cast("bigint").alias("uses"))
         found = part if found is None else found.unionByName(part)
