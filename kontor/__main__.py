@@ -22,8 +22,8 @@ import time
 import uuid
 
 from .operators import audit, invoices, orders, overview, parties, products, reports, trends
-from .plans import (archive, cascade, changes, entities, exports, history, ingest, merge, replay,
-                    rollups, search_index)
+from .plans import (archive, cascade, changes, companies, entities, exports, history, ingest,
+                    merge, replay, rollups, search_index, versions)
 from .plans import invoices as invoice_jobs
 from .plans import orders as order_jobs
 from .plans import parties as party_jobs
@@ -53,6 +53,7 @@ JOBS = {
         reports.duplicate_entities, reports.order_line_facts, history.product_stock_history,
         trends.customer_retention, trends.products_bought_together, trends.stock_layers,
         trends.demand_forecast, archive.order_archive, merge.entity_merge,
+        versions.entity_versions, companies.company_register,
         ingest.request_log_ingest, ingest.snapshot_ingest,
         order_jobs.order_create_batch, order_jobs.order_reprice_batch,
         order_jobs.order_cancel_batch, order_jobs.order_delete_batch,

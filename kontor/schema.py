@@ -76,6 +76,10 @@ SCHEMAS: dict[str, StructType] = {
         ("request_id", StringType()), ("received_at", TimestampType()),
         ("logged_at", TimestampType()), ("method", StringType()),
         ("path", StringType()), ("body", StringType())),
+    "company_requests": _struct(
+        ("request_id", StringType()), ("received_at", TimestampType()),
+        ("logged_at", TimestampType()), ("method", StringType()),
+        ("path", StringType()), ("body", StringType()), ("new_id", LongType())),
 }
 
 # The dump's tables, in the order reports list them.

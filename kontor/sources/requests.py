@@ -30,19 +30,20 @@ DELETE_ROUTES = ("deleteOrder", "deleteInvoice", "deleteCustomer",
 _DELETE_PATH = r"^(.*/(?:" + "|".join(DELETE_ROUTES) + r"))(/[^/]*)?$"
 
 
-def first_copies(log: DataFrame) -> DataFrame:
+def first_copies(log: DataFrame, *more: str) -> DataFrame:
     """One row per request_id: the copy with the smallest logged_at, with
-    ``first_logged_at`` and ``copies`` (number of rows of the request).
+    ``first_logged_at``, ``copies`` (number of rows of the request) and the
+    columns named in ``more``.
 
     Copies of one request are few, so the per-key aggregate is small; the
     partial aggregation collapses copies before the shuffle.
     """
-    first = F.min_by(F.struct("received_at", "method", "path", "body"), "logged_at")
+    first = F.min_by(F.struct("received_at", "method", "path", "body", *more), "logged_at")
     return (log.groupBy("request_id")
             .agg(first.alias("f"), F.min("logged_at").alias("first_logged_at"),
                  F.count(F.lit(1)).cast("int").alias("copies"))
             .select("request_id", "f.received_at", "first_logged_at", "copies",
-                    "f.method", "f.path", "f.body"))
+                    "f.method", "f.path", "f.body", *(f"f.{c}" for c in more)))
 
 
 def is_delete_path(path: Column) -> Column:
