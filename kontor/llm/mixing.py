@@ -63,9 +63,10 @@ def source_targets(sized: DataFrame, weights: Sequence[int] = WEIGHTS,
         .cast("double").alias("target"))
 
 
-def copies(rate: Column, *identity: Column, seed: int = 0) -> Column:
-    """How often a document is emitted: ``floor(rate)`` plus a seeded draw."""
-    bits = F.xxhash64(F.lit(seed), *identity).bitwiseAND(F.lit((1 << 53) - 1))
+def copies(rate: Column, draw: Column) -> Column:
+    """How often a document is emitted: ``floor(rate)``, and once more if its
+    ``draw``, a 64-bit hash, falls into the fraction that is left."""
+    bits = draw.bitwiseAND(F.lit((1 << 53) - 1))
     extra = (bits / F.lit(float(1 << 53)) < rate - F.floor(rate)).cast("long")
     return F.floor(rate).cast("long") + extra
 
@@ -80,7 +81,8 @@ def mixed_counts(docs: DataFrame, weights: Sequence[int] = WEIGHTS,
     source has no words. Rows that repeat both id and text draw alike.
     """
     sized = docs.select(F.struct("*").alias("row"), F.col("source"),
-                        word_count(F.col("text")).alias("size"))
+                        word_count(F.col("text")).alias("size"),
+                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
     targets = stored(source_targets(sized.select("source", "size"), weights,
                                     max_repeats), "source_targets")
     targets = targets.withColumnRenamed("source", "target_source")
@@ -88,8 +90,7 @@ def mixed_counts(docs: DataFrame, weights: Sequence[int] = WEIGHTS,
                   F.col("target") / F.col("source_size")).otherwise(0.0)
     return (sized.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
             .select("row", "size", "source_size", "target",
-                    copies(rate, F.col("row.doc_id"), F.col("size"), seed=seed)
-                    .alias("n_copies")))
+                    copies(rate, F.col("draw")).alias("n_copies")))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 
@@ -55,6 +56,22 @@ def test_documents_repeat_at_the_rate_of_their_source(spark):
     assert sorted(map(str, counts)) == sorted(map(str, mixing.mixed_counts(docs).collect()))
 
 
+def test_documents_without_id_draw_by_their_text(spark):
+    rows = [(None, f"w{i} one two", "a") for i in range(3000)]
+    rows += [(i, "w " * 3, "b") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    own = [r for r in mixing.mixed_counts(docs).collect() if r.row.source == "a"]
+    assert abs(sum(r.size * r.n_copies for r in own) / own[0].target - 1) < 0.05
+
+
+def test_words_taken_from_every_document(spark, odd):
+    rows = mixing.source_mix(spark, odd).collect()
+    words = {r.doc_id: len([w for w in re.split("[ \t-\r]+", r.text or "") if w])
+             for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    assert {r.doc_id: r["size"] for r in rows} == words and len(rows) == len(words)
+    assert all(r.taken in (0, r["size"], 2 * r["size"], 3 * r["size"]) for r in rows)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mixed(docs).count() == 0
