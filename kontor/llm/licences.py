@@ -116,14 +116,18 @@ def train(seed: int = 0, copies: int = 60) -> tuple[list[str], list[str], np.nda
     return classes, known, weights * scales[int(np.argmin(loss))]
 
 
+#: What tells documents apart, also those without an id.
+DOCUMENT = ("doc_id", "text_hash")
+
+
 def found_licences(docs: DataFrame) -> DataFrame:
-    """Confirmed notices: (doc_id, paragraph, licence, probability).
+    """Confirmed notices: (doc_id, text_hash, paragraph, licence, probability).
 
     ``paragraph`` is the line, counted from 0, of the first words peculiar to
     the licence. Single lines are judged first; what they leave is judged in
     overlapping stretches that hold any notice whole, however it is wrapped.
-    Null and empty texts have none; rows that share a doc_id are looked at as
-    one document.
+    Null and empty texts have none. Ids may be missing or shared by different
+    texts; rows that share both id and text have their notices once.
     """
     spark = docs.sparkSession
     classes, known, weights = train()
@@ -141,19 +145,19 @@ def found_licences(docs: DataFrame) -> DataFrame:
     words = F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(
         F.filter(F.split(F.lower(line), "[^a-z]+"), lambda w: w != ""),
         lambda w: F.struct(w.alias("word"), i.alias("line")))))
-    pairs = docs.select("doc_id", words.alias("words")).where(F.size("words") > 1).select(
-        "doc_id", F.posexplode(F.zip_with(
+    pairs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words.alias("words")).where(
+        F.size("words") > 1).select(*DOCUMENT, F.posexplode(F.zip_with(
             F.slice("words", F.lit(1), F.size("words") - 1),
             F.slice("words", F.lit(2), F.size("words") - 1),
             lambda a, b: F.struct(F.concat_ws(" ", a["word"], b["word"]).alias("pair"),
                                   a["line"].alias("line"), b["line"].alias("last"))))
-        .alias("at", "both")).select("doc_id", "at", "both.*")
+        .alias("at", "both")).select(*DOCUMENT, "at", "both.*")
     hits = stored(pairs.join(model.select("pair"), "pair"), "notice_pairs")
 
     def judged(hits: DataFrame) -> DataFrame:
         """The best family of every ``unit`` of a document, if confirmed."""
-        sums = (hits.groupBy("doc_id", "unit", "pair").agg(F.min("line").alias("line"))
-                .join(model, "pair").groupBy("doc_id", "unit").agg(
+        sums = (hits.groupBy(*DOCUMENT, "unit", "pair").agg(F.min("line").alias("line"))
+                .join(model, "pair").groupBy(*DOCUMENT, "unit").agg(
             *(F.sum(F.col("weights")[k]).alias(f"w{k}") for k in range(len(classes))),
             *(F.count_if(F.col("held")[k]).alias(f"n{k}") for k in range(len(notices))),
             *(F.min(F.when(F.col("own")[k], F.col("line"))).alias(f"l{k + 1}")
@@ -173,28 +177,34 @@ def found_licences(docs: DataFrame) -> DataFrame:
                 for i, (f, n) in enumerate(notices)]
         fits = F.filter(F.array(*fits), lambda n: (n["share"] >= LEAST_SHARE)
                         & n["paragraph"].isNotNull())
-        return (sums.select("doc_id", F.array_max(fits).alias("best"))
+        return (sums.select(*DOCUMENT, F.array_max(fits).alias("best"))
                 .where(F.col("best.probability") >= LEAST_PROBABILITY)
-                .select("doc_id", "best.paragraph", "best.licence", "best.probability"))
+                .select(*DOCUMENT, "best.paragraph", "best.licence", "best.probability"))
 
     single = stored(judged(hits.where("line = last").withColumn("unit", F.col("line"))),
                     "line_notices")
-    settled = single.select(F.col("doc_id").alias("id"), "paragraph")
+    settled = single.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "paragraph")
     left = hits.join(settled, hits["doc_id"].eqNullSafe(settled["id"])
+                     & (F.col("text_hash") == F.col("hash"))
                      & (F.col("line") == F.col("paragraph")), "left_anti")
     # Twice the longest notice, so that a few words more do no harm.
     step = 2 * max(len(n.split()) for ns in NOTICES.values() for n in ns)
     unit = F.floor(F.col("at") / step)
     wrapped = judged(left.withColumn("unit", F.explode(F.array(unit, unit - 1))))
-    return single.union(wrapped.groupBy("doc_id", "paragraph", "licence")
+    return single.union(wrapped.groupBy(*DOCUMENT, "paragraph", "licence")
                         .agg(F.max("probability").alias("probability")))
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The most certain licence notice of every document, or ``unknown``."""
+    """The most certain licence notice of every document, or ``unknown``, and
+    the names of all licences found in it."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
-    best = found_licences(docs).groupBy("doc_id").agg(F.max(
-        F.struct("probability", (-F.col("paragraph")).alias("before"), "licence")).alias("best"))
-    return docs.select("doc_id").join(best, "doc_id", "left").select(
+    found = found_licences(docs).groupBy(F.col("doc_id").alias("id"), "text_hash").agg(
+        F.max(F.struct("probability", (-F.col("paragraph")).alias("before"), "licence"))
+        .alias("best"), F.array_sort(F.collect_set("licence")).alias("licences"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("hash"))
+    return rows.join(found, F.col("doc_id").eqNullSafe(F.col("id"))
+                     & (F.col("hash") == F.col("text_hash")), "left").select(
         "doc_id", F.coalesce("best.licence", F.lit(UNKNOWN)).alias("licence"),
-        "best.probability", (-F.col("best.before")).alias("paragraph"))
+        "best.probability", (-F.col("best.before")).alias("paragraph"),
+        F.coalesce("licences", F.array().cast("array<string>")).alias("licences"))

@@ -1,3 +1,5 @@
+import pytest
+
 from kontor.llm import licences
 
 
@@ -45,3 +47,26 @@ def test_related_licences_are_told_apart(spark):
     found = {i: "unknown" for i in range(len(texts))}
     found |= {r.doc_id: r.licence for r in licences.found_licences(docs).collect()}
     assert list(found.values()) == list(texts)
+
+
+def test_every_document_has_its_own_licences(spark, tmp_path):
+    # Made-up texts; halves of one notice in two documents are no notice.
+    texts = ["Licensed under the\nApache License, Version 2.0.",
+             "Released under the MIT License.\n\nProse.\nLicensed under CC BY-NC 4.0.",
+             "Redistribution and use in source and binary forms, with or", None,
+             "without modification, are permitted provided that the following conditions are met:"]
+    spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    found = sorted(r.licences for r in licences.document_licences(spark, str(tmp_path)).collect())
+    alone = [licences.found_licences(spark.createDataFrame([(1, t)], "doc_id long, text string"))
+             for t in texts]
+    assert found == sorted(sorted({r.licence for r in one.collect()}) for one in alone)
+    assert ["CC-BY-NC", "MIT"] in found
+
+
+@pytest.mark.parametrize("line", ["Released under the MIT License.", "Plain prose."])
+def test_ids_shared_by_different_texts(spark, line):
+    docs = spark.createDataFrame([(1, line), (1, "Licensed under CC BY-NC 4.0."), (1, line)],
+                                 "doc_id long, text string")
+    found = sorted(r.licence for r in licences.found_licences(docs).collect())
+    assert found == ["CC-BY-NC"] + ["MIT"] * ("MIT" in line)
