@@ -210,7 +210,9 @@ def print_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
             yield _group_links(keys, values.view(np.uint64), distance)
 
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (prints.select("print").repartition(tasks, "print")
+    # Dealt by a hash of the fingerprint: rows that are dealt by the fingerprint
+    # already would stay in the few partitions that they have.
+    return (prints.select("print").repartition(tasks, F.xxhash64("print"))
             .mapInArrow(deal, "key long, print long").repartition("key").sortWithinPartitions("key")
             .mapInArrow(meet, "a long, b long"))
 

@@ -85,3 +85,10 @@ def test_every_group_keeps_one_document_whatever_its_ids(spark):
     assert len(kept) == 6
     assert set(kept) == {(None, a, "x"), (None, b, "x"), (7, c, "x"), (3, d, "x"),
                          (9, e, "x"), (None, None, "x")}
+
+
+def test_keys_are_made_in_as_many_tasks_as_there_are_partitions(spark):
+    prints = (spark.range(0, 4000, 1, 1).selectExpr("id % 2000 AS print")
+              .repartition(2, "print").distinct())
+    plan = simhash.print_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("xxhash64(print") == 1
