@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.paging import after_cursor_newest_first, page_envelope
-from ..functions.ranking import newest_first, oldest_first, with_position
+from ..functions.ranking import newest_first, numbered, oldest_first, with_position
 from ..functions.search import any_word_matches, id_text
 from ..sources.tables import Tables, as_tables
 
@@ -98,7 +98,7 @@ def customer_rollup(spark: SparkSession, source) -> DataFrame:
     numbered newest first (created_at DESC NULLS FIRST, id)."""
     t = as_tables(spark, source)
     rows = _attach_counts(t.customers.select(*CUSTOMER_COLUMNS), customer_counts(t))
-    return with_position(rows, newest_first())
+    return numbered(rows, t.customers.select("id", "created_at"), newest_first())
 
 
 def supplier_rollup(spark: SparkSession, source) -> DataFrame:
@@ -107,7 +107,7 @@ def supplier_rollup(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     rows = _attach_counts(t.suppliers.select("id", "name", "created_at"),
                           supplier_counts(t))
-    return with_position(rows, newest_first())
+    return numbered(rows, t.suppliers.select("id", "created_at"), newest_first())
 
 
 DEFAULT_CUSTOMER_QUERY = "trading mart 30001"
@@ -231,7 +231,7 @@ def customer_lookup(spark: SparkSession, source,
     """
     t = as_tables(spark, source)
     wanted = spark.createDataFrame([(int(i),) for i in ids], "id bigint")
-    return t.customers.join(F.broadcast(wanted), "id", "left_semi")
+    return t.customers.join(wanted, "id", "left_semi")
 
 
 def party_counts(spark: SparkSession, source) -> DataFrame:
@@ -278,6 +278,7 @@ def supplier_order_pages(spark: SparkSession, source) -> DataFrame:
 
     Positions per supplier come from the range-partitioned ranking, so the
     hot supplier is spread over many tasks rather than one window partition.
+    Only the columns that decide the order are ranked.
     """
     t = as_tables(spark, source)
     orders = t.trade_orders.select(F.col("id").alias("order_id"), "supplier_id",
@@ -288,10 +289,12 @@ def supplier_order_pages(spark: SparkSession, source) -> DataFrame:
             .join(_line_counts(t), "order_id", "left")
             .withColumn("line_count",
                         F.coalesce("line_count", F.lit(0)).cast("bigint")))
-    ranked = with_position(rows, oldest_first("created_at", "order_id"),
-                           by=["supplier_id"])
+    keys = orders.select("order_id", "supplier_id", "created_at").join(
+        sup.select("supplier_id"), "supplier_id", "left_semi")
+    ranked = with_position(keys, oldest_first("created_at", "order_id"), by=["supplier_id"])
     totals = ranked.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("total_orders"))
-    return ranked.join(totals, "supplier_id").select(
+    return rows.join(ranked.select("order_id", "position"), "order_id").join(
+        totals, "supplier_id").select(
         "supplier_id", "supplier_name", "order_id", "created_at", "total_amount",
         "order_status", "line_count", "position", "total_orders")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.fold import fill_missing_list
-from ..functions.ranking import newest_first, with_position
+from ..functions.ranking import newest_first, numbered
 from ..functions.search import any_word_matches
 from ..sources.tables import Tables, as_tables
 
@@ -27,11 +27,18 @@ PRODUCT_COLUMNS = ["id", "name", "code", "quantity", "cost_price", "sell_price",
                    "status", "created_at"]
 
 
-def image_lists(t: Tables) -> DataFrame:
-    """product_id -> image_url values sorted ascending (binary), repeats kept."""
-    return (t.product_images.where(F.col("product_id").isNotNull())
-            .groupBy(F.col("product_id").alias("id"))
-            .agg(F.sort_array(F.collect_list("image_url")).alias("product_images")))
+def image_lists(t: Tables, only: DataFrame | None = None) -> DataFrame:
+    """product_id -> image_url values sorted ascending (binary), repeats kept.
+
+    ``only`` (a DataFrame with an ``id`` column) restricts the work to those
+    products before any list is built.
+    """
+    images = t.product_images.where(F.col("product_id").isNotNull()).select(
+        F.col("product_id").alias("id"), "image_url")
+    if only is not None:
+        images = images.join(only.select("id"), "id", "left_semi")
+    return images.groupBy("id").agg(
+        F.sort_array(F.collect_list("image_url")).alias("product_images"))
 
 
 def with_images(products: DataFrame, t: Tables, empty: str) -> DataFrame:
@@ -48,7 +55,8 @@ def product_catalogue(spark: SparkSession, source) -> DataFrame:
                      "created_at"))
     total = shown.select(F.count(F.lit(1))).scalar()
     rows = with_images(shown, t, "null_element")
-    return with_position(rows, newest_first()).withColumn("total_products", total)
+    return numbered(rows, shown.select("id", "created_at"), newest_first()).withColumn(
+        "total_products", total)
 
 
 def product_detail(spark: SparkSession, source) -> DataFrame:
@@ -66,7 +74,8 @@ def product_search(spark: SparkSession, source,
     t = as_tables(spark, source)
     hits = (t.products.select("id", "name", "code", "status")
             .where(any_word_matches([F.col("name"), F.col("code")], q)))
-    return with_images(hits, t, "null_element")
+    return fill_missing_list(hits.join(image_lists(t, only=hits), "id", "left"),
+                             "product_images", "null_element")
 
 
 def recent_products(spark: SparkSession, source, n: int = 5) -> DataFrame:
@@ -79,9 +88,8 @@ def recent_products(spark: SparkSession, source, n: int = 5) -> DataFrame:
     top = (t.products.select("id", "name", "created_at", "status")
            .orderBy(*newest_first()).limit(n))
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())))
-    imgs = image_lists(t).join(F.broadcast(top.select("id")), "id", "left_semi")
-    out = fill_missing_list(ranked.join(imgs, "id", "left"), "product_images",
-                            "null_element")
+    out = fill_missing_list(ranked.join(image_lists(t, only=top), "id", "left"),
+                            "product_images", "null_element")
     return out.select(F.col("rank").cast("int"), "id", "name", "created_at",
                       "status", "product_images")
 

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.paging import page
 from ..operators import invoices as inv_ops
 from ..operators import orders as order_ops
 from ..operators import parties as party_ops
@@ -148,6 +149,28 @@ READ_MODELS = {
 }
 
 
+def in_list_order(model: DataFrame) -> DataFrame:
+    """``model`` cut into files by ranges of ``position``, so that a page of it
+    lies in one or two files; models without positions stay as they are."""
+    if "position" not in model.columns:
+        return model
+    return model.repartitionByRange("position").sortWithinPartitions("position")
+
+
+def served_page(spark: SparkSession, target: str, model: str, page_no: int,
+                limit: int = 10) -> DataFrame:
+    """Page ``page_no`` (from 0) of a read model that the refresh wrote to ``target``.
+
+    Reads the newest complete version. Its files hold ranges of positions, and
+    the scan skips all whose range lies outside the page: a late page costs
+    what the first one costs. A page past the end is empty.
+    """
+    version = latest_version(spark, target, "_COMPLETE")
+    if version is None:
+        raise FileNotFoundError(f"no complete version of the read models in {target}")
+    return page(spark.read.parquet(f"{version}/{model}"), page_no, limit).orderBy("position")
+
+
 def read_model_refresh(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Rebuild the served read models from the current tables, write each as
     a table of a new version, mark the version complete only after all of
@@ -158,7 +181,7 @@ def read_model_refresh(spark: SparkSession, source, out: str | None = None) -> D
     counts = []
     for name, build in READ_MODELS.items():
         path = os.path.join(version, name)
-        build(spark, t).write.mode("errorifexists").parquet(path)
+        in_list_order(build(spark, t)).write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
         counts.append(written.agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("model"), "rows"))

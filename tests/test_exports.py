@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from kontor.operators import orders as O
 from kontor.plans import exports as X
@@ -84,3 +85,28 @@ def test_read_model_refresh_counts(spark, small):
     for name, n in report.items():
         assert spark.read.parquet(os.path.join(version, name)).count() == n
     assert report["order_list"] == spark.read.parquet(f"{small}/trade_orders.parquet").count()
+
+
+def test_a_page_of_a_read_model_reads_one_range_of_files(spark, small, monkeypatch):
+    out = tempfile.mkdtemp()
+    with pytest.raises(FileNotFoundError):
+        X.served_page(spark, out, "order_list", 0)
+    monkeypatch.setattr(X, "READ_MODELS", {"order_list": O.order_list})
+    # Small neighbouring ranges would otherwise be merged into one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        X.read_model_refresh(spark, small, out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    model = spark.read.parquet(os.path.join(X.latest_version(spark, out, "_COMPLETE"),
+                                            "order_list"))
+    ranges = sorted((r.low, r.high) for r in model.groupBy(F.input_file_name()).agg(
+        F.min("position").alias("low"), F.max("position").alias("high")).collect())
+    assert len(ranges) > 1
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    total = model.count()
+    for page_no in (0, total // 20, total // 10, total):
+        rows = X.served_page(spark, out, "order_list", page_no)
+        assert "GreaterThanOrEqual(position," in rows._jdf.queryExecution().toString()
+        assert [r.position for r in rows.collect()] == list(
+            range(page_no * 10 + 1, min(page_no * 10 + 10, total) + 1))
