@@ -36,6 +36,29 @@ REMEMBERED = 400_000
 #: White space between words, as a character class.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+#: Capitals of Unicode 16 and 17 as ranges (first, last, small letter of the first);
+#: ``str.lower`` of older Python versions leaves them as they are.
+NEW_CAPITALS = [
+    (0x1C89, 0x1C89, 0x1C8A), (0xA7CB, 0xA7CB, 0x0264), (0xA7CC, 0xA7CC, 0xA7CD),
+    (0xA7CE, 0xA7CE, 0xA7CF), (0xA7D2, 0xA7D2, 0xA7D3), (0xA7D4, 0xA7D4, 0xA7D5),
+    (0xA7DA, 0xA7DA, 0xA7DB), (0xA7DC, 0xA7DC, 0x019B), (0x10D50, 0x10D65, 0x10D70),
+    (0x16EA0, 0x16EB8, 0x16EBB),
+]
+SMALL = {c: small + c - first for first, last, small in NEW_CAPITALS
+         for c in range(first, last + 1)}
+
+#: Letters and digits that Unicode gained after version 16, in hex. The
+#: vocabulary's split pattern is read by that version and takes them for marks.
+NEW_LETTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1
+1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF
+18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+3D000-3FC3F
+"""
+
 #: White space to ``str.split``, but letters of a word here.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
@@ -76,8 +99,11 @@ class WordEncoder:
         self.automaton.make_automaton()
         self.edge = functools.cache(self.edge)
         self.compatible = functools.lru_cache(1 << 18)(self.compatible)
+        new = "".join("-".join(chr(int(c, 16)) for c in entry.split("-"))
+                      for entry in NEW_LETTERS.split())
+        letter, digit = (rf"[\p{{{kind}}}--[{new}]]" for kind in "LN")
         self.split = regex.compile(
-            rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
+            rf"'s|'t|'re|'ve|'m|'ll|'d|{letter}+|{digit}|[^{SPACE}{letter}{digit}]+", regex.V1)
         self.space = regex.compile(f"[{SPACE}]+")
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.known: dict[str, tuple[int, str, str]] = {}
@@ -154,7 +180,7 @@ class WordEncoder:
                 continue
             if not part.isascii():
                 # Capital sigma becomes the plain small one, also at a word's end.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ").translate(SMALL)
             part = part.lower()
             chunks = self.space.split(part) if SEPARATORS.search(part) else part.split()
             found += [known.get(w) or self.look_up(w) for w in chunks]

@@ -1,4 +1,5 @@
 import hashlib
+import json
 import os
 import random
 
@@ -35,6 +36,21 @@ def test_ids_and_text_equal_the_tokenizers_library(spark, vocabulary):
         assert digests[i].ids_sha256 == hashlib.sha256(found[i].ids.encode()).hexdigest()
 
 
+def test_every_code_point_is_encoded_like_the_library(vocabulary):
+    library = Tokenizer.from_file(vocabulary)
+    library.no_truncation()
+    library.no_padding()
+    with open(vocabulary, encoding="utf-8") as f:
+        encoder = bpe.WordEncoder(json.load(f))
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    # Made up for the test: 32 neighbouring code points between letters and digits.
+    texts = ["".join(f"a{chr(c)}b1{chr(c)}!" for c in points[i:i + 32])
+             for i in range(0, len(points), 32)]
+    found = library.encode_batch(texts, add_special_tokens=False)
+    assert not [hex(ord(t[1])) for t, ids in zip(texts, found)
+                if encoder.encode(t)[1] != " ".join(map(str, ids.ids))]
+
+
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.encoded(docs, vocabulary).count() == 0
