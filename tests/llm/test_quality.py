@@ -1,6 +1,8 @@
+import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from kontor.llm import quality
 
@@ -30,6 +32,30 @@ def test_grades_of_new_texts(spark):
     assert quality.graded(odd, model).count() == 3
 
 
+def test_grades_of_documents_kept_aside(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    ratings = labels.select("doc_id", quality.grade(F.col("quality"), F.col("toxic")).alias("grade"))
+    aside = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    model = quality.fitted(docs, ratings.where(~aside), 3)
+    rows = (quality.graded(docs.join(ratings.where(aside), "doc_id", "left_semi"), model)
+            .join(ratings, "doc_id").where("grade is not null").collect())
+    found = np.zeros((3, 3), int)
+    for r in rows:
+        found[r.grade, round(r.expected_grade)] += 1
+    right = found.diagonal() / found.sum(axis=1)
+    # Junk, readable but toxic, good.
+    assert right[0] > 0.95 and right[1] > 0.4 and right[2] > 0.95, found
+
+
+def test_every_document_gets_a_grade(spark, odd):
+    rows = quality.document_grades(spark, odd).collect()
+    assert len(rows) == spark.read.parquet(f"{odd}/documents.parquet").count()
+    assert all(0 <= r.expected_grade <= 2 for r in rows)
+    assert all(r.selected == (r.tail_probability >= quality.LEAST_PROBABILITY) for r in rows)
+
+
 def test_without_ratings_or_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     ratings = spark.createDataFrame([], "doc_id long, grade int")
