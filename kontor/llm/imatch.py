@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored, table
+from .common import stored
 
 #: Hashed terms; a rare term shares its place with about as many others as a
 #: document has terms, divided by this number, for each document.
@@ -146,9 +146,11 @@ def with_found(rows: DataFrame, known: DataFrame, found: Callable[[Column], Colu
     return held.select(*rows.columns, found(F.col("levels of terms")).alias(name))
 
 
-def with_parts(rows: DataFrame, known: DataFrame, text: str, name: str) -> DataFrame:
-    """``rows`` with a struct column ``name``: the column ``text`` and its parts."""
-    return with_found(rows, known, lambda levels: text_and_parts(F.col(text), levels), name)
+def with_parts(rows: DataFrame, known: DataFrame, texts: str, name: str) -> DataFrame:
+    """``rows`` with an array column ``name``: for each text of the array column
+    ``texts``, a struct of the text and its parts."""
+    return with_found(rows, known, lambda levels: F.transform(
+        F.col(texts), lambda t: text_and_parts(t, levels)), name)
 
 
 def text_and_parts(text: Column, levels: Column) -> Column:
@@ -175,80 +177,25 @@ def as_text(parts: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """(doc_id, fingerprint) of every text; null counts as empty."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return with_parts(texts, known, "text", "found").select(
-        "doc_id", as_text(F.col("found.parts")).alias("fingerprint"))
+    """(doc_id, fingerprint) of every text; null counts as empty, and all empty
+    texts have the same fingerprint. An empty table gives no rows."""
+    texts = docs.select("doc_id", F.array(F.coalesce("text", F.lit(""))).alias("texts"))
+    return with_parts(texts, known, "texts", "found").select(
+        "doc_id", as_text(F.col("found")[0]["parts"]).alias("fingerprint"))
 
 
-def with_next(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """(doc_id, this, next): each text and its fingerprint with those of the
-    next doc_id, both as structs of text and parts.
+def compared(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """How alike the texts of each row are: ``rows`` with its array column
+    ``texts`` replaced by ``found``.
 
-    The last is followed by the first; rows without doc_id come last, rows that
-    share one follow each other by a hash of their texts. Documents are cut into
-    ranges of doc_id, those without one into ranges of that hash. Each is sorted
-    in its own task, so texts move once; the first text of every range comes
-    from a small table.
+    ``found`` has a struct for every text: the text, its fingerprint, and the
+    likeness of that to the first text's fingerprint, from 0 to 1. No text may be
+    null. Other columns stay, whatever their names.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.agg(F.percentile_approx(
-        "doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10_000)).first()[0] or []
-    cuts = F.array(*map(F.lit, sorted(set(cuts)))).cast("array<long>")
-    hashed = F.floor((F.xxhash64("text") / 2.0 ** 64 + 0.5) * ranges).cast("int")
-    part = F.when(F.col("doc_id").isNull(), F.size(cuts) + 1 + hashed).otherwise(
-        F.size(F.filter(cuts, lambda c: c <= F.col("doc_id"))))
-    rows = rows.withColumn("part", part)
-    rows = rows.withColumn("hash", F.xxhash64("text"))
-    place = F.struct("doc_id", "hash")
-    heads = rows.groupBy("part").agg(F.min(place).alias("place"))
-    heads = stored(heads, "range_heads")  # one row for each range
-    first = (rows.select("part", place.alias("place"), "text")
-             .join(F.broadcast(heads.withColumnsRenamed({"part": "p", "place": "head"})),
-                   (F.col("part") == F.col("p")) & F.col("place").eqNullSafe(F.col("head")))
-             .groupBy("part").agg(F.first("text").alias("head_text")))
-    order = Window.orderBy("p")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = with_parts(first, known, "head_text", "head").select(
-        F.col("part").alias("p"), "head")
-    first = stored(first.select("p", F.coalesce(
-        F.lead("head").over(order), F.first("head").over(whole)).alias("then")), "range_texts")
-    inside = Window.partitionBy("part").orderBy("doc_id", "hash")
-    led = (with_parts(rows, known, "text", "this")
-           .select("doc_id", "part", "this", F.lead("this").over(inside).alias("led")))
-    return (led.join(first, F.col("part") == F.col("p"), "left")
-            .select("doc_id", "this", F.coalesce("led", "then").alias("next")))
-
-
-def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How fingerprints take an edit: every document, its text with the second
-    half replaced by the start of the next document, and that next document.
-
-    Null texts count as empty; all empty texts have the same fingerprint. An
-    empty table gives no rows.
-    """
-    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
-    known = lexicon(docs.where("text is not null"))
-    text = F.col("this.text")
-    length = F.char_length(text)
-    half = F.floor(length / 2).cast("int")
-
-    def edited(levels: Column) -> Column:
-        return named(F.col("next"), lambda then: F.struct(
-            then["parts"].alias("next_parts"), text_and_parts(F.concat(
-                F.substring(text, F.lit(1), length - half),
-                F.substring(then["text"], F.lit(1), half)), levels).alias("edited")))
-
-    rows = with_found(with_next(docs, known), known, edited, "found").select(
-        "doc_id", length.cast("long").alias("n_chars"), F.col("this.parts").alias("parts"),
-        F.col("found.next_parts").alias("next_parts"),
-        F.col("found.edited.text").alias("edited"),
-        F.col("found.edited.parts").alias("edited_parts"))
-    return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("parts")).alias("fingerprint"),
-        as_text(F.col("edited_parts")).alias("edited_fingerprint"),
-        likeness(F.col("parts"), F.col("edited_parts")).alias("near_edited"),
-        likeness(F.col("parts"), F.col("next_parts")).alias("near_next"))
+    others = [c for c in rows.columns if c != "texts"]
+    held = rows.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), "texts")
+    found = F.transform("parts", lambda t: F.struct(
+        t["text"].alias("text"), as_text(t["parts"]).alias("fingerprint"),
+        likeness(F.col("parts")[0]["parts"], t["parts"]).alias("likeness")))
+    return (with_parts(held, known, "texts", "parts").select("row", found.alias("found"))
+            .select(*(F.col(f"row.`{c}`") for c in others), "found"))

@@ -1,4 +1,3 @@
-import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -6,39 +5,38 @@ from pyspark.sql import functions as F
 from kontor.llm import imatch
 
 
-def test_edited_texts_and_likeness(spark, tmp_path):
+def test_texts_are_compared_with_the_first_of_their_row(spark):
     rng = random.Random(3)
     words = ["w%d" % i for i in range(8000)]
-    texts = [" ".join(rng.choices(words, k=rng.choice([40, 200, 900]))) for _ in range(300)]
-    texts[7] = texts[5]
-    texts += [None, "", "é", "ünï cödé"]
-    ids = rng.sample(range(-500, 5000), len(texts))
-    path = str(tmp_path / "documents.parquet")
-    spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").write.parquet(path)
-    found = {r.doc_id: r for r in imatch.edited_fingerprints(spark, str(tmp_path)).collect()}
-    assert len(found) == len(texts)
-    rows = sorted((i, t or "") for i, t in zip(ids, texts))
-    for (doc, text), (_, then) in zip(rows, rows[1:] + rows[:1]):
-        half = len(text) // 2
-        edited = text[:len(text) - half] + then[:half]
-        assert found[doc].n_chars == len(text)
-        assert found[doc].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= found[doc].near_next <= 1 and 0 <= found[doc].near_edited <= 1
-    assert found[ids[5]].fingerprint == found[ids[7]].fingerprint
-    long = [found[i] for i, t in zip(ids, texts) if t and len(t) > 100]
-    near = sum(r.near_edited for r in long) / len(long)
-    assert near > 0.1 and near > 5 * sum(r.near_next for r in long) / len(long)
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Each text, itself again, its first three quarters with other words, another text.
+    rows = [(i, "x", [t, t, t[:len(t) * 3 // 4] + texts[i - 1][:len(t) // 4], texts[i - 2]])
+            for i, t in enumerate(texts)] + [(None, "x", ["", "", "a", texts[0]]), (None, "x", [])]
+    found = imatch.compared(spark.createDataFrame(
+        rows, "row long, parts string, texts array<string>"), imatch.lexicon(docs))
+    assert found.columns == ["row", "parts", "found"]
+    assert len(found._jdf.queryExecution().toString()) < 1 << 20  # without the lexicon
+    alike = []
+    for r in found.collect():
+        if r.found:
+            same, other = r.found[1], r.found[3]
+            assert same.likeness == 1 and same.fingerprint == r.found[0].fingerprint
+            assert all(0 <= f.likeness <= 1 for f in r.found)
+        if r.row is not None:
+            assert [f.text for f in r.found] == rows[r.row][2]
+            alike.append((r.found[2].likeness, other.likeness))
+    edited, others = (sum(x) / len(alike) for x in zip(*alike))
+    assert edited > 0.2 and edited > 5 * others
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    docs = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (None, "z"), (None, None)],
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (None, "z"), (None, None), (2, "")],
                                  "doc_id long, text string")
     known = imatch.lexicon(docs.limit(0))
-    paired = imatch.with_next(docs, known)
-    assert paired.where(F.col("next.text").isNull()).count() == 0
-    assert paired.count() == 5
-    assert imatch.with_next(docs.limit(0), known).count() == 0
-    assert imatch.fingerprints(docs, known).count() == 5
+    rows = imatch.fingerprints(docs, known).collect()
+    assert len(rows) == 6 and len({r.fingerprint for r in rows}) == 4
+    assert imatch.fingerprints(docs.limit(0), known).count() == 0
 
 
 def test_large_groups_of_copies_keep_a_fingerprint(spark):
@@ -57,7 +55,8 @@ def test_large_groups_of_copies_keep_a_fingerprint(spark):
         texts.append(" ".join(changed))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     known = imatch.lexicon(docs)
-    parts = imatch.with_parts(docs, known, "text", "found").select("doc_id", "found.parts")
+    parts = imatch.with_parts(docs.select("doc_id", F.array("text").alias("texts")), known,
+                              "texts", "found").select("doc_id", F.col("found")[0]["parts"].alias("parts"))
     first = {r.doc_id: r.parts for r in parts.where("doc_id in (0, 200, 350)").collect()}
     assert all(any(p[:-1]) for p in first.values())
     like = imatch.likeness(F.col("parts"), F.lit(first[350]).cast("array<int>"))
@@ -69,8 +68,3 @@ def test_large_groups_of_copies_keep_a_fingerprint(spark):
         F.lit(" ".join(copied[:150])))).alias("term"))
     levels = F.lit(known.first().levels)
     assert own.where(imatch.level(levels, F.col("term")) == 1).count() > 0.9 * own.count()
-
-
-def test_the_lexicon_stays_out_of_the_query_text(spark, small):
-    found = imatch.edited_fingerprints(spark, small)
-    assert len(found._jdf.queryExecution().toString()) < 1 << 20
