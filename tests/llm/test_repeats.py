@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 from kontor.llm import repeats
@@ -40,6 +41,19 @@ def test_matches_a_lookup_of_all_strings(spark):
         assert (found[doc] or "") == expected[doc].decode("utf-8", "ignore")
 
 
+def test_digests_of_a_whole_table(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()
+    expected = cut_by_sets([(r.doc_id, r.text) for r in docs])
+    found = repeats.repeat_digests(spark, odd).collect()
+    assert sorted(r.doc_id for r in found) == sorted(r.doc_id for r in docs)
+    texts = {r.doc_id: (r.text or "").encode() for r in docs}
+    for r in found:
+        kept = expected[r.doc_id]
+        assert r.n_bytes == len(texts[r.doc_id]) and r.n_removed == r.n_bytes - len(kept)
+        assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
+        assert (r.n_spans > 0) == (r.n_removed > 0)
+
+
 def test_hash_collisions_are_found_out(monkeypatch, spark):
     monkeypatch.setattr(repeats, "_mixed", lambda h: h & repeats.np.uint64(0))
     import numpy as np

@@ -31,6 +31,23 @@ def test_pages_come_back_from_small_splits(spark):
             assert r.payload == (None if revisit else data)
 
 
+def test_archive_of_a_whole_table(spark, odd):
+    pages = {r.page_id: (r.html or "").encode()
+             for r in spark.read.parquet(f"{odd}/pages.parquet").collect()}
+    newest = {}
+    for page_id, data in pages.items():
+        newest[data] = max(page_id, newest.get(data, page_id))
+    rows = warc.page_archive(spark, odd).collect()
+    assert sorted(r.page_id for r in rows) == sorted(pages)
+    for r in rows:
+        data = pages[r.page_id]
+        assert r.payload_bytes == len(data)
+        assert r.payload_digest == hashlib.sha1(data).hexdigest()
+        revisit = len(data) >= 1000 and newest[data] != r.page_id
+        assert r.record_type == ("revisit" if revisit else "response")
+        assert r.refers_to == (newest[data] if revisit else None)
+
+
 def test_magic_inside_a_record_is_no_record():
     # A record that stores the magic and a broken member uncompressed.
     def member(body, level=6):
