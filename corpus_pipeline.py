@@ -4,6 +4,10 @@ Each stage takes (spark, documents, folder of tables) and returns a DataFrame.
 ``run`` writes every stage's result as Parquet to the shared work folder and
 hands what it reads back to the next one, so a lost executor never costs more
 than the stage at work.
+
+Null and empty texts are never toxic and are near duplicates of each other, so one
+of them stays; it is mixed like any document and has no tokens. Empty tables give
+an empty result.
 """
 
 from __future__ import annotations
