@@ -20,6 +20,8 @@ from .common import output_folder, write_table
 SEARCHED = {"customers": ("name", "id"), "suppliers": ("name", "id"), "products": ("name", "code"),
             "trade_orders": ("id",), "invoices": ("id",)}
 PIECE = 3
+#: Pieces that one task sorts and writes, about.
+PIECES_PER_TASK = 500_000
 
 
 def searched_texts(table: str) -> list[Column]:
@@ -35,12 +37,17 @@ def pieces(text: Column) -> Column:
 def search_index(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """The pieces of every searched text, in lower case: (table_name, piece, id)."""
     t = as_tables(spark, source)
-    rows = reduce(DataFrame.union, (
-        t.get(table).select("id", F.explode(F.array(*searched_texts(table))).alias("text"))
-        .select(F.lit(table).alias("table_name"), F.explode(pieces(F.lower("text"))).alias("piece"),
-                "id") for table in SEARCHED)).distinct()
+    texts = reduce(DataFrame.union, (
+        t.get(table).select(F.lit(table).alias("table_name"), "id",
+                            F.explode(F.array(*searched_texts(table))).alias("text"))
+        for table in SEARCHED))
+    # Sorted pieces shrink so much in a shuffle that its bytes say little about the
+    # memory they take, so the number of tasks comes from the number of pieces.
+    n = texts.agg(F.sum(F.char_length("text"))).first()[0] or 0
     order = ("table_name", "piece", "id")
-    return write_table(rows.repartitionByRange(*order).sortWithinPartitions(*order),
+    rows = (texts.select("table_name", F.explode(pieces(F.lower("text"))).alias("piece"), "id")
+            .repartitionByRange(n // PIECES_PER_TASK + 1, *order).distinct())
+    return write_table(rows.sortWithinPartitions(*order),
                        output_folder(spark, out, "search_index"), "search_index")
 
 

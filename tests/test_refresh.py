@@ -63,3 +63,17 @@ def test_search_by_index_finds_what_a_scan_finds(spark, request, which):
         scan = t.get(table).where(any_word_matches(searched_texts(table), text))
         found = indexed_search(t, index, table, text)
         assert sorted(r.id for r in found.collect()) == sorted(r.id for r in scan.collect())
+
+
+def test_index_files_hold_a_bounded_number_of_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kontor.plans.search_index.PIECES_PER_TASK", 500)
+    names = spark.range(1000, 1400).select("id", F.lit("same name").alias("name"))
+    none = names.withColumn("code", F.lit("c")).limit(0)
+    index = search_index(spark, Tables(spark, str(tmp_path)).with_frames({
+        "customers": names.union(names), "suppliers": none, "products": none,
+        "trade_orders": none, "invoices": none}))
+    expected = {(text[k:k + 3], i) for i in range(1000, 1400) for text in ("same name", str(i))
+                for k in range(len(text))}
+    assert sorted((r.piece, r.id) for r in index.collect()) == sorted(expected)
+    sizes = [r["count"] for r in index.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 1000
