@@ -8,6 +8,7 @@ import decimal
 import json
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,16 @@ def test_statements_export_matches_sql(spark, request, which):
     assert os.path.isdir(os.path.join(version, "party_type=customer"))
 
 
+def test_many_tasks_write_the_parties_of_the_statements(spark, small, monkeypatch):
+    monkeypatch.setattr(X, "FILES_PER_TASK", 2)
+    out = tempfile.mkdtemp()
+    rows = X.statements_export(spark, small, out)
+    parties = rows.select("party_type", "party_id").distinct().count()
+    files = list(Path(X.latest_version(spark, out)).glob("party_type=*/party_id=*/part-*"))
+    assert len(files) == parties > 4
+    assert len({f.name.split("-")[1] for f in files}) > 2
+
+
 def test_read_model_refresh_counts(spark, small):
     out = tempfile.mkdtemp()
     report = {r.model: r.rows for r in X.read_model_refresh(spark, small, out).collect()}
