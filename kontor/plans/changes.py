@@ -95,9 +95,10 @@ class _Changes:
         """
         columns = SCHEMAS[table].fieldNames()
         touched = reduce(DataFrame.union, (h.select("id") for h, _ in hits)).distinct()
-        rows = self.t.get(table).join(touched, "id", "left_semi").select(
-            *columns, F.lit(0).cast("bigint").alias("_birth")).union(
-            created.select(*columns, F.col("seq").alias("_birth")))
+        rows = self.t.get(table).join(touched.hint("shuffle_hash"), "id", "left_semi").select(
+            *columns, F.lit(0).cast("bigint").alias("_birth"),
+            F.struct(*columns).alias("_old")).union(
+            created.select(*columns, F.col("seq").alias("_birth"), _no_row(table)))
         if lives is not None:
             rows = rows.join(lives.where("death is not null").select("id"), "id", "left_anti")
         for hit, values in hits:
@@ -112,11 +113,15 @@ class _Changes:
     def finished(self, table: str, rows: DataFrame, gone: DataFrame) -> DataFrame:
         """Write a table's changes: op, changed, request_id and the full new rows.
 
-        ``rows`` holds new and perhaps updated rows with their ``_birth``, ``gone``
-        the removed rows of the dump (id, seq).
+        ``rows`` holds new and perhaps updated rows with their ``_birth``, updated ones
+        with the row of the dump as ``_old``; ``gone`` the removed rows of the dump (id, seq).
         """
         columns = SCHEMAS[table].fieldNames()
-        before = self.t.get(table).select("id", F.struct(*columns).alias("_old"))
+        if "_old" in rows.columns:
+            # Comparing every column multiplies the expressions behind them.
+            rows = self.keep(rows, f"{table}_rows")
+        else:
+            rows = rows.withColumn("_old", _no_row(table))
         # Moves of stock and times come with other changes; a time alone is none.
         compared = sorted(c for c in columns if c not in ("id", "updated_at"))
 
@@ -126,18 +131,16 @@ class _Changes:
 
         differs = F.array_compact(F.array(*(
             F.when(~value("", c).eqNullSafe(value("_old", c)), F.lit(c)) for c in compared)))
-        new = rows.where("_birth > 0").select(
-            *columns, F.lit("insert").alias("op"), F.lit(None).cast("array<string>").alias("changed"),
-            F.col("_birth").alias("seq"))
-        updated = (rows.where("_birth = 0").join(before, "id").withColumn("changed", differs)
-                   .where(F.size("changed") > 0)
-                   .select(*columns, F.lit("update").alias("op"), "changed",
-                           F.lit(None).cast("bigint").alias("seq")))
+        is_new = F.col("_birth") > 0
+        kept = rows.select(
+            *columns, F.when(is_new, "insert").otherwise("update").alias("op"),
+            F.when(~is_new, differs).alias("changed"), F.when(is_new, F.col("_birth")).alias("seq")
+        ).where("op = 'insert' or size(changed) > 0")
         removed = gone.select(
             *(F.col("id") if c == "id" else F.lit(None).cast(SCHEMAS[table][c].dataType).alias(c)
               for c in columns), F.lit("delete").alias("op"),
             F.lit(None).cast("array<string>").alias("changed"), "seq")
-        every = new.unionByName(updated).unionByName(removed)
+        every = kept.unionByName(removed)
         by = self.reqs.select("seq", "request_id")
         return write_table(every.join(by, "seq", "left").select(
             "op", "changed", "request_id", *columns), self.folder, table)
@@ -183,8 +186,8 @@ class _Changes:
         known = [F.col(f"{p}_id").isNull() | exists_at(p[0], F.col("seq"))
                  for p in ("customer", "supplier")]
         births = self.births("trade_orders", created)
-        updates = sent.where(known[0] & known[1]).join(births, "id").where("seq > birth").drop(
-            "c", "s", "birth")
+        updates = self.keep(sent.where(known[0] & known[1]).join(births, "id").where(
+            "seq > birth").drop("c", "s", "birth"), "sent_updates")
         parties = ("customer_id", "supplier_id")
         spans = self.t.trade_orders.select("id", F.lit(0).cast("bigint").alias("seq"),
                                            F.lit(True).alias("first"), *parties).union(
@@ -233,7 +236,8 @@ class _Changes:
                         F.col("received_at").cast("timestamp_ntz").alias("created_at"),
                         F.col("received_at").alias("updated_at"), F.col("seq").alias("_birth")))
         gone = self.t.product_in_order.select("id", "order_id").join(
-            ends.where("end is not null"), "order_id").select("id", F.col("end").alias("seq"))
+            ends.where("end is not null").hint("shuffle_hash"), "order_id").select(
+            "id", F.col("end").alias("seq"))
         self.finished("product_in_order", rows, gone)
 
     def invoices(self) -> None:
@@ -247,15 +251,15 @@ class _Changes:
             F.col("received_at").alias("updated_at")), "invoices")
         created = self.keep(created, "new_invoice")
         births = self.births("invoices", created)
-        relinks = (self.sent("/invoice/updateInvoices")
-                   .select(as_long(F.col("b.invoiceId")).alias("id"), "seq", "received_at",
-                           json_text("bill_to_address").alias("bill"),
-                           json_text("ship_to_address").alias("ship"),
-                           F.try_to_date(F.col("b.due_date"), "yyyy-MM-dd").alias("due"),
-                           F.when(is_json_list(F.col("b.order_id")),
-                                  text_list(F.col("b.order_id"))).alias("order_ids"))
-                   .where("bill is not null and ship is not null and due is not null")
-                   .join(births, "id").where("seq > birth").drop("birth"))
+        relinks = self.sent("/invoice/updateInvoices").select(
+            as_long(F.col("b.invoiceId")).alias("id"), "seq", "received_at",
+            json_text("bill_to_address").alias("bill"), json_text("ship_to_address").alias("ship"),
+            F.try_to_date(F.col("b.due_date"), "yyyy-MM-dd").alias("due"),
+            F.when(is_json_list(F.col("b.order_id")),
+                   text_list(F.col("b.order_id"))).alias("order_ids")).where(
+            "bill is not null and ship is not null and due is not null")
+        relinks = self.keep(relinks.join(births, "id").where("seq > birth").drop("birth"),
+                            "sent_relinks")
         named = sent.select("seq", "received_at", text_list(F.col("b.order_id")).alias("order_ids"))
         named = named.join(created.select("seq", "id"), "seq").unionByName(
             relinks.select("seq", "received_at", "order_ids", "id")).select(
@@ -304,7 +308,9 @@ class _Changes:
                 .select("id", "invoice_id", "order_id", F.col("received_at").alias("created_at"),
                         F.col("received_at").alias("updated_at"), F.col("seq").alias("_birth")))
         gone = (self.t.order_in_invoices.select("id", "invoice_id", "order_id")
-                .join(ends, "invoice_id", "left").join(orders_gone, "order_id", "left")
+                .join(ends.where("first is not null or death is not null").hint("shuffle_hash"),
+                      "invoice_id", "left")
+                .join(orders_gone.hint("shuffle_hash"), "order_id", "left")
                 .select("id", F.least("first", "death", "order_death").alias("seq"))
                 .where("seq is not null"))
         self.finished("order_in_invoices", rows, gone)
@@ -356,11 +362,13 @@ class _Changes:
         times = self.reqs.select("seq", "received_at")
         new = new.where("gone is null").join(times, "seq").select(
             "id", "product_id", "image_url", F.col("received_at").cast("timestamp_ntz").alias(
-                "created_at"), F.col("received_at").alias("updated_at"), F.col("seq").alias("_birth"))
-        moved = self.t.product_images.drop("image_url").join(
+                "created_at"), F.col("received_at").alias("updated_at"), F.col("seq").alias("_birth"),
+            _no_row("product_images"))
+        moved = self.t.product_images.withColumn("_old", F.struct(
+            *SCHEMAS["product_images"].fieldNames())).drop("image_url").join(
             found.where("id is not null and gone is null").select("id", "image_url"), "id").select(
             "id", "product_id", "image_url", "created_at", "updated_at",
-            F.lit(0).cast("bigint").alias("_birth"))
+            F.lit(0).cast("bigint").alias("_birth"), "_old")
         self.finished("product_images", new.union(moved), found.where(
             "id is not null and gone is not null").select("id", F.col("gone").alias("seq")))
 
@@ -392,6 +400,11 @@ def json_value(text: Column) -> Column:
     return F.coalesce(F.to_json(F.try_parse_json(text)), text)
 
 
+def _no_row(table: str) -> Column:
+    """The ``_old`` of a row that the dump doesn't have."""
+    return F.lit(None).cast(SCHEMAS[table]).alias("_old")
+
+
 def _nothing(reqs: DataFrame) -> DataFrame:
     return reqs.where("false").select(F.col("seq").alias("id"), "seq")
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranking import with_position
+from ..session import checkpoint_root
 from ..sources.requests import first_copies, is_json_object, path_id_of, route_path
 from .common import arrival_order
 
@@ -64,12 +65,16 @@ def with_life(rows: DataFrame, lives: DataFrame, key: str, name: str) -> DataFra
     return rows.join(found, F.col(key) == F.col("_ref"), "left").drop("_ref")
 
 
+def first_deletions(births: DataFrame, deletions: DataFrame) -> DataFrame:
+    """(id, death) from births (id, birth) and deleting requests (id, seq)."""
+    return (deletions.join(births, "id", "left")
+            .where(F.col("birth").isNull() | (F.col("seq") > F.col("birth")))
+            .groupBy("id").agg(F.min("seq").alias("death")))
+
+
 def lives_of(births: DataFrame, deletions: DataFrame) -> DataFrame:
     """(id, birth, death) from births (id, birth) and deleting requests (id, seq)."""
-    death = (deletions.join(births, "id", "left")
-             .where(F.col("birth").isNull() | (F.col("seq") > F.col("birth")))
-             .groupBy("id").agg(F.min("seq").alias("death")))
-    return births.join(death, "id", "full")
+    return births.join(first_deletions(births, deletions), "id", "full")
 
 
 def order_lives(spans: DataFrame, customers: DataFrame, suppliers: DataFrame,
@@ -80,19 +85,23 @@ def order_lives(spans: DataFrame, customers: DataFrame, suppliers: DataFrame,
     that names existing parties: id, seq, first, customer_id, supplier_id.
     """
     births = spans.where("first").select("id", F.col("seq").alias("birth"))
-    spans = spans.withColumn("until", F.lead("seq").over(
-        Window.partitionBy("id").orderBy("seq")))
-    spans = with_life(with_life(spans, customers, "customer_id", "c"), suppliers,
-                      "supplier_id", "s")
-    ends = F.array_compact(F.array(*(
-        F.when((F.col(f"{p}.death") > F.col("seq"))
-               & (F.col(f"{p}.death") < F.coalesce("until", F.lit(NEVER))), F.col(f"{p}.death"))
-        for p in "cs")))
-    by_party = spans.groupBy("id").agg(F.min(F.array_min(ends)).alias("party_death"))
-    lives = lives_of(births, deletions).join(by_party, "id", "left")
-    return lives.select("id", "birth", F.least("death", "party_death").alias("death"),
-                        (F.coalesce("party_death", F.lit(NEVER))
-                         < F.coalesce("death", F.lit(NEVER))).alias("with_party"))
+    gone = customers.select(F.lit("customer").alias("kind"), "id", "death").union(
+        suppliers.select(F.lit("supplier"), "id", "death")).where("death is not null").select(
+        "kind", F.col("id").alias("party"), F.col("death").alias("party_death"))
+    held = spans.select("id", "seq", F.explode(F.array(*(
+        F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("party"))
+        for kind in ("customer", "supplier")))).alias("p")).select("id", "seq", "p.*")
+    left = held.join(gone.hint("shuffle_hash"), ["kind", "party"]).where("party_death > seq")
+    # An order that got other parties in between stays.
+    moved = spans.where("not first").select(F.col("id").alias("_id"), F.col("seq").alias("_moved"))
+    by_party = left.join(moved, (F.col("id") == F.col("_id")) & (F.col("_moved") > F.col("seq"))
+                         & (F.col("_moved") <= F.col("party_death")), "left_anti").groupBy(
+        "id").agg(F.min("party_death").alias("party_death"))
+    ends = first_deletions(births, deletions).join(by_party, "id", "full")
+    return births.join(ends, "id", "full").select(
+        "id", "birth", F.least("death", "party_death").alias("death"),
+        (F.coalesce("party_death", F.lit(NEVER))
+         < F.coalesce("death", F.lit(NEVER))).alias("with_party"))
 
 
 def next_events(wanted: DataFrame, events: DataFrame) -> DataFrame:
@@ -127,21 +136,28 @@ def invoice_lives(spans: DataFrame, links: DataFrame, orders: DataFrame,
     """
     births = spans.where("first").select("id", F.col("seq").alias("birth"))
     # A stored link can name an invoice that only comes to be later.
-    linked = with_life(with_life(links, births, "invoice_id", "i"), orders, "order_id", "o")
+    linked = with_life(with_life(links, births.where("birth > 0").hint("shuffle_hash"),
+                                 "invoice_id", "i"),
+                       orders.where("death is not null").hint("shuffle_hash"), "order_id", "o")
     linked = linked.withColumn("seq", F.greatest("seq", "i.birth"))
     kept_by = F.coalesce("o.death", F.lit(NEVER))
     stray = linked.where("invoice_id is null").agg(F.coalesce(
         F.max(kept_by), F.lit(0)).alias("rests_until"))
-    ends = linked.groupBy(F.col("invoice_id").alias("id"), "seq").agg(
+    ends = linked.where("invoice_id is not null").groupBy(
+        F.col("invoice_id").alias("id"), "seq").agg(
         F.max(kept_by).alias("last_link"),
         F.min(F.when(F.col("o.with_party") & (F.col("o.death") > F.col("seq")),
                      F.col("o.death"))).alias("with_order"))
-    spans = (spans.select("id", "seq").union(
-        linked.where("invoice_id is not null and i is null").select("invoice_id", "seq")).distinct()
-        .withColumn("until", F.coalesce(F.lead("seq").over(
-            Window.partitionBy("id").orderBy("seq")), F.lit(NEVER)))
-        .join(ends, ["id", "seq"], "left")
-        .withColumn("bare_from", F.greatest("last_link", "seq", stray.scalar())))
+    # Most invoices keep their links. Only spans that may end early matter, and
+    # re-links, which end the span before them.
+    checkpoint_root(spans.sparkSession)
+    spans = (spans.select("id", "seq").join(ends, ["id", "seq"], "full")
+             .withColumn("bare_from", F.greatest("last_link", "seq", stray.scalar()))
+             .where((F.col("bare_from") < NEVER) | F.col("with_order").isNotNull()
+                    | (F.col("seq") > 0))
+             .withColumn("until", F.coalesce(F.lead("seq").over(
+                 Window.partitionBy("id").orderBy("seq")), F.lit(NEVER)))
+             .checkpoint())
     cleaned = next_events(spans.where(F.col("bare_from") < NEVER).select(
         F.col("bare_from").alias("seq")),
         orders.where("birth is not null and death is not null and not with_party")
@@ -150,5 +166,6 @@ def invoice_lives(spans: DataFrame, links: DataFrame, orders: DataFrame,
     found = (spans.join(cleaned, "bare_from", "left")
              .select("id", F.explode(F.array("with_order", "cleaned")).alias("end"), "until")
              .where(F.col("end") < F.col("until")).groupBy("id").agg(F.min("end").alias("end")))
-    return lives_of(births, deletions).join(found, "id", "full").select(
+    ends = first_deletions(births, deletions).join(found, "id", "full")
+    return births.join(ends, "id", "full").select(
         "id", "birth", F.least("death", "end").alias("death"))
