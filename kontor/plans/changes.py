@@ -423,7 +423,7 @@ def write_changes(t: Tables, log: DataFrame, folder: str) -> dict[str, DataFrame
 def merged(table: DataFrame, changes: DataFrame) -> DataFrame:
     """``table`` brought up to date from its changes, in one pass."""
     new = changes.where("op <> 'delete'").select(*table.columns)
-    return table.join(changes.select("id"), "id", "left_anti").select(*table.columns).union(new)
+    return table.join(changes.select("id").hint("shuffle_hash"), "id", "left_anti").select(*table.columns).union(new)
 
 
 def table_changes(spark: SparkSession, source, out: str | None = None) -> DataFrame:

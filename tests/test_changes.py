@@ -103,3 +103,10 @@ def test_changes_bring_a_table_up_to_date(spark):
     assert sorted(map(tuple, changes.merged(table, made).collect())) == [
         (1, "x"), (3, "c"), (4, "d")]
     assert changes.merged(table, made.where(F.lit(False))).count() == 3
+
+
+def test_bringing_a_table_up_to_date_does_not_sort_it(spark):
+    table = spark.range(9)
+    made = spark.createDataFrame([("delete", 2)], "op string, id long")
+    plan = changes.merged(table, made)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
